@@ -54,9 +54,8 @@ def apply_changes(stored: DataFrame, deletes: DataFrame, inserts: DataFrame) ->
 
 
 def time_bounds(incoming: DataFrame) -> tuple | None:
-    """Earliest and latest ``occurred_at`` of the keyed incoming sightings (one small action)."""
-    row = (incoming.filter(F.col("tool_call_id").isNotNull())
-           .agg(F.min("occurred_at").alias("lo"), F.max("occurred_at").alias("hi")).first())
+    """Earliest and latest ``occurred_at`` of the incoming sightings (one small action)."""
+    row = incoming.agg(F.min("occurred_at").alias("lo"), F.max("occurred_at").alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"], row["hi"]
@@ -64,7 +63,7 @@ def time_bounds(incoming: DataFrame) -> tuple | None:
 
 def prune_stored(stored: DataFrame, bounds: tuple | None, window_seconds: int = MERGE_WINDOW_SECONDS,
                  date_column: str | None = None) -> DataFrame:
-    """Stored keyed rows that can partner the batch: inside its bounds widened by the window.
+    """Stored rows the batch can meet: inside its time bounds widened by ``window_seconds``.
 
     The bounds are literals, so the filter reaches the Parquet scan; with a
     date partition column it prunes whole partitions.
@@ -73,7 +72,7 @@ def prune_stored(stored: DataFrame, bounds: tuple | None, window_seconds: int =
         return stored.limit(0)
     lo = F.lit(bounds[0]) - F.make_dt_interval(secs=F.lit(window_seconds))
     hi = F.lit(bounds[1]) + F.make_dt_interval(secs=F.lit(window_seconds))
-    cond = F.col("occurred_at").between(lo, hi) & F.col("tool_call_id").isNotNull()
+    cond = F.col("occurred_at").between(lo, hi)
     if date_column:
         cond = cond & F.col(date_column).between(F.to_date(lo), F.to_date(hi) + F.expr("INTERVAL 1 DAY"))
     return stored.filter(cond)
@@ -164,6 +163,7 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
     if bounds == "compute":
         bounds = time_bounds(incoming)
     candidates = prune_stored(stored, bounds, window_seconds, date_column).select(*TOOL_CALL_COLUMNS)
+    same_time = prune_stored(stored, bounds, 0, date_column).select(*CALL_KEY)
     keyed = incoming.filter(F.col("tool_call_id").isNotNull()).select(*TOOL_CALL_COLUMNS)
     found = partners(candidates, keyed, window_seconds)
 
@@ -174,7 +174,7 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
     replaced = found.join(groups.filter("mergeable").select(*GROUP_KEY), GROUP_KEY, "left_semi")
     unmerged = (incoming.join(ambiguous_keys, GROUP_KEY, "left_semi")
                 .unionByName(incoming.filter(F.col("tool_call_id").isNull())))
-    added = new_keys(unmerged.select(*TOOL_CALL_COLUMNS), stored.select(*CALL_KEY), CALL_KEY)
+    added = new_keys(unmerged.select(*TOOL_CALL_COLUMNS), same_time, CALL_KEY)
 
     inserts = merged.unionByName(added)
     # A row rewritten with identical values is neither deleted nor inserted.
