@@ -34,7 +34,7 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return responses.rejects(Loads(spark, root).decoded_gateway())
+    return responses.rejects(Loads(spark, root).decoded_gateway("response"))
 
 
 def ingest_tool_calls(spark: SparkSession, root: str) -> DataFrame:
@@ -42,12 +42,12 @@ def ingest_tool_calls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tool_call_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return tool_calls.rejects(Loads(spark, root).decoded_gateway())
+    return tool_calls.rejects(Loads(spark, root).decoded_gateway("tool_call"))
 
 
 def tool_call_change_set(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
-    changes = ingest.tool_call_changes(loads.decoded_gateway(), loads.tables.stored_tool_calls)
+    changes = ingest.tool_call_changes(loads.decoded_gateway("tool_call"), loads.tables.stored_tool_calls)
     return ingest.change_rows(changes)
 
 
@@ -57,7 +57,7 @@ def ingest_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 def catalogue_new_rows(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
-    return ingest.catalogue_new_rows(loads.decoded_gateway(), loads.tables.stored_catalogue)
+    return ingest.catalogue_new_rows(loads.decoded_gateway("catalogue"), loads.tables.stored_catalogue)
 
 
 # Activity reports
@@ -276,12 +276,12 @@ def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
-    return ba.late_rows_report(ba.lateness_rows(loads.tables.activity_records, loads.decoded_gateway()))
+    return ba.late_rows_report(ba.lateness_rows(loads.tables.activity_records, loads.tables.gateway_records))
 
 
 def ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
-    return ba.ingest_lag_percentiles(ba.lateness_rows(loads.tables.activity_records, loads.decoded_gateway()))
+    return ba.ingest_lag_percentiles(ba.lateness_rows(loads.tables.activity_records, loads.tables.gateway_records))
 
 
 def payload_drift_audit(spark: SparkSession, root: str) -> DataFrame:

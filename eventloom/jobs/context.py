@@ -15,17 +15,17 @@ class Loads:
         self.spark = spark
         self.tables = Tables(spark, root)
 
-    def decoded_gateway(self) -> DataFrame:
-        return ingest.decode_gateway(self.tables.gateway_records)
+    def decoded_gateway(self, kind: str = "all") -> DataFrame:
+        return ingest.decode_gateway(self.tables.gateway_records, kind)
 
     def events(self) -> DataFrame:
         return ingest.ingest_activity(self.tables.activity_records)
 
     def metrics(self) -> DataFrame:
-        return ingest.ingest_responses(self.decoded_gateway())
+        return ingest.ingest_responses(self.decoded_gateway("response"))
 
     def tool_calls(self) -> DataFrame:
-        return ingest.ingest_tool_calls(self.decoded_gateway(), self.tables.stored_tool_calls)
+        return ingest.ingest_tool_calls(self.decoded_gateway("tool_call"), self.tables.stored_tool_calls)
 
     def catalogue(self) -> DataFrame:
-        return ingest.ingest_catalogue(self.decoded_gateway(), self.tables.stored_catalogue)
+        return ingest.ingest_catalogue(self.decoded_gateway("catalogue"), self.tables.stored_catalogue)

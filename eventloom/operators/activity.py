@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventloom.config import ACTIVITY_TOPIC_PATTERN
 from eventloom.operators.envelopes import ACTIVITY_ENVELOPE, decode, envelope_time, is_current_version
 from eventloom.operators.keys import ARRIVAL_ORDER, first_per_key
-from eventloom.sources.bus import distinct_records, select_topics
+from eventloom.sources.bus import RECORD_ID, select_topics
 
 EVENT_KEY = ["time", "tenant_id", "event_id"]
 
@@ -20,9 +20,9 @@ EVENT_COLUMNS = ["time", "event_id", "tenant_id", "source", "type", "subject", "
 
 def decode_activity(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
                     topics: Sequence[str] | None = None) -> DataFrame:
-    """Distinct activity records on the selected topics, each parsed once."""
+    """Activity records on the selected topics, each parsed once."""
     chosen = select_topics(records, pattern=None if topics is not None else pattern, topics=topics)
-    return decode(distinct_records(chosen), ACTIVITY_ENVELOPE)
+    return decode(chosen, ACTIVITY_ENVELOPE)
 
 
 def reject_reason() -> Column:
@@ -39,7 +39,7 @@ def with_reason(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reject_reason())
 
 
-def project(admitted: DataFrame) -> DataFrame:
+def project(admitted: DataFrame, keep_record: bool = False) -> DataFrame:
     """The 13 columns of the events table, one row per admitted record.
 
     ``time`` falls back to the record time; a missing tenant becomes ``''``.
@@ -60,16 +60,19 @@ def project(admitted: DataFrame) -> DataFrame:
         env["data"].alias("data"),
         F.col("raw"),
         *[F.col(c) for c in ARRIVAL_ORDER],
+        *([F.col("topic")] if keep_record else []),
     )
 
 
 def loadable_rows(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
-                  topics: Sequence[str] | None = None) -> DataFrame:
+                  topics: Sequence[str] | None = None, keep_record: bool = False) -> DataFrame:
     """Projected rows of every admitted record, before de-duplication by key.
 
-    Keeps the record's ``timestamp, partition, offset`` for arrival order.
+    Keeps the record's ``timestamp, partition, offset`` for arrival order, and
+    its topic too with ``keep_record``.
     """
-    return project(with_reason(decode_activity(records, pattern, topics)).filter(F.col("reason").isNull()))
+    admitted = with_reason(decode_activity(records, pattern, topics)).filter(F.col("reason").isNull())
+    return project(admitted, keep_record)
 
 
 def events(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
@@ -84,4 +87,5 @@ def rejects(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
     """Quarantine: activity records on the selected topics that cannot be loaded."""
     return (with_reason(decode_activity(records, pattern, topics))
             .filter(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "timestamp", "reason", "raw"))
+            .select("topic", "partition", "offset", "timestamp", "reason", "raw")
+            .dropDuplicates(RECORD_ID))

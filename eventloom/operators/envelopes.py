@@ -67,10 +67,7 @@ AGENT_CONTEXT = _struct(
 
 OFFERED_TOOL = _struct(("name", S), ("schema_bytes", L))
 
-# One data schema covers the three gateway event kinds; members of different
-# kinds never clash in name and type, and Spark prunes what a query leaves unused.
-GATEWAY_DATA = _struct(
-    # response
+RESPONSE_DATA_FIELDS = (
     ("response_event_id", S), ("request_event_id", S), ("tenant_id", S), ("account_id", S),
     ("auth_token_id", S), ("token_owner_sub", S),
     ("status", S), ("http_status", I), ("finish_reason", S),
@@ -80,23 +77,38 @@ GATEWAY_DATA = _struct(
     ("experiment_id", S), ("experiment_variant", S),
     ("event_timestamps", EVENT_TIMESTAMPS), ("token_accounting", TOKEN_ACCOUNTING),
     ("assurance", ASSURANCE), ("scores", SCORES), ("agent_context", AGENT_CONTEXT),
-    ("tools_offered", T.ArrayType(OFFERED_TOOL)),
-    # tool call
-    ("token_id", S), ("owner_sub", S), ("user_id", S), ("agent_id", S),
-    ("flow_id", S), ("step_id", S), ("tool_call_id", S), ("tool_name", S), ("server_id", S),
-    ("observed_by", S), ("outcome", S),
+)
+
+TOOL_CALL_DATA_FIELDS = (
+    ("tenant_id", S), ("token_id", S), ("owner_sub", S), ("user_id", S), ("agent_id", S),
+    ("source_app", S), ("flow_id", S), ("step_id", S), ("tool_call_id", S), ("tool_name", S),
+    ("server_id", S), ("observed_by", S), ("outcome", S),
     ("duration_ms", L), ("round_trip_ms", L), ("result_bytes", L), ("result_tokens_est", L),
     ("reduced_bytes", L), ("scan_skipped", B), ("occurred_at", S), ("findings", S),
-    # catalogue
-    ("snapshot_at", S), ("tools", T.ArrayType(OFFERED_TOOL)),
 )
 
-GATEWAY_ENVELOPE = _struct(
-    ("specversion", S), ("type", S), ("source", S), ("id", S), ("time", S),
-    ("datacontenttype", S), ("data", GATEWAY_DATA),
+CATALOGUE_DATA_FIELDS = (
+    ("snapshot_at", S), ("server_id", S), ("observed_by", S), ("tenant_id", S),
+    ("tools", T.ArrayType(OFFERED_TOOL)), ("tools_offered", T.ArrayType(OFFERED_TOOL)),
 )
 
 
+def _envelope(*data_fields: tuple[str, T.DataType]) -> T.StructType:
+    seen: dict[str, T.DataType] = {}
+    for name, dtype in data_fields:
+        seen.setdefault(name, dtype)
+    return _struct(("specversion", S), ("type", S), ("source", S), ("id", S), ("time", S),
+                   ("datacontenttype", S), ("data", _struct(*seen.items())))
+
+
+# Each gateway load parses only the members it reads.
+RESPONSE_ENVELOPE = _envelope(*RESPONSE_DATA_FIELDS)
+TOOL_CALL_ENVELOPE = _envelope(*TOOL_CALL_DATA_FIELDS)
+CATALOGUE_ENVELOPE = _envelope(*CATALOGUE_DATA_FIELDS)
+# All three kinds at once; member names never clash in type across kinds.
+GATEWAY_ENVELOPE = _envelope(*RESPONSE_DATA_FIELDS, *TOOL_CALL_DATA_FIELDS, *CATALOGUE_DATA_FIELDS)
+
+
 def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, S, True)])
 
@@ -108,15 +120,20 @@ def decode(records: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -
     text, invalid UTF-8 replaced), ``env`` (the parsed envelope) and
     ``is_object`` (the value is UTF-8 text holding a JSON object). Extra record
     columns named in ``keep`` are carried along.
+
+    The parse is produced by a one-element ``explode``: filters on ``env``
+    cannot be pushed below a generator, so the JSON is parsed once per record
+    instead of once per filter and projection that reads it. Copies of a record
+    at one offset are not removed here; key de-duplication downstream absorbs
+    them, and record-level reports remove them on their narrow projections.
     """
     text = F.col("value").cast("string")
-    valid = F.is_valid_utf8(F.col("value"))
-    env = F.when(valid, F.from_json(text, _with_corrupt(schema),
-                                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+    parsed = F.from_json(text, _with_corrupt(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     return (records
             .select("topic", "partition", "offset", "timestamp", *keep,
                     F.make_valid_utf8(F.col("value")).alias("raw"),
-                    valid.alias("_valid"), env.alias("env"))
+                    F.is_valid_utf8(F.col("value")).alias("_valid"),
+                    F.explode(F.array(parsed)).alias("env"))
             .withColumn("is_object", _object_test())
             .drop("_valid"))
 

@@ -19,7 +19,7 @@ partitioned table can apply it together, and ``apply_changes`` gives the table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +42,17 @@ class ChangeSet:
 
     deletes: DataFrame
     inserts: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
 
     def apply(self, stored: DataFrame) -> DataFrame:
         return apply_changes(stored, self.deletes, self.inserts)
 
+    def release(self) -> None:
+        """Drop the persisted intermediates once the change set is written."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached = []
+
 
 def apply_changes(stored: DataFrame, deletes: DataFrame, inserts: DataFrame) -> DataFrame:
     """Stored rows minus the deleted keys, plus the inserted rows."""
@@ -159,25 +166,31 @@ def merge_groups(group_rows: DataFrame) -> DataFrame:
 
 def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = MERGE_WINDOW_SECONDS,
                 bounds: tuple | None | str = "compute", date_column: str | None = None) -> ChangeSet:
-    """Change set of applying one batch of incoming sightings (one row per key) to the stored table."""
+    """Change set of applying one batch of incoming sightings (one row per key) to the stored table.
+
+    The batch-sized intermediates that several branches read (partners,
+    groups, candidate inserts) are persisted, so each is computed once; they
+    are released by ``ChangeSet.release``.
+    """
     if bounds == "compute":
         bounds = time_bounds(incoming)
     candidates = prune_stored(stored, bounds, window_seconds, date_column).select(*TOOL_CALL_COLUMNS)
     same_time = prune_stored(stored, bounds, 0, date_column).select(*CALL_KEY)
     keyed = incoming.filter(F.col("tool_call_id").isNotNull()).select(*TOOL_CALL_COLUMNS)
-    found = partners(candidates, keyed, window_seconds)
+    found = partners(candidates, keyed, window_seconds).persist()
 
-    groups = merge_groups(found.unionByName(keyed))
+    groups = merge_groups(found.unionByName(keyed)).persist()
     merged = groups.filter("mergeable").select(*TOOL_CALL_COLUMNS)
     ambiguous_keys = groups.filter(~F.col("mergeable")).select(*GROUP_KEY)
 
-    replaced = found.join(groups.filter("mergeable").select(*GROUP_KEY), GROUP_KEY, "left_semi")
+    replaced = found.join(groups.filter("mergeable").select(*GROUP_KEY), GROUP_KEY, "left_semi").persist()
     unmerged = (incoming.join(ambiguous_keys, GROUP_KEY, "left_semi")
                 .unionByName(incoming.filter(F.col("tool_call_id").isNull())))
     added = new_keys(unmerged.select(*TOOL_CALL_COLUMNS), same_time, CALL_KEY)
 
-    inserts = merged.unionByName(added)
+    inserts = merged.unionByName(added).persist()
     # A row rewritten with identical values is neither deleted nor inserted.
     deletes = null_safe_semi(replaced, inserts, TOOL_CALL_COLUMNS, "left_anti")
-    inserts = null_safe_semi(inserts, replaced, TOOL_CALL_COLUMNS, "left_anti")
-    return ChangeSet(deletes=deletes.select(*TOOL_CALL_COLUMNS), inserts=inserts.select(*TOOL_CALL_COLUMNS))
+    kept_inserts = null_safe_semi(inserts, replaced, TOOL_CALL_COLUMNS, "left_anti")
+    return ChangeSet(deletes=deletes.select(*TOOL_CALL_COLUMNS), inserts=kept_inserts.select(*TOOL_CALL_COLUMNS),
+                     cached=[found, groups, replaced, inserts])

@@ -9,6 +9,7 @@ from eventloom.config import COST_TOLERANCE_USD, RESPONSE_TYPE
 from eventloom.functions.text import empty_to_null, int_or_null, uuid_or_null
 from eventloom.operators.envelopes import envelope_time, route
 from eventloom.operators.keys import ARRIVAL_ORDER, first_per_key
+from eventloom.sources.bus import RECORD_ID
 
 METRICS_KEY = ["time", "tenant_id", "response_event_id"]
 
@@ -105,10 +106,12 @@ def routed(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> Da
     return route(decoded_gateway, [response_type]).withColumn("reason", reject_reason())
 
 
-def loadable_rows(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> DataFrame:
-    """Metrics rows of every admitted response record, with arrival order columns."""
+def loadable_rows(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE,
+                  keep_record: bool = False) -> DataFrame:
+    """Metrics rows of every admitted response record, with arrival order (and topic) columns."""
     admitted = routed(decoded_gateway, response_type).filter(F.col("reason").isNull())
-    return admitted.select(*_metric_columns(), *[F.col(c) for c in ARRIVAL_ORDER])
+    extra = [*ARRIVAL_ORDER, *(["topic"] if keep_record else [])]
+    return admitted.select(*_metric_columns(), *[F.col(c) for c in extra])
 
 
 def metrics(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> DataFrame:
@@ -125,7 +128,8 @@ def rejects(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> D
                     _data("tenant_id").alias("tenant_id"),
                     _data("response_event_id").alias("response_event_id"),
                     F.when(F.col("reason") == "cost_bound", waste_excess()).alias("excess"),
-                    "raw"))
+                    "raw")
+            .dropDuplicates(RECORD_ID))
 
 
 def cost_bound_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

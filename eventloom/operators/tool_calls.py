@@ -15,6 +15,7 @@ from eventloom.functions.text import empty_to_null, int_or_null, uuid_or_null
 from eventloom.functions.times import rfc3339_timestamp
 from eventloom.operators.envelopes import envelope_time, route
 from eventloom.operators.keys import ARRIVAL_ORDER, first_per_key
+from eventloom.sources.bus import RECORD_ID
 
 CALL_KEY = ["occurred_at", "tenant_id", "event_id"]
 
@@ -50,7 +51,7 @@ def routed(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE) ->
     return route(decoded_gateway, [tool_call_type]).withColumn("reason", reject_reason())
 
 
-def project(admitted: DataFrame) -> DataFrame:
+def project(admitted: DataFrame, keep_record: bool = False) -> DataFrame:
     """The 23 columns of the tool-call table, normalised, plus arrival order."""
     env = F.col("env")
     tenant = _d("tenant_id")
@@ -76,12 +77,14 @@ def project(admitted: DataFrame) -> DataFrame:
         json_text_if_object(_d("findings")).alias("findings"),
         _d("scan_skipped").alias("scan_skipped"),
         *[F.col(c) for c in ARRIVAL_ORDER],
+        *([F.col("topic")] if keep_record else []),
     )
 
 
-def admitted_rows(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE) -> DataFrame:
-    """Every admitted sighting record, before de-duplication, with arrival order."""
-    return project(routed(decoded_gateway, tool_call_type).filter(F.col("reason").isNull()))
+def admitted_rows(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE,
+                  keep_record: bool = False) -> DataFrame:
+    """Every admitted sighting record, before de-duplication, with arrival order (and topic)."""
+    return project(routed(decoded_gateway, tool_call_type).filter(F.col("reason").isNull()), keep_record)
 
 
 def sightings(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE) -> DataFrame:
@@ -97,4 +100,5 @@ def rejects(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE) ->
             .select("topic", "partition", "offset", "reason",
                     F.col("env.id").alias("event_id"),
                     _d("observed_by").alias("observed_by"),
-                    _d("outcome").alias("outcome")))
+                    _d("outcome").alias("outcome"))
+            .dropDuplicates(RECORD_ID))

@@ -19,16 +19,17 @@ from eventloom.config import (
 )
 from eventloom.functions.times import seconds_between, utc_date
 from eventloom.operators import activity, responses, tool_calls
-from eventloom.operators.envelopes import decode, is_current_version
-from eventloom.sources.bus import distinct_records, select_topics
+from eventloom.operators.envelopes import RESPONSE_ENVELOPE, TOOL_CALL_ENVELOPE, decode, is_current_version
+from eventloom.sources.bus import RECORD_ID, select_topics
 
 # The three members every envelope audit reads.
 HEADER = T.StructType([T.StructField("specversion", T.StringType()), T.StructField("type", T.StringType()),
                        T.StructField("id", T.StringType())])
 
 
-def _headers(records: DataFrame) -> DataFrame:
-    return decode(distinct_records(records), HEADER, keep=["value"])
+def _headers(records: DataFrame, keep=()) -> DataFrame:
+    """Each record's header members, parse status and raw text (copies at one offset not removed)."""
+    return decode(records, HEADER, keep=list(keep))
 
 
 def envelope_census(*record_tables: DataFrame) -> DataFrame:
@@ -36,14 +37,16 @@ def envelope_census(*record_tables: DataFrame) -> DataFrame:
     records = record_tables[0]
     for other in record_tables[1:]:
         records = records.unionByName(other)
-    h = _headers(records)
     ok = F.col("is_object")
-    return (h.groupBy("topic",
-                      F.when(ok, F.col("env.type")).alias("event_type"),
-                      F.when(ok, F.col("env.specversion")).alias("spec_version"),
-                      ok.alias("parsed"))
+    h = (_headers(records)
+         .select(*RECORD_ID, "timestamp",
+                 F.when(ok, F.col("env.type")).alias("event_type"),
+                 F.when(ok, F.col("env.specversion")).alias("spec_version"),
+                 ok.alias("parsed"), F.when(ok, F.col("env.id")).alias("_id"))
+         .dropDuplicates(RECORD_ID))
+    return (h.groupBy("topic", "event_type", "spec_version", "parsed")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.countDistinct(F.when(ok, F.col("env.id"))).alias("envelopes"),
+                 F.countDistinct("_id").alias("envelopes"),
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
 
 
@@ -60,7 +63,8 @@ def gateway_unroutable(gateway_records: DataFrame,
                .when(~F.coalesce(etype.isin(*routed_types), F.lit(False)), "other_type"))
     return (h.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "timestamp", "reason",
-                    F.when(ok, etype).alias("event_type"), "raw"))
+                    F.when(ok, etype).alias("event_type"), "raw")
+            .dropDuplicates(RECORD_ID))
 
 
 def redelivery_report(*record_tables: DataFrame) -> DataFrame:
@@ -68,24 +72,31 @@ def redelivery_report(*record_tables: DataFrame) -> DataFrame:
     records = record_tables[0]
     for other in record_tables[1:]:
         records = records.unionByName(other)
-    h = _headers(records).filter(F.col("is_object") & F.col("env.id").isNotNull() & (F.col("env.id") != ""))
-    return (h.groupBy("topic", F.col("env.id").alias("envelope_id"))
+    # Copies are told apart by a SHA-256 of their bytes, so only digests are shuffled.
+    h = (_headers(records, keep=["value"])
+         .filter(F.col("is_object") & F.col("env.id").isNotNull() & (F.col("env.id") != ""))
+         .select(*RECORD_ID, "timestamp", F.col("env.id").alias("envelope_id"),
+                 F.sha2(F.col("value"), 256).alias("_digest"))
+         .dropDuplicates(RECORD_ID))
+    return (h.groupBy("topic", "envelope_id")
             .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.countDistinct("value").alias("variants"),
+                 F.countDistinct("_digest").alias("variants"),
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
             .filter(F.col("deliveries") > 1)
             .withColumn("spread_s", seconds_between(F.col("last_seen"), F.col("first_seen"))))
 
 
-def lateness_rows(activity_records: DataFrame, decoded_gateway: DataFrame,
+def lateness_rows(activity_records: DataFrame, gateway_records: DataFrame,
                   pattern: str | None = ACTIVITY_TOPIC_PATTERN) -> DataFrame:
-    """Every loaded record of the three ingest streams with its event time and lateness in seconds."""
-    act = activity.loadable_rows(activity_records, pattern).select(
-        F.lit("activity").alias("stream"), F.col("time").alias("event_time"), "timestamp")
-    resp = responses.loadable_rows(decoded_gateway).select(
-        F.lit("response").alias("stream"), F.col("time").alias("event_time"), "timestamp")
-    calls = tool_calls.admitted_rows(decoded_gateway).select(
-        F.lit("tool_call").alias("stream"), F.col("occurred_at").alias("event_time"), "timestamp")
+    """Every loaded record of the three ingest streams, once each, with its lateness in seconds."""
+    def narrow(rows: DataFrame, stream: str, time_column: str) -> DataFrame:
+        return (rows.select(*RECORD_ID, "timestamp", F.col(time_column).alias("event_time"))
+                .dropDuplicates(RECORD_ID).withColumn("stream", F.lit(stream)))
+    act = narrow(activity.loadable_rows(activity_records, pattern, keep_record=True), "activity", "time")
+    resp = narrow(responses.loadable_rows(decode(gateway_records, RESPONSE_ENVELOPE), keep_record=True),
+                  "response", "time")
+    calls = narrow(tool_calls.admitted_rows(decode(gateway_records, TOOL_CALL_ENVELOPE), keep_record=True),
+                   "tool_call", "occurred_at")
     rows = act.unionByName(resp).unionByName(calls)
     return rows.select("stream", utc_date(F.col("event_time")).alias("event_date"),
                        seconds_between(F.col("timestamp"), F.col("event_time")).alias("lateness_s"))
@@ -124,7 +135,7 @@ def payload_drift_audit(activity_records: DataFrame, gateway_records: DataFrame,
     gw = _headers(gateway_records).withColumn("event_kind", kind)
     both = act.unionByName(gw).filter(F.col("is_object") & (F.col("env.specversion") == SPEC_VERSION) &
                                       F.col("event_kind").isNotNull())
-    top = F.transform(F.array_distinct(F.json_object_keys("raw")), lambda k: k)
+    top = F.array_distinct(F.json_object_keys("raw"))
     data_keys = F.json_object_keys(F.get_json_object("raw", "$.data"))
     nested = F.when(F.col("event_kind") != "activity",
                     F.transform(F.array_distinct(data_keys), lambda k: F.concat(F.lit("data."), k)))
@@ -132,7 +143,8 @@ def payload_drift_audit(activity_records: DataFrame, gateway_records: DataFrame,
     exploded = both.select("event_kind", "topic", "partition", "offset", "timestamp",
                            F.explode(paths).alias("field_path"))
     declared = F.broadcast(declared_fields.select("event_kind", "field_path").distinct())
-    undeclared = exploded.join(declared, ["event_kind", "field_path"], "left_anti")
+    undeclared = (exploded.join(declared, ["event_kind", "field_path"], "left_anti")
+                  .dropDuplicates(["event_kind", "field_path", *RECORD_ID]))
     return (undeclared.groupBy("event_kind", "field_path")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))

@@ -20,16 +20,26 @@ from eventloom.config import (
 )
 from eventloom.functions.times import utc_date
 from eventloom.operators import activity, catalogue, responses, tool_calls
-from eventloom.operators.envelopes import GATEWAY_ENVELOPE, decode
+from eventloom.operators.envelopes import (
+    CATALOGUE_ENVELOPE,
+    GATEWAY_ENVELOPE,
+    RESPONSE_ENVELOPE,
+    TOOL_CALL_ENVELOPE,
+    decode,
+)
 from eventloom.operators.keys import insert_absent
 from eventloom.operators.merge import ChangeSet, merge_batch
-from eventloom.sources.bus import distinct_records, select_topics
+from eventloom.sources.bus import select_topics
+
+# Envelope schema each gateway load parses with.
+SCHEMAS = {"all": GATEWAY_ENVELOPE, "response": RESPONSE_ENVELOPE, "tool_call": TOOL_CALL_ENVELOPE,
+           "catalogue": CATALOGUE_ENVELOPE}
 
 
-def decode_gateway(records: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
-    """Distinct gateway records, parsed once for all three gateway loads."""
+def decode_gateway(records: DataFrame, kind: str = "all", topics: Sequence[str] | None = None) -> DataFrame:
+    """Gateway records parsed once with the schema of one load (``kind``), or of all three."""
     chosen = select_topics(records, topics=topics) if topics else records
-    return decode(distinct_records(chosen), GATEWAY_ENVELOPE)
+    return decode(chosen, SCHEMAS[kind])
 
 
 def ingest_activity(records: DataFrame, stored: DataFrame | None = None,
@@ -55,9 +65,15 @@ def tool_call_changes(decoded_gateway: DataFrame, stored: DataFrame,
                       window_seconds: int = MERGE_WINDOW_SECONDS,
                       tool_call_type: str = TOOL_CALL_TYPE,
                       date_column: str | None = None) -> ChangeSet:
-    """Change set of merging one batch of tool-call records into the stored table."""
-    incoming = tool_calls.sightings(decoded_gateway, tool_call_type)
-    return merge_batch(incoming, stored, window_seconds, date_column=date_column)
+    """Change set of merging one batch of tool-call records into the stored table.
+
+    The batch's sightings are persisted: the time bounds and several merge
+    branches read them.
+    """
+    incoming = tool_calls.sightings(decoded_gateway, tool_call_type).persist()
+    changes = merge_batch(incoming, stored, window_seconds, date_column=date_column)
+    changes.cached.append(incoming)
+    return changes
 
 
 def ingest_tool_calls(decoded_gateway: DataFrame, stored: DataFrame,

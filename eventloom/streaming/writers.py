@@ -76,7 +76,7 @@ class ResponseWriter:
         self.rejects_path = rejects_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_gateway(batch).persist()
+        decoded = decode_gateway(batch, "response").persist()
         try:
             _overwrite_batch(responses.rejects(decoded), self.rejects_path, batch_id)
             self.metrics.append_new(responses.metrics(decoded))
@@ -93,7 +93,7 @@ class ToolCallWriter:
         self.window_seconds = window_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_gateway(batch).persist()
+        decoded = decode_gateway(batch, "tool_call").persist()
         try:
             _overwrite_batch(tool_calls.rejects(decoded), self.rejects_path, batch_id)
             incoming = tool_calls.sightings(decoded).persist()
@@ -107,6 +107,7 @@ class ToolCallWriter:
                 stored = self.table.read(bounds[0] - window, bounds[1] + window)
                 changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds)
                 self.table.commit(batch_id, changes.deletes, changes.inserts)
+                changes.release()
             finally:
                 incoming.unpersist()
         finally:
@@ -121,7 +122,7 @@ class CatalogueWriter:
         self.inserted: dict[int, int] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_gateway(batch).persist()
+        decoded = decode_gateway(batch, "catalogue").persist()
         try:
             self.inserted[int(batch_id)] = self.table.append_new(catalogue.snapshot_rows(decoded))
         finally:
@@ -179,7 +180,7 @@ def activity_rollup_writer(spark: SparkSession, events_path: str, rollup_path: s
 
 def response_rollup_writer(spark: SparkSession, metrics_path: str, rollup_path: str) -> HourlyRollupWriter:
     def rows_of_batch(batch: DataFrame) -> DataFrame:
-        return responses.metrics(decode_gateway(batch))
+        return responses.metrics(decode_gateway(batch, "response"))
     return HourlyRollupWriter(metrics_table(spark, metrics_path), rollup_path, rows_of_batch,
                               response_reports.response_rollup)
 

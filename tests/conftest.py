@@ -41,6 +41,12 @@ def sf001():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def small_tables(request):
+    """The smallest scale, and the copy of it with extra nulls, repeats and repeated keys."""
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
