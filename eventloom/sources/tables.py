@@ -36,13 +36,25 @@ class Tables:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan over every core when it has fewer splits than cores.
+
+        JSON parsing costs far more per byte than reading Parquet, so a small
+        table read in one or two splits would parse on one or two cores. Large
+        inputs already have more splits than cores and are left as read.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     @property
     def gateway_records(self) -> DataFrame:
-        return self.read("gateway_records", BUS_RECORD_SCHEMA)
+        return self.spread(self.read("gateway_records", BUS_RECORD_SCHEMA))
 
     @property
     def activity_records(self) -> DataFrame:
-        return self.read("activity_records", BUS_RECORD_SCHEMA)
+        return self.spread(self.read("activity_records", BUS_RECORD_SCHEMA))
 
     @property
     def stored_tool_calls(self) -> DataFrame:
