@@ -140,11 +140,13 @@ def payload_drift_audit(activity_records: DataFrame, gateway_records: DataFrame,
     nested = F.when(F.col("event_kind") != "activity",
                     F.transform(F.array_distinct(data_keys), lambda k: F.concat(F.lit("data."), k)))
     paths = F.array_union(top, F.coalesce(nested, F.array().cast("array<string>")))
-    exploded = both.select("event_kind", "topic", "partition", "offset", "timestamp",
-                           F.explode(paths).alias("field_path"))
+    # Copies at one offset are dropped on one narrow row per record, before
+    # exploding, so the per-path count is a plain partial aggregate.
+    records = (both.select("event_kind", *RECORD_ID, "timestamp", paths.alias("paths"))
+               .dropDuplicates(RECORD_ID))
+    exploded = records.select("event_kind", "timestamp", F.explode("paths").alias("field_path"))
     declared = F.broadcast(declared_fields.select("event_kind", "field_path").distinct())
-    undeclared = (exploded.join(declared, ["event_kind", "field_path"], "left_anti")
-                  .dropDuplicates(["event_kind", "field_path", *RECORD_ID]))
+    undeclared = exploded.join(declared, ["event_kind", "field_path"], "left_anti")
     return (undeclared.groupBy("event_kind", "field_path")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))

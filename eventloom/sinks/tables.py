@@ -58,21 +58,32 @@ class KeyedTable:
     def append_new(self, rows: DataFrame) -> int:
         """Append rows with unseen keys (NULLs equal); returns how many were appended.
 
-        ``rows`` must already hold one row per key. Their dates are collected
-        (one small action) so only those partitions of the table are read.
+        ``rows`` must already hold one row per key. One small action collects
+        the batch's time range per date, so the table is read only in those
+        partitions and, through Parquet statistics on the time-sorted files,
+        only in the row groups overlapping the batch's times.
         """
         dated = self._dated(rows).persist()
         try:
-            dates = [r[0] for r in dated.select(self.date_column).distinct().collect()]
-            if not dates:
+            ranges = (dated.groupBy(self.date_column)
+                      .agg(F.min(self.time_column).alias("lo"), F.max(self.time_column).alias("hi")).collect())
+            if not ranges:
                 return 0
-            stored = self.read(dates, with_date=True)
+            stored = self.read(with_date=True)
+            if stored is not None:
+                cond = None
+                for r in ranges:
+                    part = ((F.col(self.date_column) == F.lit(r[self.date_column])) &
+                            F.col(self.time_column).between(F.lit(r["lo"]), F.lit(r["hi"])))
+                    cond = part if cond is None else cond | part
+                stored = stored.filter(cond)
             fresh = dated if stored is None else new_keys(dated, stored, self.key)
             fresh = fresh.persist()
             try:
                 count = fresh.count()
                 if count:
-                    fresh.write.mode("append").partitionBy(self.date_column).parquet(self.path)
+                    (fresh.sortWithinPartitions(self.date_column, self.time_column)
+                     .write.mode("append").partitionBy(self.date_column).parquet(self.path))
                 return count
             finally:
                 fresh.unpersist()
