@@ -28,8 +28,10 @@ from eventloom.sinks.tables import path_exists
 
 class ChangeLogTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str],
-                 time_column: str, date_column: str = "occurred_date"):
+                 time_column: str, date_column: str = "occurred_date", schema: str | None = None):
+        """``schema`` is the DDL of ``columns``; with it an empty base or change set still reads."""
         self.spark = spark
+        self.schema = schema
         self.path = path.rstrip("/")
         self.key = list(key)
         self.columns = list(columns)
@@ -52,12 +54,18 @@ class ChangeLogTable:
          .write.mode("overwrite").partitionBy(self.date_column).parquet(self.base_path))
 
     def _base(self) -> DataFrame:
-        return self.spark.read.parquet(self.base_path)
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, {self.date_column} date")
+        return reader.parquet(self.base_path)
 
     def _changes(self) -> DataFrame | None:
         if not path_exists(self.spark, self.changes_path):
             return None
-        return self.spark.read.parquet(self.changes_path)
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(f"action string, {self.schema}, {self.date_column} date, batch_id int")
+        return reader.parquet(self.changes_path)
 
     def read(self, lo: dt.datetime | None = None, hi: dt.datetime | None = None) -> DataFrame:
         """Current rows; with bounds, only rows whose time lies in ``[lo, hi]``.
@@ -68,9 +76,13 @@ class ChangeLogTable:
         base = self._base()
         changes = self._changes()
         if lo is not None and hi is not None:
+            # Python datetimes carry the driver's local zone; a day of margin keeps
+            # the partition filter safe, the time filter stays exact.
+            day = dt.timedelta(days=1)
+            first, last = (lo - day).date(), (hi + day).date()
+
             def bounded(df: DataFrame) -> DataFrame:
-                return df.filter(F.col(self.date_column).between(F.lit(lo.date() if isinstance(lo, dt.datetime) else lo),
-                                                                 F.lit(hi.date() if isinstance(hi, dt.datetime) else hi)) &
+                return df.filter(F.col(self.date_column).between(F.lit(first), F.lit(last)) &
                                  F.col(self.time_column).between(F.lit(lo), F.lit(hi)))
             base = bounded(base)
             changes = bounded(changes) if changes is not None else None

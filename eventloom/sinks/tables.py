@@ -29,8 +29,10 @@ class KeyedTable:
     """A Parquet table partitioned by the UTC date of ``time_column``, unique on ``key``."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str],
-                 time_column: str, date_column: str = "event_date"):
+                 time_column: str, date_column: str = "event_date", schema: str | None = None):
+        """``schema`` is the DDL of ``columns``; with it a table without files still reads."""
         self.spark = spark
+        self.schema = schema
         self.path = path.rstrip("/")
         self.key = list(key)
         self.columns = list(columns)
@@ -44,8 +46,11 @@ class KeyedTable:
         """The stored rows, only the given date partitions when ``dates`` is set."""
         if not self.exists():
             return None
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, {self.date_column} date")
         try:
-            df = self.spark.read.parquet(self.path)
+            df = reader.parquet(self.path)
         except AnalysisException:
             return None
         if dates is not None:

@@ -24,6 +24,7 @@ from eventloom.plans import activity_reports, response_reports
 from eventloom.plans.ingest import decode_gateway
 from eventloom.sinks.change_log import ChangeLogTable
 from eventloom.sinks.tables import KeyedTable
+from eventloom.sources.tables import STORED_CATALOGUE_DDL, STORED_TOOL_CALLS_DDL
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -40,11 +41,13 @@ def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, CATALOGUE_KEY, CATALOGUE_COLUMNS, "snapshot_at", "snapshot_date")
+    return KeyedTable(spark, path, CATALOGUE_KEY, CATALOGUE_COLUMNS, "snapshot_at", "snapshot_date",
+                      schema=STORED_CATALOGUE_DDL)
 
 
 def tool_call_table(spark: SparkSession, path: str) -> ChangeLogTable:
-    return ChangeLogTable(spark, path, CALL_KEY, TOOL_CALL_COLUMNS, "occurred_at", "occurred_date")
+    return ChangeLogTable(spark, path, CALL_KEY, TOOL_CALL_COLUMNS, "occurred_at", "occurred_date",
+                          schema=STORED_TOOL_CALLS_DDL)
 
 
 class ActivityWriter:
