@@ -53,11 +53,19 @@ class ChangeLogTable:
         (rows.select(*self.columns).withColumn(self.date_column, utc_date(F.col(self.time_column)))
          .write.mode("overwrite").partitionBy(self.date_column).parquet(self.base_path))
 
-    def _base(self) -> DataFrame:
-        reader = self.spark.read
+    def _base(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.base_path)
         if self.schema:
             reader = reader.schema(f"{self.schema}, {self.date_column} date")
-        return reader.parquet(self.base_path)
+        if first is None or last is None:
+            return reader.parquet(self.base_path)
+        # List only the partition folders in range.
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        paths = [p for p in (f"{self.base_path}/{self.date_column}={d.isoformat()}" for d in days)
+                 if path_exists(self.spark, p)]
+        if not paths:
+            return reader.parquet(self.base_path).limit(0)
+        return reader.parquet(*paths)
 
     def _changes(self) -> DataFrame | None:
         if not path_exists(self.spark, self.changes_path):
@@ -73,13 +81,15 @@ class ChangeLogTable:
         Bounds become literal filters on the date partition column and the
         time column of both the base and the change sets.
         """
-        base = self._base()
         changes = self._changes()
-        if lo is not None and hi is not None:
+        if lo is None or hi is None:
+            base = self._base()
+        else:
             # Python datetimes carry the driver's local zone; a day of margin keeps
             # the partition filter safe, the time filter stays exact.
             day = dt.timedelta(days=1)
             first, last = (lo - day).date(), (hi + day).date()
+            base = self._base(first, last)
 
             def bounded(df: DataFrame) -> DataFrame:
                 return df.filter(F.col(self.date_column).between(F.lit(first), F.lit(last)) &

@@ -43,14 +43,24 @@ class KeyedTable:
         return path_exists(self.spark, self.path)
 
     def read(self, dates: Sequence[dt.date] | None = None, with_date: bool = False) -> DataFrame | None:
-        """The stored rows, only the given date partitions when ``dates`` is set."""
+        """The stored rows, only the given date partitions when ``dates`` is set.
+
+        With dates, only those partition folders are listed, so a micro-batch
+        never lists the whole table.
+        """
         if not self.exists():
             return None
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", self.path)
         if self.schema:
             reader = reader.schema(f"{self.schema}, {self.date_column} date")
+        paths = [self.path]
+        if dates is not None:
+            paths = [p for p in (f"{self.path}/{self.date_column}={d.isoformat()}" for d in sorted(set(dates)))
+                     if path_exists(self.spark, p)]
+            if not paths:
+                return None
         try:
-            df = reader.parquet(self.path)
+            df = reader.parquet(*paths)
         except AnalysisException:
             return None
         if dates is not None:
@@ -74,7 +84,7 @@ class KeyedTable:
                       .agg(F.min(self.time_column).alias("lo"), F.max(self.time_column).alias("hi")).collect())
             if not ranges:
                 return 0
-            stored = self.read(with_date=True)
+            stored = self.read([r[self.date_column] for r in ranges], with_date=True)
             if stored is not None:
                 cond = None
                 for r in ranges:
