@@ -28,11 +28,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_day_number(ts: Column) -> Column:
-    """Days since 1970-01-01 UTC, as a bigint bucket."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY))
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -158,11 +158,6 @@ def route(decoded: DataFrame, types: Sequence[str]) -> DataFrame:
                           F.col("env.type").isin(list(types)))
 
 
-def event_time(*candidates: Column) -> Column:
-    """First non-NULL of the candidate times (text candidates are parsed as RFC 3339)."""
-    return F.coalesce(*candidates)
-
-
 def envelope_time(env: Column | None = None) -> Column:
     env = F.col("env") if env is None else env
     return rfc3339_timestamp(env["time"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from builders import record, records_df, response
 from eventloom.operators import responses
 from eventloom.plans.ingest import decode_gateway
@@ -55,3 +57,19 @@ def test_absent_fields_read_null_not_zero(spark):
     row = metrics(spark, [record(response())]).first()
     assert row["cache_aware_total_cost_usd"] is None and row["reduction_mode"] is None
     assert len(row) == 69
+
+
+def test_cost_bound_split_and_raw_backfill(spark):
+    from eventloom.operators.responses import cost_bound_split
+    from eventloom.plans.response_reports import raw_backfill
+    ok = response(eid="a", response_id="1", token_accounting={"total_cost_usd": 0.01})
+    bad = response(eid="b", response_id="2", token_accounting={"total_cost_usd": 0.01,
+                                                                "induced_output_waste_estimated_usd": 0.5})
+    flat = responses.routed(decode_gateway(records_df(spark, [record(ok), record(bad)]), "response"))
+    flat = flat.select(*responses._metric_columns())
+    within, violating = cost_bound_split(flat)
+    assert [r["response_event_id"] for r in within.collect()] == ["1"]
+    assert [r["response_event_id"] for r in violating.collect()] == ["2"]
+    blanked = within.withColumn("total_cost_usd", F.lit(None).cast("double"))
+    filled = raw_backfill(blanked, {"total_cost_usd": "$.data.token_accounting.total_cost_usd"}).first()
+    assert filled["total_cost_usd"] == 0.01
