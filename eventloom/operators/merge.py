@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.config import BOTH, MERGE_WINDOW_SECONDS
-from eventloom.operators.keys import new_keys, null_safe_semi
+from eventloom.operators.keys import new_keys
 from eventloom.operators.tool_calls import CALL_KEY, TOOL_CALL_COLUMNS
 
 GROUP_KEY = ["tenant_id", "tool_call_id"]
@@ -168,9 +168,9 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
                 bounds: tuple | None | str = "compute", date_column: str | None = None) -> ChangeSet:
     """Change set of applying one batch of incoming sightings (one row per key) to the stored table.
 
-    The batch-sized intermediates that several branches read (partners,
-    groups, candidate inserts) are persisted, so each is computed once; they
-    are released by ``ChangeSet.release``.
+    The batch-sized intermediates that several branches read (partners and
+    groups) are persisted, so each is computed once; they are released by
+    ``ChangeSet.release``.
     """
     if bounds == "compute":
         bounds = time_bounds(incoming)
@@ -183,14 +183,17 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
     merged = groups.filter("mergeable").select(*TOOL_CALL_COLUMNS)
     ambiguous_keys = groups.filter(~F.col("mergeable")).select(*GROUP_KEY)
 
-    replaced = found.join(groups.filter("mergeable").select(*GROUP_KEY), GROUP_KEY, "left_semi").persist()
+    replaced = found.join(groups.filter("mergeable").select(*GROUP_KEY), GROUP_KEY, "left_semi")
     unmerged = (incoming.join(ambiguous_keys, GROUP_KEY, "left_semi")
                 .unionByName(incoming.filter(F.col("tool_call_id").isNull())))
     added = new_keys(unmerged.select(*TOOL_CALL_COLUMNS), same_time, CALL_KEY)
-
-    inserts = merged.unionByName(added).persist()
-    # A row rewritten with identical values is neither deleted nor inserted.
-    deletes = null_safe_semi(replaced, inserts, TOOL_CALL_COLUMNS, "left_anti")
-    kept_inserts = null_safe_semi(inserts, replaced, TOOL_CALL_COLUMNS, "left_anti")
-    return ChangeSet(deletes=deletes.select(*TOOL_CALL_COLUMNS), inserts=kept_inserts.select(*TOOL_CALL_COLUMNS),
-                     cached=[found, groups, replaced, inserts])
+    inserts = merged.unionByName(added)
+
+    # A row rewritten with identical values is neither deleted nor inserted:
+    # one aggregate over every column (NULLs group together) nets the two sides.
+    net = (replaced.select(*TOOL_CALL_COLUMNS, F.lit(-1).alias("_side"))
+           .unionByName(inserts.select(*TOOL_CALL_COLUMNS, F.lit(1).alias("_side")))
+           .groupBy(*TOOL_CALL_COLUMNS).agg(F.sum("_side").alias("_net")))
+    return ChangeSet(deletes=net.filter(F.col("_net") < 0).select(*TOOL_CALL_COLUMNS),
+                     inserts=net.filter(F.col("_net") > 0).select(*TOOL_CALL_COLUMNS),
+                     cached=[found, groups])
