@@ -90,6 +90,11 @@ QUERIES: dict[str, tuple[str, tuple[str, ...]]] = {
     "redelivery_report": ("redelivery_report", ()),
     "late_rows_report": ("late_rows_report", ("lateness",)),
     "payload_drift_audit": ("payload_drift_audit", ()),
+    # The streams end with the same tables as the batch loads.
+    "ingest_activity_stream": ("", ("events",)),
+    "ingest_responses_stream": ("", ("metrics",)),
+    "activity_rollup_stream": ("activity_rollup", ("events",)),
+    "response_rollup_stream": ("response_rollup", ("metrics",)),
 }
 
 
