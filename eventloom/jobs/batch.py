@@ -176,7 +176,7 @@ def tool_call_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def rollup_refresh(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
-    as_of = loads.tables.gateway_records.agg(F.max("timestamp")).first()[0]
+    as_of = int(loads.tables.gateway_records.agg(F.max(F.unix_micros("timestamp"))).first()[0])
     old = tr.tool_call_hourly(loads.tables.stored_tool_calls)
     return tr.rollup_refresh(old, loads.tool_calls(), as_of)
 

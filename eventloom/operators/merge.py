@@ -60,12 +60,17 @@ def apply_changes(stored: DataFrame, deletes: DataFrame, inserts: DataFrame) ->
     return kept.unionByName(inserts.select(*TOOL_CALL_COLUMNS))
 
 
-def time_bounds(incoming: DataFrame) -> tuple | None:
-    """Earliest and latest ``occurred_at`` of the incoming sightings (one small action)."""
-    row = incoming.agg(F.min("occurred_at").alias("lo"), F.max("occurred_at").alias("hi")).first()
+def time_bounds(incoming: DataFrame) -> tuple[int, int] | None:
+    """Earliest and latest ``occurred_at`` of the incoming sightings, in epoch microseconds.
+
+    One small action. Microseconds, unlike Python datetimes, do not depend on
+    the driver's local time zone.
+    """
+    row = incoming.agg(F.min(F.unix_micros("occurred_at")).alias("lo"),
+                       F.max(F.unix_micros("occurred_at")).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    return row["lo"], row["hi"]
+    return int(row["lo"]), int(row["hi"])
 
 
 def prune_stored(stored: DataFrame, bounds: tuple | None, window_seconds: int = MERGE_WINDOW_SECONDS,
@@ -77,8 +82,8 @@ def prune_stored(stored: DataFrame, bounds: tuple | None, window_seconds: int =
     """
     if bounds is None:
         return stored.limit(0)
-    lo = F.lit(bounds[0]) - F.make_dt_interval(secs=F.lit(window_seconds))
-    hi = F.lit(bounds[1]) + F.make_dt_interval(secs=F.lit(window_seconds))
+    lo = F.timestamp_micros(F.lit(bounds[0] - window_seconds * 1_000_000))
+    hi = F.timestamp_micros(F.lit(bounds[1] + window_seconds * 1_000_000))
     cond = F.col("occurred_at").between(lo, hi)
     if date_column:
         cond = cond & F.col(date_column).between(F.to_date(lo), F.to_date(hi) + F.expr("INTERVAL 1 DAY"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +30,15 @@ def tool_calls_by_day(gateway_records: DataFrame, table: ChangeLogTable, staging
     rows.write.mode("overwrite").partitionBy("record_date").parquet(staging)
     staged = spark.read.parquet(staging)
     days = (staged.groupBy("record_date")
-            .agg(F.min("occurred_at").alias("lo"), F.max("occurred_at").alias("hi"))
+            .agg(F.min(F.unix_micros("occurred_at")).alias("lo"), F.max(F.unix_micros("occurred_at")).alias("hi"))
             .orderBy("record_date").collect())
-    window = dt.timedelta(seconds=window_seconds)
+    window = window_seconds * 1_000_000
     for batch_id, day in enumerate(days):
         batch = staged.filter(F.col("record_date") == F.lit(day["record_date"]))
         incoming = (first_per_key(batch, tool_calls.CALL_KEY, list(ARRIVAL_ORDER))
                     .select(*tool_calls.TOOL_CALL_COLUMNS).persist())
         try:
-            bounds = (day["lo"], day["hi"])
+            bounds = (int(day["lo"]), int(day["hi"]))
             stored = table.read(bounds[0] - window, bounds[1] + window)
             changes = merge_batch(incoming, stored, window_seconds, bounds=bounds)
             table.commit(batch_id, changes.deletes, changes.inserts)

@@ -33,12 +33,13 @@ def tool_call_hourly(calls: DataFrame) -> DataFrame:
                   .cast("bigint").alias("result_bytes_sum")))
 
 
-def refresh_start(as_of: dt.datetime, lookback_hours: int = ROLLUP_LOOKBACK_HOURS) -> Column:
-    """``as_of - lookback`` floored to the UTC hour."""
-    return utc_hour(F.lit(as_of) - F.make_dt_interval(hours=F.lit(lookback_hours)))
+def refresh_start(as_of: dt.datetime | int, lookback_hours: int = ROLLUP_LOOKBACK_HOURS) -> Column:
+    """``as_of - lookback`` floored to the UTC hour; ``as_of`` is a datetime or epoch microseconds."""
+    at = F.timestamp_micros(F.lit(as_of)) if isinstance(as_of, int) else F.lit(as_of)
+    return utc_hour(at - F.make_dt_interval(hours=F.lit(lookback_hours)))
 
 
-def rollup_refresh(rollup: DataFrame, calls: DataFrame, as_of: dt.datetime,
+def rollup_refresh(rollup: DataFrame, calls: DataFrame, as_of: dt.datetime | int,
                    lookback_hours: int = ROLLUP_LOOKBACK_HOURS) -> DataFrame:
     """Replace the rollup's buckets from ``as_of - lookback`` on with buckets recomputed from ``calls``.
 

@@ -26,6 +26,10 @@ from eventloom.functions.times import utc_date
 from eventloom.sinks.tables import path_exists
 
 
+def _utc_day(micros: int) -> dt.date:
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
+
+
 class ChangeLogTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str],
                  time_column: str, date_column: str = "occurred_date", schema: str | None = None):
@@ -75,8 +79,8 @@ class ChangeLogTable:
             reader = reader.schema(f"action string, {self.schema}, {self.date_column} date, batch_id int")
         return reader.parquet(self.changes_path)
 
-    def read(self, lo: dt.datetime | None = None, hi: dt.datetime | None = None) -> DataFrame:
-        """Current rows; with bounds, only rows whose time lies in ``[lo, hi]``.
+    def read(self, lo: int | None = None, hi: int | None = None) -> DataFrame:
+        """Current rows; with bounds (epoch microseconds), only rows whose time lies in ``[lo, hi]``.
 
         Bounds become literal filters on the date partition column and the
         time column of both the base and the change sets.
@@ -85,15 +89,13 @@ class ChangeLogTable:
         if lo is None or hi is None:
             base = self._base()
         else:
-            # Python datetimes carry the driver's local zone; a day of margin keeps
-            # the partition filter safe, the time filter stays exact.
-            day = dt.timedelta(days=1)
-            first, last = (lo - day).date(), (hi + day).date()
+            first, last = _utc_day(lo), _utc_day(hi)
             base = self._base(first, last)
+            t_lo, t_hi = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
 
             def bounded(df: DataFrame) -> DataFrame:
                 return df.filter(F.col(self.date_column).between(F.lit(first), F.lit(last)) &
-                                 F.col(self.time_column).between(F.lit(lo), F.lit(hi)))
+                                 F.col(self.time_column).between(t_lo, t_hi))
             base = bounded(base)
             changes = bounded(changes) if changes is not None else None
         base = base.select(*self.columns)

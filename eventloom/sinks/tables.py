@@ -81,7 +81,8 @@ class KeyedTable:
         dated = self._dated(rows).persist()
         try:
             ranges = (dated.groupBy(self.date_column)
-                      .agg(F.min(self.time_column).alias("lo"), F.max(self.time_column).alias("hi")).collect())
+                      .agg(F.min(F.unix_micros(self.time_column)).alias("lo"),
+                           F.max(F.unix_micros(self.time_column)).alias("hi")).collect())
             if not ranges:
                 return 0
             stored = self.read([r[self.date_column] for r in ranges], with_date=True)
@@ -89,7 +90,8 @@ class KeyedTable:
                 cond = None
                 for r in ranges:
                     part = ((F.col(self.date_column) == F.lit(r[self.date_column])) &
-                            F.col(self.time_column).between(F.lit(r["lo"]), F.lit(r["hi"])))
+                            F.col(self.time_column).between(F.timestamp_micros(F.lit(r["lo"])),
+                                                            F.timestamp_micros(F.lit(r["hi"]))))
                     cond = part if cond is None else cond | part
                 stored = stored.filter(cond)
             fresh = dated if stored is None else new_keys(dated, stored, self.key)

@@ -106,7 +106,7 @@ class ToolCallWriter:
                     empty = incoming.limit(0)
                     self.table.commit(batch_id, empty, empty)
                     return
-                window = dt.timedelta(seconds=self.window_seconds)
+                window = self.window_seconds * 1_000_000
                 stored = self.table.read(bounds[0] - window, bounds[1] + window)
                 changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds)
                 self.table.commit(batch_id, changes.deletes, changes.inserts)
@@ -137,7 +137,7 @@ HOUR_PARTITION = "hour_number"
 
 def hour_number(ts):
     """Hours since 1970-01-01 UTC: the rollup's partition value."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
+    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("bigint")
 
 
 class HourlyRollupWriter:
@@ -158,14 +158,14 @@ class HourlyRollupWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.rows_of_batch(batch).persist()
         try:
-            hours = [r[0] for r in rows.select(utc_hour(F.col(self.time_column))).distinct().collect()]
+            hours = sorted(int(r[0]) for r in rows.select(hour_number(F.col(self.time_column))).distinct().collect())
             self.source.append_new(rows)
             if not hours:
                 return
-            dates = sorted({h.date() if isinstance(h, dt.datetime) else h for h in hours})
-            dates = sorted(set(dates) | {d - dt.timedelta(days=1) for d in dates} | {d + dt.timedelta(days=1) for d in dates})
+            epoch = dt.date(1970, 1, 1)
+            dates = sorted({epoch + dt.timedelta(days=h // 24) for h in hours})
             current = self.source.read(dates)
-            touched = current.filter(utc_hour(F.col(self.time_column)).isin(hours))
+            touched = current.filter(hour_number(F.col(self.time_column)).isin(hours))
             out = self.rollup(touched).withColumn(HOUR_PARTITION, hour_number(F.col("hour")))
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(HOUR_PARTITION).parquet(self.rollup_path))
