@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.config import ACTIVITY_TOPIC_PATTERN
-from eventloom.operators.envelopes import ACTIVITY_ENVELOPE, decode, envelope_time, is_current_version
+from eventloom.config import SPEC_VERSION
+from eventloom.operators.envelopes import ACTIVITY_ENVELOPE, decode, envelope_time, string_member
 from eventloom.operators.keys import ARRIVAL_ORDER, first_per_key
 from eventloom.sources.bus import RECORD_ID, select_topics
 
@@ -29,9 +30,10 @@ def reject_reason() -> Column:
     """First reason a decoded activity record cannot be loaded, else NULL."""
     env = F.col("env")
     data = env["data"]
+    event_id = string_member(env["id"])
     return (F.when(~F.col("is_object"), "not_json")
-             .when(~is_current_version(), "bad_version")
-             .when(env["id"].isNull() | (env["id"] == ""), "no_id")
+             .when(~F.coalesce(string_member(env["specversion"]) == F.lit(SPEC_VERSION), F.lit(False)), "bad_version")
+             .when(event_id.isNull() | (event_id == ""), "no_id")
              .when(data.isNotNull() & F.try_parse_json(data).isNull(), "bad_data"))
 
 
@@ -47,15 +49,15 @@ def project(admitted: DataFrame, keep_record: bool = False) -> DataFrame:
     env = F.col("env")
     return admitted.select(
         F.coalesce(envelope_time(), F.col("timestamp")).alias("time"),
-        env["id"].alias("event_id"),
-        F.coalesce(env["tenantid"], F.lit("")).alias("tenant_id"),
-        env["source"].alias("source"),
-        env["type"].alias("type"),
-        env["subject"].alias("subject"),
-        env["spaceid"].alias("space_id"),
-        env["userid"].alias("user_id"),
-        env["requestid"].alias("request_id"),
-        env["severity"].alias("severity"),
+        string_member(env["id"]).alias("event_id"),
+        F.coalesce(string_member(env["tenantid"]), F.lit("")).alias("tenant_id"),
+        string_member(env["source"]).alias("source"),
+        string_member(env["type"]).alias("type"),
+        string_member(env["subject"]).alias("subject"),
+        string_member(env["spaceid"]).alias("space_id"),
+        string_member(env["userid"]).alias("user_id"),
+        string_member(env["requestid"]).alias("request_id"),
+        string_member(env["severity"]).alias("severity"),
         env["frameworks"].alias("frameworks"),
         env["data"].alias("data"),
         F.col("raw"),

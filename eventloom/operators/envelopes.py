@@ -20,16 +20,19 @@ from eventloom.functions.times import rfc3339_timestamp
 CORRUPT = "_corrupt_record"
 
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
+V = T.VariantType()
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+# Activity members that must be JSON strings are read as variants, so a member
+# of another type can be told apart and read as NULL (see ``string_member``).
 ACTIVITY_ENVELOPE = _struct(
-    ("specversion", S), ("id", S), ("source", S), ("type", S), ("time", S),
-    ("datacontenttype", S), ("subject", S), ("tenantid", S), ("spaceid", S),
-    ("userid", S), ("requestid", S), ("severity", S), ("frameworks", T.ArrayType(S)),
+    ("specversion", V), ("id", V), ("source", V), ("type", V), ("time", S),
+    ("datacontenttype", S), ("subject", V), ("tenantid", V), ("spaceid", V),
+    ("userid", V), ("requestid", V), ("severity", V), ("frameworks", T.ArrayType(S)),
     ("data", S),
 )
 
@@ -147,6 +150,11 @@ def _object_test() -> Column:
              .otherwise(F.json_object_keys(F.col("raw")).isNotNull()))
 
 
+def string_member(member: Column) -> Column:
+    """A member parsed as a variant, as text when it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(member) == F.lit("STRING"), F.variant_get(member, "$", "string"))
+
+
 def is_current_version(env: Column | None = None) -> Column:
     env = F.col("env") if env is None else env
     return F.coalesce(env["specversion"] == F.lit(SPEC_VERSION), F.lit(False))

@@ -56,3 +56,12 @@ def test_resend_without_time_is_a_second_row(spark):
 def test_frameworks_that_are_not_arrays_read_null(spark):
     r = load(spark, [record(event("a", frameworks="SOC2"), topic=TOPIC)]).first()
     assert r["frameworks"] is None and r["event_id"] == "a"
+
+
+def test_members_of_the_wrong_type_read_null(spark):
+    rows = [record(event("a", source=5, severity={"level": "high"}, userid=["u1"]), topic=TOPIC),
+            record(event(7), topic=TOPIC), record(event("v", specversion=1.0), topic=TOPIC)]
+    got = load(spark, rows).collect()
+    assert [(r["event_id"], r["source"], r["severity"], r["user_id"]) for r in got] == [("a", None, None, None)]
+    reasons = sorted(r["reason"] for r in activity.rejects(records_df(spark, rows)).collect())
+    assert reasons == ["bad_version", "no_id"]
