@@ -1,0 +1 @@
+"""Batch loads and reports built from the operators."""

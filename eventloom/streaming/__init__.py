@@ -1,0 +1 @@
+"""Micro-batch writers and the stream runner."""
