@@ -211,11 +211,13 @@ def token_usage(metrics: DataFrame, calls: DataFrame) -> DataFrame:
 
 def never_called(catalogue: DataFrame, calls: DataFrame) -> DataFrame:
     """Tools offered by a server or to a tenant that no call used, with how long and large."""
+    # One distinct projection of the calls serves both lookups (its shuffle is reused).
+    used = calls.select("server_id", "tenant_id", "tool_name").distinct()
     proxy = (catalogue.filter(F.col("observed_by") == "proxy").withColumn("tenant_id", F.lit(None).cast("string"))
-             .join(calls.filter(F.col("server_id").isNotNull()).select("server_id", "tool_name").distinct(),
+             .join(used.filter(F.col("server_id").isNotNull()).select("server_id", "tool_name").distinct(),
                    ["server_id", "tool_name"], "left_anti"))
     gateway = (catalogue.filter(F.col("observed_by") == "gateway").withColumn("server_id", F.lit(None).cast("string"))
-               .join(calls.select("tenant_id", "tool_name").distinct(), ["tenant_id", "tool_name"], "left_anti"))
+               .join(used.select("tenant_id", "tool_name").distinct(), ["tenant_id", "tool_name"], "left_anti"))
     offers = proxy.unionByName(gateway)
     return (offers.groupBy("observed_by", "server_id", "tenant_id", "tool_name")
             .agg(F.countDistinct("snapshot_at").alias("hours_offered"),
