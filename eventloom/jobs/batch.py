@@ -225,6 +225,10 @@ def flow_tool_sequence(spark: SparkSession, root: str) -> DataFrame:
     return tr.flow_tool_sequence(Loads(spark, root).tool_calls())
 
 
+def tool_round_trip_overhead(spark: SparkSession, root: str) -> DataFrame:
+    return tr.tool_round_trip_overhead(Loads(spark, root).tool_calls())
+
+
 def tenant_daily_usage(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
     return tr.tenant_daily_usage(loads.metrics(), loads.tool_calls())

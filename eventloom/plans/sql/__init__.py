@@ -79,6 +79,7 @@ QUERIES: dict[str, tuple[str, tuple[str, ...]]] = {
     "reused_call_ids": ("reused_call_ids", ("tool_calls",)),
     "split_calls": ("split_calls", ("tool_calls",)),
     "flow_tool_sequence": ("flow_tool_sequence", ("tool_calls",)),
+    "tool_round_trip_overhead": ("tool_round_trip_overhead", ("tool_calls",)),
     "tenant_daily_usage": ("tenant_daily_usage", ("metrics", "tool_calls")),
     "token_usage": ("token_usage", ("metrics", "tool_calls")),
     "never_called": ("never_called", ("catalogue", "tool_calls")),

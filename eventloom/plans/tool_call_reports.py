@@ -272,3 +272,20 @@ def catalogue_hour_gaps(catalogue: DataFrame) -> DataFrame:
     return (g.withColumn("expected_hours", hours)
             .select("server_id", "first_at", "last_at", "expected_hours", "present_hours",
                     (F.col("expected_hours") - F.col("present_hours")).alias("missing_hours")))
+
+
+def tool_round_trip_overhead(calls: DataFrame) -> DataFrame:
+    """Per server and tool, how much longer the gateway waited than the tool ran.
+
+    Over calls carrying both the proxy's execution time and the gateway's round
+    trip (merged calls, mostly): the mean of each and of their difference, the
+    transport and proxy overhead a tool call pays.
+    """
+    both = calls.filter(F.col("duration_ms").isNotNull() & F.col("round_trip_ms").isNotNull())
+    overhead = F.col("round_trip_ms").cast("bigint") - F.col("duration_ms").cast("bigint")
+    return (both.groupBy("server_id", "tool_name")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.avg("duration_ms").alias("mean_duration_ms"),
+                 F.avg("round_trip_ms").alias("mean_round_trip_ms"),
+                 F.avg(overhead).alias("mean_overhead_ms"),
+                 F.max(overhead).alias("max_overhead_ms")))
