@@ -6,8 +6,6 @@ and all but the last return documents with the same columns.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from eventloom.llm.languages import identify_languages
 from eventloom.llm.packing import pack_documents
 from eventloom.llm.queries import table, tokenizer_definition
 from eventloom.llm.simhash import simhash_components
+from eventloom.llm.storage import stored
 from eventloom.llm.suffix_ranks import drop_repeated_spans
 
 
@@ -64,9 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies the stages to the documents table; each stage's result is written to the shared checkpoint folder."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, tables_dir, "documents")
-    for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{n}")
-        docs = spark.read.parquet(f"{folder}/{n}")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), "corpus")
     return docs

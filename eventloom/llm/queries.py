@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from eventloom.llm.near_vectors import link_vectors
 from eventloom.llm.packing import pack_documents
 from eventloom.llm.quality import score_quality
 from eventloom.llm.simhash import simhash_components
+from eventloom.llm.storage import new_path
 from eventloom.llm.suffix_ranks import drop_repeated_spans
 from eventloom.llm.suffix_trees import drop_repeated_words
 from eventloom.llm.warc import archived_pages, read_archives, write_pages
@@ -69,7 +69,7 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all pages as web archives in the shared checkpoint folder and reads the records back."""
-    path = f"{spark.sparkContext.getCheckpointDir()}/archives-{uuid.uuid4().hex}"
+    path = new_path(spark, "archives")
     write_pages(table(spark, tables_dir, "pages"), path)
     return archived_pages(read_archives(spark, path))
 

@@ -13,7 +13,6 @@ and the place. Spark sorts the runs by these hashes:
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.llm.storage import release, stored
 from eventloom.llm.texts import Slices, chunks, flat, words
 
 NO_ID = 2**63 - 1
@@ -83,6 +83,11 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+def _half(x: np.ndarray) -> pa.Array:
+    """32 of the bits: beside a 64-bit name they leave no room for chance matches, and half the bytes to shuffle."""
+    return pa.array((x >> np.uint64(32)).astype(np.int64))
+
+
 def run_rows(rows: DataFrame, length: int, anchor: int, by_word: bool) -> DataFrame:
     """One row per run: ``name``, ``whole``, ``doc``, ``place``."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +100,7 @@ def run_rows(rows: DataFrame, length: int, anchor: int, by_word: bool) -> DataFr
                 name, whole, row, start, count = runs_of(values, at, length, anchor)
                 place = (part[low + row] << (COUNT_BITS + START_BITS)) | (start << COUNT_BITS) | count
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(name), _signed(whole), pa.array(doc[low + row]), pa.array(place)],
+                    [_signed(name), _half(whole), pa.array(doc[low + row]), pa.array(place)],
                     ["name", "whole", "doc", "place"])
     return rows.mapInArrow(emit, "name long, whole long, doc long, place long")
 
@@ -158,19 +163,6 @@ def judged(rows: DataFrame, within: bool) -> DataFrame:
             .mapInArrow(emit, "doc long, place long, kind byte"))
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Writes a step's result to the shared checkpoint folder and lets go of the shuffle files behind it."""
-    done = frame.checkpoint()
-    gc.collect()
-    frame.sparkSession.sparkContext._jvm.System.gc()
-    return done
-
-
-def places(found: DataFrame) -> DataFrame:
-    """The places of each document in one row: bounded by the document's own length."""
-    return found.groupBy("doc").agg(F.collect_list("place").alias("places"))
-
-
 def spans(part: int, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and window counts of the places that belong to this part of a document."""
     listed = listed[listed >> (COUNT_BITS + START_BITS) == part]
@@ -195,18 +187,27 @@ def open_windows(rows: DataFrame, found: DataFrame, by_word: bool,
                 name, whole = names(Slices(values), at)
                 place = (part << (COUNT_BITS + START_BITS)) | (at << COUNT_BITS) | 1
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(name), _signed(whole), pa.array(np.full(len(at), doc)), pa.array(place)],
+                    [_signed(name), _half(whole), pa.array(np.full(len(at), doc)), pa.array(place)],
                     ["name", "whole", "doc", "place"])
-    return (rows.join(places(found.filter(F.col("kind") == OPEN)), "doc")
+    return (rows.join(found.filter("size(open) > 0").select("doc", F.col("open").alias("places")), "doc")
             .mapInArrow(emit, "name long, whole long, doc long, place long"))
 
 
 def repeated_places(rows: DataFrame, length: int, anchor: int, by_word: bool, within: bool,
                     names: Callable[[Slices, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``doc`` and the ``places`` of all its windows that start earlier too."""
-    found = settle(judged(run_rows(rows, length, anchor, by_word), within))
-    single = settle(judged(open_windows(rows, found, by_word, names), within).filter(F.col("kind") == COVERED))
-    return places(found.filter(F.col("kind") == COVERED).unionAll(single))
+    """``doc`` and the ``places`` of all its windows that start earlier too. A document's list is bounded by its length."""
+    def listed(kind: int) -> Column:
+        return F.collect_list(F.when(F.col("kind") == kind, F.col("place")))
+
+    spark = rows.sparkSession
+    found = stored(judged(run_rows(rows, length, anchor, by_word), within).groupBy("doc").agg(
+        listed(COVERED).alias("covered"), listed(OPEN).alias("open")), "runs")
+    release(spark)
+    single = stored(judged(open_windows(rows, found, by_word, names), within).filter(F.col("kind") == COVERED)
+                    .groupBy("doc").agg(F.collect_list("place").alias("single")), "windows")
+    release(spark)
+    return (found.filter("size(covered) > 0").select("doc", "covered").join(single, "doc", "full")
+            .select("doc", F.concat(F.coalesce("covered", F.array()), F.coalesce("single", F.array())).alias("places")))
 
 
 def covered(n: int, start: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
