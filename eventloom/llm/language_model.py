@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.storage import stored
 from eventloom.llm.texts import Slices, chunks, flat, words
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -214,7 +215,7 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLD == HELD_OUT, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
     training = rows.filter(~F.col("held_out"))
-    counts = word_counts(training).checkpoint()
+    counts = stored(word_counts(training), "counts")
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
@@ -253,8 +254,8 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
                     [*(batch[c].slice(a, n) for c in ("doc_id", "held_out")), pa.array(np.diff(at) + 1), pa.array(np.bincount(row, found, n).astype(np.int64)),
                      pa.array(base), pa.array(own), lists], ["doc_id", "held_out", "n_tokens", "common", "base", "own", "rare"])
 
-    scored = rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, common long, base double, own double, "
-                                    "rare array<struct<word: long, times: long>>").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    scored = stored(rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, common long, base double, own double, "
+                                    "rare array<struct<word: long, times: long>>").withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (scored.select("row", F.explode("rare").alias("of")).select("row", "of.*").join(counts.select("word", "n"), "word")
             .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("value")))
     more, value = F.coalesce("more", F.lit(0)), F.coalesce("value", F.lit(0.0))

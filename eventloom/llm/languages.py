@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.llm.storage import stored
 from eventloom.llm.texts import chunks, flat
 
 BUCKETS = 1 << 13
@@ -119,8 +120,8 @@ def identify_languages(pages: DataFrame, least: float = 0.5, min_share: float =
         model[r.bucket, languages.index(r.language)] += r.n
     # A byte lies in three trigrams, so each counts a third.
     scored = _text_scores(rows, np.log(model / model.sum(axis=0)) / 3)
-    scored = (scored.withColumn("told", F.when(F.col("letters") > 0, _best("likelihoods")))
-              .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)).otherwise("")).checkpoint())
+    scored = stored(scored.withColumn("told", F.when(F.col("letters") > 0, _best("likelihoods")))
+              .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)).otherwise("")), "scores")
 
     told = scored.filter("told is not null")
     whole = np.zeros(size)

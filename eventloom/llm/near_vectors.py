@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.components import components, smallest_reached, tiled
 from eventloom.llm.repeats import NO_ID, known_id
+from eventloom.llm.storage import stored
 
 
 def projections(dimensions: int, count: int, seed: int) -> np.ndarray:
@@ -46,8 +47,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999,
     """
     rows = vectors.select(F.coalesce(F.col("vec_id").cast("long"), F.lit(NO_ID)).alias("id"), "embedding")
     usable = F.expr("exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and abs(x) < double('infinity'))")
-    classes = (rows.filter(F.coalesce(usable, F.lit(False))).groupBy("embedding").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-               .checkpoint())
+    classes = stored(rows.filter(F.coalesce(usable, F.lit(False))).groupBy("embedding").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors")
     together = 1 - acos(least) / pi
     sides = max(1, ceil(log2(max(2, classes.count() / cell))))
     tables = max(1, ceil(log(1 - recall) / log(1 - together**sides)))
@@ -105,7 +105,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999,
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(links[linked].astype(np.int64))], ["a", "b", "links"])
 
-    links = tiles.mapInArrow(compare, "a long, b long, links long").checkpoint()
+    links = stored(tiles.mapInArrow(compare, "a long, b long, links long"), "links")
     found = (classes.join(links.groupBy("a").agg(F.sum("links").alias("links")), F.col("first") == F.col("a"), "left")
              .join(components(links.select("a", "b")), F.col("first") == F.col("node"), "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("component")))

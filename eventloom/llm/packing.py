@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.llm.storage import stored
 from eventloom.llm.texts import chunks, flat
 from eventloom.llm.tokens import WordEncoder
 
@@ -145,7 +146,7 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 4096, end_id:
     bins = length_bins(window)
     pieces = pieces_of(docs, definition, window, end_id).withColumn(
         "bin", F.expr(f"array_position(transform(array({', '.join(map(str, bins))}), u -> u >= length), true)").cast("int") - 1)
-    pieces = pieces.withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
     shares = max(1, pieces.count() // 100_000)
     pieces = pieces.withColumn("share", F.pmod(F.xxhash64("piece"), F.lit(shares)).cast("int"))
     counts = pieces.groupBy("bin", "share").count()

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.storage import stored
 from eventloom.llm.texts import SPACES, Slices, chunks, flat, words
 
 _CLASSES = ["lower", "upper", "digit", "space", "line", "stop", "comma", "bang", "quote", "bracket", "sign", "bar", "wide", "control"]
@@ -129,7 +130,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fold
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a), lists], ["doc_id", "x"])
 
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % fold == 0, F.lit(False))
-    measured = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(emit, "doc_id long, x array<float>").checkpoint()
+    measured = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(emit, "doc_id long, x array<float>"), "statistics")
     marked = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     picked = (measured.filter(~held_out).join(marked, "doc_id").select("x", "quality", F.xxhash64("doc_id").alias("order"))
               .orderBy("order").limit(sample).toPandas())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.components import components, smallest_reached, tiled
 from eventloom.llm.repeats import NO_ID, known_id
+from eventloom.llm.storage import stored
 from eventloom.llm.texts import chunks, flat, words
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -97,7 +98,7 @@ def simhash_components(docs: DataFrame, shingle: int = 3, bits: int = 3, block:
     """
     if not 0 <= bits <= 3:
         raise ValueError("bits must be 0 to 3: the index guarantees no more")
-    prints = fingerprints(docs, shingle).checkpoint()
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
     entries = prints.groupBy("print").agg(F.min("doc").alias("first"))
     byte = [F.shiftright("print", 8 * k).bitwiseAND(F.lit(255)) for k in range(8)]
     triples = [x for half in (byte[:4], byte[4:]) for x in combinations(half, 3)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 
@@ -20,13 +19,15 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Writes the rows once as Parquet and reads them from there, so that a lost executor costs no earlier step."""
-    path = new_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def release(spark: SparkSession) -> None:
-    """Lets Spark's cleaner delete the shuffle files of steps that no live frame refers to any more."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    """Writes the rows once as Parquet and reads them from there, so that a lost executor costs no earlier step.
+
+    The shuffle files behind them are deleted as soon as they are written.
+    """
+    spark, path, clean = frame.sparkSession, new_path(frame.sparkSession, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(clean, "false")
+    spark.conf.set(clean, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(clean, before)
+    return spark.read.schema(frame.schema).parquet(path)
