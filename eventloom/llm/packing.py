@@ -30,7 +30,7 @@ def pieces_of(docs: DataFrame, definition: str, window: int, end_id: int) -> Dat
         tail = np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             _, offsets = flat(batch["text"])
-            for a, b in chunks(offsets, 8 << 20):
+            for a, b in chunks(offsets, 3 << 20):
                 ids, at = encoder.encode(batch["text"].slice(a, b - a))
                 held, rows = memoryview(ids.tobytes()), []
                 for i in range(b - a):

@@ -20,18 +20,21 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit numbers."""
         known = self.known
         new = [w for w in words if w not in known]
         if len(known) + len(new) > MEMORY:
             known = self.known = {}
             new = words
-        known.update(zip(new, self._whole(new)))
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            known.update(zip(part, [x.tobytes() for x in self._whole(part)]))
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +46,8 @@ class WordEncoder:
         lists = pc.ascii_split_whitespace(plain)
         coded = lists.flatten().dictionary_encode()
         ids = self._ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         code = coded.indices.to_numpy()
         count = size[code]
         ends = np.cumsum(count)
