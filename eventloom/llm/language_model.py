@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.sampling import sampled
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import Slices, chunks, flat, words
 
@@ -220,7 +221,7 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     vocabulary = build_vocabulary(counts, common, singles, endings)
-    picked = training.orderBy(F.xxhash64("doc_id")).select("text").limit(sample).toArrow()["text"]
+    picked = sampled(training.select("doc_id", "text"), "doc_id", sample).toArrow()["text"]
     texts = []
     for chunk in picked.chunks:
         data, offsets = flat(chunk)

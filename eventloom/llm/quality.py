@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.llm.sampling import sampled
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import SPACES, Slices, chunks, flat, words
 
@@ -132,8 +133,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fold
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % fold == 0, F.lit(False))
     measured = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(emit, "doc_id long, x array<float>"), "statistics")
     marked = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    picked = (measured.filter(~held_out).join(marked, "doc_id").select("x", "quality", F.xxhash64("doc_id").alias("order"))
-              .orderBy("order").limit(sample).toPandas())
+    picked = sampled(measured.filter(~held_out).join(marked, "doc_id"), "doc_id", sample).toPandas()
     width = len(STATISTICS)
     x, y = np.array(picked["x"].tolist(), np.float32).reshape(-1, width), picked["quality"].to_numpy(float)
     model = fit_trees(x, y) if len(y) else fit_trees(np.zeros((2, width), np.float32), np.array([0.0, 1.0]), trees=1)
