@@ -68,8 +68,6 @@ AGENT_CONTEXT = _struct(
     ("agent_declared", S), ("agent_inferred", S), ("agent_drift", B), ("drift_source", S),
 )
 
-OFFERED_TOOL = _struct(("name", S), ("schema_bytes", L))
-
 RESPONSE_DATA_FIELDS = (
     ("response_event_id", S), ("request_event_id", S), ("tenant_id", S), ("account_id", S),
     ("auth_token_id", S), ("token_owner_sub", S),
@@ -92,7 +90,7 @@ TOOL_CALL_DATA_FIELDS = (
 
 CATALOGUE_DATA_FIELDS = (
     ("snapshot_at", S), ("server_id", S), ("observed_by", S), ("tenant_id", S),
-    ("tools", T.ArrayType(OFFERED_TOOL)), ("tools_offered", T.ArrayType(OFFERED_TOOL)),
+    ("tools", V), ("tools_offered", V),
 )
 
 
@@ -100,7 +98,7 @@ def _envelope(*data_fields: tuple[str, T.DataType]) -> T.StructType:
     seen: dict[str, T.DataType] = {}
     for name, dtype in data_fields:
         seen.setdefault(name, dtype)
-    return _struct(("specversion", S), ("type", S), ("source", S), ("id", S), ("time", S),
+    return _struct(("specversion", V), ("type", S), ("source", S), ("id", S), ("time", S),
                    ("datacontenttype", S), ("data", _struct(*seen.items())))
 
 
@@ -157,7 +155,7 @@ def string_member(member: Column) -> Column:
 
 def is_current_version(env: Column | None = None) -> Column:
     env = F.col("env") if env is None else env
-    return F.coalesce(env["specversion"] == F.lit(SPEC_VERSION), F.lit(False))
+    return F.coalesce(string_member(env["specversion"]) == F.lit(SPEC_VERSION), F.lit(False))
 
 
 def route(decoded: DataFrame, types: Sequence[str]) -> DataFrame:

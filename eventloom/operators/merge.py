@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.config import BOTH, MERGE_WINDOW_SECONDS
-from eventloom.operators.keys import new_keys
+from eventloom.operators.keys import first_per_key, new_keys
 from eventloom.operators.tool_calls import CALL_KEY, TOOL_CALL_COLUMNS
 
 GROUP_KEY = ["tenant_id", "tool_call_id"]
@@ -129,6 +129,7 @@ def _sides(rows: DataFrame) -> DataFrame:
     return rows.select(
         *TOOL_CALL_COLUMNS,
         F.when(proxy_side, 0).otherwise(1).alias("_rank"),
+        proxy_side.alias("_by_proxy"), gateway_side.alias("_by_gateway"),
         F.when(proxy_side, F.col("event_id")).alias("_proxy_id"),
         F.when(gateway_side, F.col("gateway_event_id")).alias("_gateway_id"),
     )
@@ -146,6 +147,7 @@ def merge_groups(group_rows: DataFrame) -> DataFrame:
     aggs = [
         F.min("_proxy_id").alias("_p_lo"), F.max("_proxy_id").alias("_p_hi"),
         F.min("_gateway_id").alias("_g_lo"), F.max("_gateway_id").alias("_g_hi"),
+        F.max("_by_proxy").alias("_has_proxy"), F.max("_by_gateway").alias("_has_gateway"),
         first,
         F.min("gateway_event_id").alias("gateway_event_id"),
         *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in FIRST_NON_NULL],
@@ -155,7 +157,7 @@ def merge_groups(group_rows: DataFrame) -> DataFrame:
     def single(lo, hi):
         return (F.col(lo).isNull() & F.col(hi).isNull()) | (F.col(lo) == F.col(hi))
 
-    has_p, has_g = F.col("_p_lo").isNotNull(), F.col("_g_lo").isNotNull()
+    has_p, has_g = F.col("_has_proxy"), F.col("_has_gateway")
     return g.select(
         *GROUP_KEY,
         (single("_p_lo", "_p_hi") & single("_g_lo", "_g_hi")).alias("mergeable"),
@@ -170,21 +172,24 @@ def merge_groups(group_rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = MERGE_WINDOW_SECONDS,
-                bounds: tuple | None | str = "compute", date_column: str | None = None) -> ChangeSet:
+                bounds: tuple | None | str = "compute", date_column: str | None = None,
+                keep: bool = False) -> ChangeSet:
     """Change set of applying one batch of incoming sightings (one row per key) to the stored table.
 
-    The batch-sized intermediates that several branches read (partners and
-    groups) are persisted, so each is computed once; they are released by
-    ``ChangeSet.release``.
+    With ``keep`` the batch-sized intermediates that several branches read
+    (partners and groups) are persisted until ``ChangeSet.release``: for callers
+    that write the change set at once.
     """
     if bounds == "compute":
         bounds = time_bounds(incoming)
     candidates = prune_stored(stored, bounds, window_seconds, date_column).select(*TOOL_CALL_COLUMNS)
     same_time = prune_stored(stored, bounds, 0, date_column).select(*CALL_KEY)
     keyed = incoming.filter(F.col("tool_call_id").isNotNull()).select(*TOOL_CALL_COLUMNS)
-    found = partners(candidates, keyed, window_seconds).persist()
+    found = partners(candidates, keyed, window_seconds)
+    found = found.persist() if keep else found
 
-    groups = merge_groups(found.unionByName(keyed)).persist()
+    groups = merge_groups(found.unionByName(keyed))
+    groups = groups.persist() if keep else groups
     merged = groups.filter("mergeable").select(*TOOL_CALL_COLUMNS)
     ambiguous_keys = groups.filter(~F.col("mergeable")).select(*GROUP_KEY)
 
@@ -192,7 +197,11 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
     unmerged = (incoming.join(ambiguous_keys, GROUP_KEY, "left_semi")
                 .unionByName(incoming.filter(F.col("tool_call_id").isNull())))
     added = new_keys(unmerged.select(*TOOL_CALL_COLUMNS), same_time, CALL_KEY)
-    inserts = merged.unionByName(added)
+    # A merged row takes its proxy's key, which a stored row of another call may hold: the first write wins.
+    others = candidates.select(*CALL_KEY).join(replaced.select(*CALL_KEY), CALL_KEY, "left_anti")
+    inserts = first_per_key(new_keys(merged, others, CALL_KEY).withColumn("_order", F.lit(0))
+                            .unionByName(added.withColumn("_order", F.lit(1))),
+                            CALL_KEY, ["_order", "tool_call_id"]).select(*TOOL_CALL_COLUMNS)
 
     # A row rewritten with identical values is neither deleted nor inserted:
     # one aggregate over every column (NULLs group together) nets the two sides.
@@ -201,4 +210,4 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
            .groupBy(*TOOL_CALL_COLUMNS).agg(F.sum("_side").alias("_net")))
     return ChangeSet(deletes=net.filter(F.col("_net") < 0).select(*TOOL_CALL_COLUMNS),
                      inserts=net.filter(F.col("_net") > 0).select(*TOOL_CALL_COLUMNS),
-                     cached=[found, groups])
+                     cached=[found, groups] if keep else [])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,18 +90,19 @@ METRICS_COLUMNS = [
 ]
 
 
-def waste_excess() -> Column:
-    """Waste sum minus cost, absent values as 0."""
-    ta = "token_accounting."
-    waste = sum((F.coalesce(_data(ta + c), F.lit(0.0)) for c in WASTE_USD), F.lit(0.0))
-    return waste - F.coalesce(_data(ta + "total_cost_usd"), F.lit(0.0))
+def waste_and_cost() -> tuple[Column, Column]:
+    """Waste sum and total cost, absent values as 0."""
+    def amount(name: str) -> Column:
+        return F.coalesce(_data(f"token_accounting.{name}"), F.lit(0.0))
+    return sum((amount(c) for c in WASTE_USD), F.lit(0.0)), amount("total_cost_usd")
 
 
 def reject_reason() -> Column:
     """First reason a routed response cannot be loaded, else NULL."""
+    waste, cost = waste_and_cost()
     return (F.when(_data("tenant_id").isNull(), "no_tenant")
              .when(_data("response_event_id").isNull(), "no_response_id")
-             .when(waste_excess() > F.lit(COST_TOLERANCE_USD), "cost_bound"))
+             .when(waste > cost + F.lit(COST_TOLERANCE_USD), "cost_bound"))
 
 
 def routed(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> DataFrame:
@@ -127,7 +130,7 @@ def rejects(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> D
             .select("topic", "partition", "offset", "reason",
                     _data("tenant_id").alias("tenant_id"),
                     _data("response_event_id").alias("response_event_id"),
-                    F.when(F.col("reason") == "cost_bound", waste_excess()).alias("excess"),
+                    F.when(F.col("reason") == "cost_bound", operator.sub(*waste_and_cost())).alias("excess"),
                     "raw")
             .dropDuplicates(RECORD_ID))
 

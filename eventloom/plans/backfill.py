@@ -39,8 +39,8 @@ def tool_calls_by_day(gateway_records: DataFrame, table: ChangeLogTable, staging
                     .select(*tool_calls.TOOL_CALL_COLUMNS).persist())
         try:
             bounds = (int(day["lo"]), int(day["hi"]))
-            stored = table.read(bounds[0] - window, bounds[1] + window)
-            changes = merge_batch(incoming, stored, window_seconds, bounds=bounds)
+            stored = table.read(bounds[0] - window, bounds[1] + window, before=batch_id)
+            changes = merge_batch(incoming, stored, window_seconds, bounds=bounds, keep=True)
             table.commit(batch_id, changes.deletes, changes.inserts)
             changes.release()
         finally:

@@ -19,7 +19,7 @@ def flow_steps(metrics: DataFrame) -> DataFrame:
             .agg(F.min_by("parent_step_id", F.struct("time", "response_event_id")).alias("parent_step_id")))
 
 
-def flow_step_depth(metrics: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def flow_step_depth(metrics: DataFrame) -> DataFrame:
     """Depth and root of every flow step by pointer jumping.
 
     Each round joins the unresolved steps with the current state of their
@@ -43,10 +43,8 @@ def flow_step_depth(metrics: DataFrame, max_rounds: int | None = None) -> DataFr
         F.when(F.col("_target").isNull(), F.col("step_id")).alias("root"),
         F.when(F.col("_target").isNull(), F.lit(0)).alias("depth"),
     ).checkpoint()
-    if max_rounds is None:
-        largest = state.groupBy(*FLOW_KEY).count().agg(F.max("count")).first()[0] or 1
-        max_rounds = math.ceil(math.log2(max(largest, 2))) + 1
-    for _ in range(max_rounds):
+    largest = state.groupBy(*FLOW_KEY).count().agg(F.max("count")).first()[0] or 1
+    for _ in range(math.ceil(math.log2(max(largest, 2))) + 1):
         if state.filter(F.col("root").isNull()).limit(1).count() == 0:
             break
         look = state.select(*[F.col(c).alias(f"_l_{c}") for c in [*FLOW_KEY, "step_id", "anc", "dist", "root", "depth"]])

@@ -67,13 +67,10 @@ def tool_call_changes(decoded_gateway: DataFrame, stored: DataFrame,
                       date_column: str | None = None) -> ChangeSet:
     """Change set of merging one batch of tool-call records into the stored table.
 
-    The batch's sightings are persisted: the time bounds and several merge
-    branches read them.
+    Nothing is cached: the result is lazy, and a later run must see its inputs anew.
     """
-    incoming = tool_calls.sightings(decoded_gateway, tool_call_type).persist()
-    changes = merge_batch(incoming, stored, window_seconds, date_column=date_column)
-    changes.cached.append(incoming)
-    return changes
+    incoming = tool_calls.sightings(decoded_gateway, tool_call_type)
+    return merge_batch(incoming, stored, window_seconds, date_column=date_column)
 
 
 def ingest_tool_calls(decoded_gateway: DataFrame, stored: DataFrame,

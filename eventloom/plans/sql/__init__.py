@@ -20,7 +20,6 @@ RELATIONS: dict[str, tuple[str, ...]] = {
     "metrics": ("metrics_loaded",),
     "sightings_loaded": (),
     "sightings": ("sightings_loaded",),
-    "tool_calls": ("sightings",),
     "snapshots": (),
     "catalogue_new_rows": ("snapshots",),
     "catalogue": ("catalogue_new_rows",),
@@ -28,6 +27,9 @@ RELATIONS: dict[str, tuple[str, ...]] = {
     "lateness": ("activity_loaded", "metrics_loaded", "sightings_loaded"),
 }
 
+# Tables that a load made and the statements read as they are.
+LOADED = {"tool_calls"}
+
 # relation -> file name, where they differ
 FILES = {
     "sightings": "tool_call_sightings",
@@ -39,7 +41,6 @@ FILES = {
 QUERIES: dict[str, tuple[str, tuple[str, ...]]] = {
     "ingest_activity": ("", ("events",)),
     "ingest_responses": ("", ("metrics",)),
-    "ingest_tool_calls": ("", ("tool_calls",)),
     "ingest_catalogue": ("", ("catalogue",)),
     "catalogue_new_rows": ("", ("catalogue_new_rows",)),
     "tool_call_change_set": ("tool_call_change_set", ("tool_calls",)),
@@ -107,6 +108,8 @@ def _ordered(names: tuple[str, ...]) -> list[str]:
     out: list[str] = []
 
     def visit(n: str) -> None:
+        if n in LOADED:
+            return
         for dep in RELATIONS[n]:
             visit(dep)
         if n not in out:
@@ -133,5 +136,17 @@ def reference_sql(query: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + code
 
 
+def reads_loaded(query: str) -> bool:
+    """Whether a query's statement needs a table of ``LOADED`` beside the input tables."""
+    waiting = list(QUERIES[query][1])
+    while waiting:
+        name = waiting.pop()
+        if name in LOADED:
+            return True
+        waiting += RELATIONS[name]
+    return False
+
+
 def all_reference_sql() -> dict[str, str]:
-    return {q: reference_sql(q) for q in QUERIES}
+    """The statements that need the input tables alone."""
+    return {q: reference_sql(q) for q in QUERIES if not reads_loaded(q)}

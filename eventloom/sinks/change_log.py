@@ -79,13 +79,17 @@ class ChangeLogTable:
             reader = reader.schema(f"action string, {self.schema}, {self.date_column} date, batch_id int")
         return reader.parquet(self.changes_path)
 
-    def read(self, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    def read(self, lo: int | None = None, hi: int | None = None, before: int | None = None) -> DataFrame:
         """Current rows; with bounds (epoch microseconds), only rows whose time lies in ``[lo, hi]``.
 
         Bounds become literal filters on the date partition column and the
-        time column of both the base and the change sets.
+        time column of both the base and the change sets. ``before`` leaves out
+        the change sets of that batch and later ones: what the batch merges into,
+        also when it runs again.
         """
         changes = self._changes()
+        if changes is not None and before is not None:
+            changes = changes.filter(F.col("batch_id") < before)
         if lo is None or hi is None:
             base = self._base()
         else:
@@ -110,7 +114,10 @@ class ChangeLogTable:
         return kept.unionByName(last.filter(F.col("action") == "insert").select(*self.columns))
 
     def commit(self, batch_id: int, deletes: DataFrame, inserts: DataFrame) -> None:
-        """Write one batch's change set in a single job; a retry rewrites the same folder."""
+        """Write one batch's change set in a single job.
+
+        Merged against ``read(before=batch_id)``, a retry writes the same rows again.
+        """
         rows = (deletes.select(F.lit("delete").alias("action"), *self.columns)
                 .unionByName(inserts.select(F.lit("insert").alias("action"), *self.columns))
                 .withColumn(self.date_column, utc_date(F.col(self.time_column))))

@@ -107,8 +107,8 @@ class ToolCallWriter:
                     self.table.commit(batch_id, empty, empty)
                     return
                 window = self.window_seconds * 1_000_000
-                stored = self.table.read(bounds[0] - window, bounds[1] + window)
-                changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds)
+                stored = self.table.read(bounds[0] - window, bounds[1] + window, before=batch_id)
+                changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds, keep=True)
                 self.table.commit(batch_id, changes.deletes, changes.inserts)
                 changes.release()
             finally:
