@@ -64,7 +64,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999,
                 own = np.flatnonzero(size == n)
                 x = parts[ends[own][:, None] + np.arange(n)]
                 bits = (x @ projections(n, tables * sides, 1) > 0).reshape(len(own), tables, sides)
-                keys[own] = (n << 40) + bits @ (1 << np.arange(sides))
+                keys[own] = (int(n) << 40) + bits @ (1 << np.arange(sides))
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, dtype=np.int32), keys.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "cells"])
 
