@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from eventloom.jobs.context import Loads
 from eventloom.operators import activity, responses, tool_calls
 from eventloom.plans import activity_reports as ar
 from eventloom.plans import bus_audits as ba
+from eventloom.plans import combined_reports as cr
 from eventloom.plans import flows
 from eventloom.plans import ingest
 from eventloom.plans import response_reports as rr
 from eventloom.plans import tool_call_reports as tr
 
+log = logging.getLogger(__name__)
+
 # Loads
 
 
@@ -291,3 +296,35 @@ def ingest_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def payload_drift_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Loads(spark, root).tables
     return ba.payload_drift_audit(t.activity_records, t.gateway_records, t.declared_fields)
+
+
+# Reports over several event streams
+
+
+def metrics_raw_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The stored metrics table with columns added since it was written, filled from each row's raw JSON."""
+    return rr.raw_backfill(Loads(spark, root).tables.stored_metrics)
+
+
+def flow_timeline(spark: SparkSession, root: str) -> DataFrame:
+    loads = Loads(spark, root)
+    return cr.flow_timeline(loads.metrics(), loads.tool_calls())
+
+
+def user_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    loads = Loads(spark, root)
+    return cr.user_audit_trail(loads.events(), loads.metrics(), loads.tool_calls())
+
+
+def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
+    return cr.unanswered_requests(Loads(spark, root).tables.gateway_records)
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Fates of all bus records per load and day; logs how many each load dropped."""
+    tables = Loads(spark, root).tables
+    report = cr.load_reconciliation(tables.activity_records, tables.gateway_records)
+    days = report.collect()
+    for load in sorted({d["load"] for d in days}):
+        log.info("%s: %d records dropped", load, sum(d["rejected"] for d in days if d["load"] == load))
+    return spark.createDataFrame(days, report.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.config import ACTIVITY_TOPIC_PATTERN
 from eventloom.config import SPEC_VERSION
+from eventloom.functions.json import is_json
 from eventloom.operators.envelopes import ACTIVITY_ENVELOPE, decode, envelope_time, string_member
 from eventloom.operators.keys import ARRIVAL_ORDER, first_per_key
 from eventloom.sources.bus import RECORD_ID, select_topics
@@ -34,7 +35,7 @@ def reject_reason() -> Column:
     return (F.when(~F.col("is_object"), "not_json")
              .when(~F.coalesce(string_member(env["specversion"]) == F.lit(SPEC_VERSION), F.lit(False)), "bad_version")
              .when(event_id.isNull() | (event_id == ""), "no_id")
-             .when(data.isNotNull() & F.try_parse_json(data).isNull(), "bad_data"))
+             .when(data.isNotNull() & ~is_json(data), "bad_data"))
 
 
 def with_reason(decoded: DataFrame) -> DataFrame:

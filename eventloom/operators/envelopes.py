@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.config import SPEC_VERSION
+from eventloom.functions.json import STRICT_JSON, is_json_object, nothing_follows
 from eventloom.functions.times import rfc3339_timestamp
 
 CORRUPT = "_corrupt_record"
@@ -129,7 +130,7 @@ def decode(records: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -
     them, and record-level reports remove them on their narrow projections.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _with_corrupt(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(text, _with_corrupt(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT_JSON})
     return (records
             .select("topic", "partition", "offset", "timestamp", *keep,
                     F.make_valid_utf8(F.col("value")).alias("raw"),
@@ -140,12 +141,12 @@ def decode(records: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -
 
 
 def _object_test() -> Column:
-    # A clean parse proves an object; the corrupt column is also set when one
-    # member has the wrong type, so only then is the text checked again.
+    # A clean parse proves that the text begins with an object; the corrupt column is
+    # also set when one member has the wrong type, so only then is all of it checked again.
     env = F.col("env")
     return (F.col("_valid") & env.isNotNull() &
-            F.when(env[CORRUPT].isNull(), F.lit(True))
-             .otherwise(F.json_object_keys(F.col("raw")).isNotNull()))
+            F.when(env[CORRUPT].isNull(), nothing_follows(F.col("raw")))
+             .otherwise(is_json_object(F.col("raw"))))
 
 
 def string_member(member: Column) -> Column:

@@ -13,7 +13,6 @@ from eventloom.config import (
     CATALOGUE_TYPE,
     REQUEST_TYPE,
     RESPONSE_TYPE,
-    SPEC_VERSION,
     TOOL_CALL_TYPE,
     WATERMARK_SECONDS,
 )
@@ -26,6 +25,12 @@ from eventloom.sources.bus import RECORD_ID, select_topics
 HEADER = T.StructType([T.StructField("specversion", T.StringType()), T.StructField("type", T.StringType()),
                        T.StructField("id", T.StringType())])
 
+# The version as a variant, so that the number 1.0 is not taken for the text '1.0'.
+ROUTED_HEADER = T.StructType([T.StructField("specversion", T.VariantType()), T.StructField("type", T.StringType())])
+
+# A payload that is an object reads as a map, any other payload as NULL.
+PAYLOAD_MEMBERS = T.StructType([*ROUTED_HEADER, T.StructField("data", T.MapType(T.StringType(), T.StringType()))])
+
 
 def _headers(records: DataFrame, keep=()) -> DataFrame:
     """Each record's header members, parse status and raw text (copies at one offset not removed)."""
@@ -54,7 +59,7 @@ def gateway_unroutable(gateway_records: DataFrame,
                        routed_types: Sequence[str] = (RESPONSE_TYPE, TOOL_CALL_TYPE, CATALOGUE_TYPE),
                        request_type: str = REQUEST_TYPE) -> DataFrame:
     """Gateway records none of the three gateway loads reads, with why."""
-    h = _headers(gateway_records)
+    h = decode(gateway_records, ROUTED_HEADER)
     ok = F.col("is_object")
     etype = F.col("env.type")
     reason = (F.when(~ok, "not_json")
@@ -123,29 +128,27 @@ def payload_drift_audit(activity_records: DataFrame, gateway_records: DataFrame,
                         kinds: dict[str, str] | None = None) -> DataFrame:
     """Payload members producers send that the read schemas do not declare.
 
-    ``kinds`` maps gateway event types to event kinds. ``declared_fields`` is
-    the fixed, small list of declared paths, so it is broadcast.
+    ``kinds`` maps gateway event types to event kinds.
     """
     kinds = kinds or {RESPONSE_TYPE: "response", TOOL_CALL_TYPE: "tool_call", CATALOGUE_TYPE: "tool_catalogue"}
-    act = _headers(select_topics(activity_records, pattern=pattern)).withColumn("event_kind", F.lit("activity"))
+    act = decode(select_topics(activity_records, pattern=pattern), PAYLOAD_MEMBERS).withColumn("event_kind", F.lit("activity"))
     kind = None
     for t, k in kinds.items():
         kind = (F.when(F.col("env.type") == t, F.lit(k)) if kind is None
                 else kind.when(F.col("env.type") == t, F.lit(k)))
-    gw = _headers(gateway_records).withColumn("event_kind", kind)
-    both = act.unionByName(gw).filter(F.col("is_object") & (F.col("env.specversion") == SPEC_VERSION) &
+    gw = decode(gateway_records, PAYLOAD_MEMBERS).withColumn("event_kind", kind)
+    both = act.unionByName(gw).filter(F.col("is_object") & is_current_version() &
                                       F.col("event_kind").isNotNull())
     top = F.array_distinct(F.json_object_keys("raw"))
-    data_keys = F.json_object_keys(F.get_json_object("raw", "$.data"))
     nested = F.when(F.col("event_kind") != "activity",
-                    F.transform(F.array_distinct(data_keys), lambda k: F.concat(F.lit("data."), k)))
+                    F.transform(F.array_distinct(F.map_keys("env.data")), lambda k: F.concat(F.lit("data."), k)))
     paths = F.array_union(top, F.coalesce(nested, F.array().cast("array<string>")))
     # Copies at one offset are dropped on one narrow row per record, before
     # exploding, so the per-path count is a plain partial aggregate.
     records = (both.select("event_kind", *RECORD_ID, "timestamp", paths.alias("paths"))
                .dropDuplicates(RECORD_ID))
     exploded = records.select("event_kind", "timestamp", F.explode("paths").alias("field_path"))
-    declared = F.broadcast(declared_fields.select("event_kind", "field_path").distinct())
+    declared = declared_fields.select("event_kind", "field_path").distinct()
     undeclared = exploded.join(declared, ["event_kind", "field_path"], "left_anti")
     return (undeclared.groupBy("event_kind", "field_path")
             .agg(F.count(F.lit(1)).alias("records"),

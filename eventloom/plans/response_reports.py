@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from eventloom.config import COST_TOLERANCE_USD
 from eventloom.functions.json import whole_number_members
 from eventloom.functions.times import seconds_between, utc_date, utc_hour
+from eventloom.operators.envelopes import TOKEN_ACCOUNTING
 from eventloom.operators.responses import (
     AGENT_COLUMNS,
     CACHE_COLUMNS,
     DECOMPOSITION_USD,
+    METRICS_COLUMNS,
     WORKFLOW_DRIFT_COLUMNS,
 )
 
@@ -283,16 +285,19 @@ def cache_cost_audit(metrics: DataFrame, tolerance: float = COST_TOLERANCE_USD)
                     "cache_aware_total_cost_usd", "difference"))
 
 
-def raw_backfill(metrics: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Fill promoted columns that are NULL from the row's raw JSON.
+def raw_backfill(metrics: DataFrame) -> DataFrame:
+    """The metrics table with today's token-accounting columns, filled from ``raw`` where they are NULL.
 
-    ``fields`` maps a column to its JSON path in raw, e.g.
-    ``{"total_cost_usd": "$.data.token_accounting.total_cost_usd"}``; the
-    value is cast to the column's type.
+    Columns that the table lacks are added; stored values stay, corrected ones too.
+    Each row's JSON is parsed once.
     """
-    types = dict(metrics.dtypes)
-    out = metrics
-    for column, path in fields.items():
-        out = out.withColumn(column, F.coalesce(F.col(column),
-                                                F.get_json_object("raw", path).try_cast(types[column])))
-    return out
+    envelope = f"data struct<token_accounting: {TOKEN_ACCOUNTING.simpleString()}>"
+    # The one-element explode keeps the parse from being copied into every column.
+    parsed = metrics.withColumn("_sent", F.explode(F.array(F.from_json("raw", envelope)["data"]["token_accounting"])))
+    promoted = [c for c in TOKEN_ACCOUNTING.fieldNames() if c in METRICS_COLUMNS]
+
+    def filled(name: str) -> Column:
+        sent = F.col("_sent")[name]
+        return (F.coalesce(F.col(name), sent) if name in metrics.columns else sent).alias(name)
+    added = [c for c in promoted if c not in metrics.columns]
+    return parsed.select(*[filled(c) if c in promoted else F.col(c) for c in metrics.columns], *map(filled, added))

@@ -3,15 +3,17 @@
 A batch that deletes rows in one date partition and inserts rows in another
 (a merged tool call moves to the proxy's time) cannot overwrite partitions
 atomically. Instead each batch writes its change set, deletes and inserts
-together, into ``changes/batch_id=N`` in one Spark job. The file committer
-publishes a batch's files only when the job commits, so readers never see half
-a batch, and a retried batch overwrites its own folder with the same rows.
+together, into ``changes/batch_id=N``. Spark leaves a ``_SUCCESS`` file when the
+whole folder is written; readers pass over folders without it, so they never
+see half a batch.
 
 The current table is the base with, per key, the last change applied: a row
 whose last change is a delete is gone, one whose last change is an insert
 takes the inserted values (an insert beats a delete of the same batch).
-Change sets are small next to the base, so resolving them is a broadcast-sized
-anti-join, not a shuffle of the base.
+
+``compact`` folds the change sets so far into a new base, ``bases/upto=N``. Older
+bases and change sets stay, so running jobs keep their files and batch N merges
+into the same rows when it runs again, before or after compaction.
 """
 
 from __future__ import annotations
@@ -23,17 +25,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.times import utc_date
-from eventloom.sinks.tables import path_exists
+from eventloom.sinks.tables import child_names, path_exists
+
+# ``upto`` of the rows the table started with: no batch is part of them.
+START = -1
 
 
-def _utc_day(micros: int) -> dt.date:
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date()
+def _utc_day(micros: int) -> str:
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).date().isoformat()
 
 
 class ChangeLogTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str],
-                 time_column: str, date_column: str = "occurred_date", schema: str | None = None):
-        """``schema`` is the DDL of ``columns``; with it an empty base or change set still reads."""
+                 time_column: str, date_column: str, schema: str):
+        """``schema`` is the DDL of ``columns``."""
         self.spark = spark
         self.schema = schema
         self.path = path.rstrip("/")
@@ -42,75 +47,64 @@ class ChangeLogTable:
         self.time_column = time_column
         self.date_column = date_column
 
-    @property
-    def base_path(self) -> str:
-        return f"{self.path}/base"
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}={int(number)}"
+
+    def _numbers(self, kind: str) -> list[int]:
+        parent, label = f"{self.path}/{kind}".rsplit("/", 1)
+        return sorted(int(n.split("=", 1)[1]) for n in child_names(self.spark, parent) if n.startswith(f"{label}="))
 
-    @property
-    def changes_path(self) -> str:
-        return f"{self.path}/changes"
+    def _complete(self, kind: str, number: int) -> bool:
+        return path_exists(self.spark, f"{self._folder(kind, number)}/_SUCCESS")
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        # Static overwrite replaces the folder as a whole and marks it when done.
+        (rows.withColumn(self.date_column, utc_date(F.col(self.time_column)))
+         .hint("rebalance", self.date_column)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(self.date_column).parquet(self._folder(kind, number)))
 
     def initialize(self, rows: DataFrame) -> None:
-        """Write the starting rows once; later calls leave an existing base alone."""
-        if path_exists(self.spark, self.base_path):
-            return
-        (rows.select(*self.columns).withColumn(self.date_column, utc_date(F.col(self.time_column)))
-         .write.mode("overwrite").partitionBy(self.date_column).parquet(self.base_path))
-
-    def _base(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.base_path)
-        if self.schema:
-            reader = reader.schema(f"{self.schema}, {self.date_column} date")
-        if first is None or last is None:
-            return reader.parquet(self.base_path)
-        # List only the partition folders in range.
-        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-        paths = [p for p in (f"{self.base_path}/{self.date_column}={d.isoformat()}" for d in days)
-                 if path_exists(self.spark, p)]
-        if not paths:
-            return reader.parquet(self.base_path).limit(0)
-        return reader.parquet(*paths)
-
-    def _changes(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.changes_path):
-            return None
-        reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(f"action string, {self.schema}, {self.date_column} date, batch_id int")
-        return reader.parquet(self.changes_path)
+        """Write the starting rows once; later calls leave a finished base alone."""
+        if not self._complete("bases/upto", START):
+            self._write(rows.select(*self.columns), "bases/upto", START)
+
+    def _base_number(self, before: int | None = None) -> int:
+        done = [n for n in self._numbers("bases/upto")
+                if (before is None or n < before) and self._complete("bases/upto", n)]
+        if not done:
+            raise ValueError(f"{self.path} has no finished base; call initialize first")
+        return done[-1]
+
+    def _rows(self, folders: Sequence[str], lo: int | None = None, hi: int | None = None,
+              extra: str = "") -> DataFrame:
+        """Rows of some folders; with time bounds, only their date partitions between them are read."""
+        rows = (self.spark.read.option("basePath", self.path)
+                .schema(f"{extra}{self.schema}, {self.date_column} date").parquet(*folders))
+        if lo is None or hi is None:
+            return rows
+        return rows.filter(F.col(self.date_column).between(F.lit(_utc_day(lo)).cast("date"),
+                                                           F.lit(_utc_day(hi)).cast("date")) &
+                           F.col(self.time_column).between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
 
     def read(self, lo: int | None = None, hi: int | None = None, before: int | None = None) -> DataFrame:
         """Current rows; with bounds (epoch microseconds), only rows whose time lies in ``[lo, hi]``.
 
-        Bounds become literal filters on the date partition column and the
-        time column of both the base and the change sets. ``before`` leaves out
-        the change sets of that batch and later ones: what the batch merges into,
-        also when it runs again.
+        ``before`` leaves out the change sets of that batch and later ones: what
+        the batch merges into, also when it runs again.
         """
-        changes = self._changes()
-        if changes is not None and before is not None:
-            changes = changes.filter(F.col("batch_id") < before)
-        if lo is None or hi is None:
-            base = self._base()
-        else:
-            first, last = _utc_day(lo), _utc_day(hi)
-            base = self._base(first, last)
-            t_lo, t_hi = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
-
-            def bounded(df: DataFrame) -> DataFrame:
-                return df.filter(F.col(self.date_column).between(F.lit(first), F.lit(last)) &
-                                 F.col(self.time_column).between(t_lo, t_hi))
-            base = bounded(base)
-            changes = bounded(changes) if changes is not None else None
-        base = base.select(*self.columns)
-        if changes is None:
+        upto = self._base_number(before)
+        base = self._rows([self._folder("bases/upto", upto)], lo, hi).select(*self.columns)
+        newer = [self._folder("changes/batch_id", n) for n in self._numbers("changes/batch_id")
+                 if n > upto and (before is None or n < before) and self._complete("changes/batch_id", n)]
+        if not newer:
             return base
+        changes = self._rows(newer, lo, hi, "action string, batch_id int, ")
         # Last change per key: later batch first; within a batch an insert wins.
         w = Window.partitionBy(*self.key).orderBy(F.col("batch_id").desc(),
                                                   F.when(F.col("action") == "insert", 0).otherwise(1))
-        last = (changes.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1))
-        touched = last.select(*self.key)
-        kept = base.join(touched, self.key, "left_anti")
+        last = changes.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+        kept = base.join(last.select(*self.key), self.key, "left_anti")
         return kept.unionByName(last.filter(F.col("action") == "insert").select(*self.columns))
 
     def commit(self, batch_id: int, deletes: DataFrame, inserts: DataFrame) -> None:
@@ -119,6 +113,31 @@ class ChangeLogTable:
         Merged against ``read(before=batch_id)``, a retry writes the same rows again.
         """
         rows = (deletes.select(F.lit("delete").alias("action"), *self.columns)
-                .unionByName(inserts.select(F.lit("insert").alias("action"), *self.columns))
-                .withColumn(self.date_column, utc_date(F.col(self.time_column))))
-        rows.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={int(batch_id)}")
+                .unionByName(inserts.select(F.lit("insert").alias("action"), *self.columns)))
+        self._write(rows, "changes/batch_id", batch_id)
+
+    def compact(self) -> int:
+        """Fold the finished change sets into a new base; returns the last batch that it holds.
+
+        Stops before the first unfinished batch. Readers use the new base once it
+        is complete, so an interrupted run changes nothing. Without new change
+        sets nothing is written.
+        """
+        upto = last = self._base_number()
+        for n in self._numbers("changes/batch_id"):
+            if n > upto:
+                if not self._complete("changes/batch_id", n):
+                    break
+                last = n
+        if last > upto:
+            self._write(self.read(before=last + 1), "bases/upto", last)
+        return last
+
+    def changes_since_base(self) -> int:
+        """How many change sets a read has to apply."""
+        upto = self._base_number()
+        return sum(n > upto for n in self._numbers("changes/batch_id"))
+
+    def read_base(self) -> DataFrame:
+        """The rows of the newest finished base alone."""
+        return self._rows([self._folder("bases/upto", self._base_number())]).select(*self.columns)

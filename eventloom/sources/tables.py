@@ -52,6 +52,10 @@ class Tables:
     def stored_catalogue(self) -> DataFrame:
         return self.read("stored_catalogue", STORED_CATALOGUE_DDL)
 
+    @property
+    def stored_metrics(self) -> DataFrame:
+        return self.read("stored_metrics")
+
     @property
     def declared_fields(self) -> DataFrame:
         return self.read("declared_fields")

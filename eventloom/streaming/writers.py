@@ -88,14 +88,22 @@ class ResponseWriter:
 
 
 class ToolCallWriter:
-    """Tool-call sightings merged into the change-log table, the stored table being the only state."""
+    """Tool-call sightings merged into the change-log table, the stored table being the only state.
 
-    def __init__(self, table: ChangeLogTable, rejects_path: str, window_seconds: int = MERGE_WINDOW_SECONDS):
+    After ``compact_every`` change sets they are folded into a new base, so a
+    batch applies a bounded number of them.
+    """
+
+    def __init__(self, table: ChangeLogTable, rejects_path: str, window_seconds: int = MERGE_WINDOW_SECONDS,
+                 compact_every: int = 100):
         self.table = table
+        self.compact_every = compact_every
         self.rejects_path = rejects_path
         self.window_seconds = window_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.changes_since_base() >= self.compact_every:
+            self.table.compact()
         decoded = decode_gateway(batch, "tool_call").persist()
         try:
             _overwrite_batch(tool_calls.rejects(decoded), self.rejects_path, batch_id)

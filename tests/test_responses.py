@@ -71,5 +71,5 @@ def test_cost_bound_split_and_raw_backfill(spark):
     assert [r["response_event_id"] for r in within.collect()] == ["1"]
     assert [r["response_event_id"] for r in violating.collect()] == ["2"]
     blanked = within.withColumn("total_cost_usd", F.lit(None).cast("double"))
-    filled = raw_backfill(blanked, {"total_cost_usd": "$.data.token_accounting.total_cost_usd"}).first()
+    filled = raw_backfill(blanked.drop("cache_read_tokens")).first()
     assert filled["total_cost_usd"] == 0.01
