@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.repeats import NO_ID, known_id
 from eventloom.llm.texts import Slices, chunks, flat, words
+from eventloom.llm.workers import released
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -142,7 +143,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, least: float = 0.6, overla
                         row, *rest = zip(*hits)
                         yield pa.RecordBatch.from_arrays([pa.array(ids[a + np.array(row)]), *map(pa.array, rest)],
                                                          ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
-        some = rows.mapInArrow(look, schema)
+        some = rows.mapInArrow(released(look), schema)
         found = some if found is None else found.unionAll(some)
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
     return (found.groupBy("doc_id", "item_id").agg(best)

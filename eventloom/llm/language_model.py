@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.sampling import sampled
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import Slices, chunks, flat, words
+from eventloom.llm.workers import released
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -156,7 +157,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
                 word, ending = map(np.concatenate, zip(*parts))
                 name, first, n = np.unique(word, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(ending[first]), pa.array(n)], ["word", "ending", "n"])
-    return (rows.select("text").mapInArrow(emit, "word long, ending long, n long")
+    return (rows.select("text").mapInArrow(released(emit), "word long, ending long, n long")
             .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
 
 
@@ -255,7 +256,7 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
                     [*(batch[c].slice(a, n) for c in ("doc_id", "held_out")), pa.array(np.diff(at) + 1), pa.array(np.bincount(row, found, n).astype(np.int64)),
                      pa.array(base), pa.array(own), lists], ["doc_id", "held_out", "n_tokens", "common", "base", "own", "rare"])
 
-    scored = stored(rows.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, common long, base double, own double, "
+    scored = stored(rows.mapInArrow(released(score), "doc_id long, held_out boolean, n_tokens long, common long, base double, own double, "
                                     "rare array<struct<word: long, times: long>>").withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (scored.select("row", F.explode("rare").alias("of")).select("row", "of.*").join(counts.select("word", "n"), "word")
             .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("value")))

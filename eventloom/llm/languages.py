@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import chunks, flat
+from eventloom.llm.workers import released
 
 BUCKETS = 1 << 13
 #: ASCII letters in lower case and all bytes of other scripts carry evidence; the rest separates words.
@@ -51,7 +52,7 @@ def _trigram_counts(rows: DataFrame) -> DataFrame:
             held = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(held), pa.string()), pa.array(held), pa.array(seen[held])],
                                              ["language", "bucket", "n"])
-    return rows.mapInArrow(emit, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(released(emit), "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
 
 
 def _text_scores(rows: DataFrame, model: np.ndarray) -> DataFrame:
@@ -73,7 +74,7 @@ def _text_scores(rows: DataFrame, model: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(seen), lists], [*kept, "letters", "likelihoods"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(emit, f"{fields}, letters long, likelihoods array<double>")
+    return rows.mapInArrow(released(emit), f"{fields}, letters long, likelihoods array<double>")
 
 
 def _best(scores: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.components import components, smallest_reached, tiled
 from eventloom.llm.repeats import NO_ID, known_id
 from eventloom.llm.storage import stored
+from eventloom.llm.workers import released
 
 
 def projections(dimensions: int, count: int, seed: int) -> np.ndarray:
@@ -69,7 +70,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999,
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "cells"])
 
     kind = classes.schema["embedding"].dataType.simpleString()
-    celled = classes.mapInArrow(name_cells, f"embedding {kind}, first long, copies long, cells array<long>")
+    celled = classes.mapInArrow(released(name_cells), f"embedding {kind}, first long, copies long, cells array<long>")
     members = (celled.select("*", F.posexplode("cells").alias("table", "named"))
                .withColumn("cell", F.struct("table", "named")).drop("named"))
     tiles = tiled(members, "cell", F.col("first"), cell).groupBy("cell", "low", "high").agg(
@@ -105,7 +106,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999,
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(links[linked].astype(np.int64))], ["a", "b", "links"])
 
-    links = stored(tiles.mapInArrow(compare, "a long, b long, links long"), "links")
+    links = stored(tiles.mapInArrow(released(compare), "a long, b long, links long"), "links")
     found = (classes.join(links.groupBy("a").agg(F.sum("links").alias("links")), F.col("first") == F.col("a"), "left")
              .join(components(links.select("a", "b")), F.col("first") == F.col("node"), "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("component")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import chunks, flat
 from eventloom.llm.tokens import WordEncoder
+from eventloom.llm.workers import released
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -43,7 +44,7 @@ def pieces_of(docs: DataFrame, definition: str, window: int, end_id: int) -> Dat
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *map(pa.array, rest)],
                                                  ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        emit, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+        released(emit), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def length_bins(window: int) -> np.ndarray:
@@ -179,6 +180,6 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 4096, end_id:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:6], pa.array(first[at] + (rank - low[at]) // each[at])], [*batch.schema.names[:6], "sequence_id"])
 
-    placed = ranked.mapInArrow(place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, piece long, sequence_id long")
+    placed = ranked.mapInArrow(released(place), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, piece long, sequence_id long")
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).drop("piece")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventloom.llm.sampling import sampled
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import SPACES, Slices, chunks, flat, words
+from eventloom.llm.workers import released
 
 _CLASSES = ["lower", "upper", "digit", "space", "line", "stop", "comma", "bang", "quote", "bracket", "sign", "bar", "wide", "control"]
 _CLASS = np.full(256, _CLASSES.index("sign"))
@@ -131,7 +132,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fold
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(a, b - a), lists], ["doc_id", "x"])
 
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % fold == 0, F.lit(False))
-    measured = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(emit, "doc_id long, x array<float>"), "statistics")
+    measured = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(released(emit), "doc_id long, x array<float>"), "statistics")
     marked = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     picked = sampled(measured.filter(~held_out).join(marked, "doc_id"), "doc_id", sample).toPandas()
     width = len(STATISTICS)
@@ -144,5 +145,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, fold
             values = batch["x"].values.to_numpy().reshape(-1, width)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sent.value.score(values))], ["doc_id", "score"])
 
-    return measured.mapInArrow(score, "doc_id long, score double").select(
+    return measured.mapInArrow(released(score), "doc_id long, score double").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import Slices, chunks, flat, words
+from eventloom.llm.workers import released
 
 NO_ID = 2**63 - 1
 #: A place is the text's number among those of one id, the first window's start, and the count of windows.
@@ -102,7 +103,7 @@ def run_rows(rows: DataFrame, length: int, anchor: int, by_word: bool) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [_signed(name), _half(whole), pa.array(doc[low + row]), pa.array(place)],
                     ["name", "whole", "doc", "place"])
-    return rows.mapInArrow(emit, "name long, whole long, doc long, place long")
+    return rows.mapInArrow(released(emit), "name long, whole long, doc long, place long")
 
 
 class _Sorted:
@@ -160,7 +161,7 @@ def judged(rows: DataFrame, within: bool) -> DataFrame:
                         [pa.array(doc), pa.array(place), pa.array(np.full(len(doc), kind, np.int8))],
                         ["doc", "place", "kind"])
     return (rows.repartition("name").sortWithinPartitions("name", "whole", "doc", "place")
-            .mapInArrow(emit, "doc long, place long, kind byte"))
+            .mapInArrow(released(emit), "doc long, place long, kind byte"))
 
 
 def spans(part: int, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +191,7 @@ def open_windows(rows: DataFrame, found: DataFrame, by_word: bool,
                     [_signed(name), _half(whole), pa.array(np.full(len(at), doc)), pa.array(place)],
                     ["name", "whole", "doc", "place"])
     return (rows.join(found.filter("size(open) > 0").select("doc", F.col("open").alias("places")), "doc")
-            .mapInArrow(emit, "name long, whole long, doc long, place long"))
+            .mapInArrow(released(emit), "name long, whole long, doc long, place long"))
 
 
 def repeated_places(rows: DataFrame, length: int, anchor: int, by_word: bool, within: bool,

@@ -15,6 +15,7 @@ from eventloom.llm.components import components, smallest_reached, tiled
 from eventloom.llm.repeats import NO_ID, known_id
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import chunks, flat, words
+from eventloom.llm.workers import released
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -58,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             prints = np.concatenate(found) if found else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(prints.view(np.int64))], ["doc", "print"])
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
-    return rows.mapInArrow(emit, "doc long, print long")
+    return rows.mapInArrow(released(emit), "doc long, print long")
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +119,7 @@ def simhash_components(docs: DataFrame, shingle: int = 3, bits: int = 3, block:
                 a, b = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    roots = components(tiles.mapInArrow(link, "a long, b long"))
+    roots = components(tiles.mapInArrow(released(link), "a long, b long"))
     named = (entries.join(roots, entries["first"] == roots["node"], "left")
              .select("print", F.coalesce("root", "first").alias("component")))
     return prints.join(named, "print").select(

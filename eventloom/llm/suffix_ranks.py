@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from eventloom.llm.repeats import covered, known_id, numbered, repeated_places, spans
 from eventloom.llm.texts import Slices, flat
+from eventloom.llm.workers import released
 
 #: Long enough to be rare by chance, short enough that a window has one run in about 15 bytes.
 ANCHOR_SHARE = 0.44
@@ -63,5 +64,5 @@ def drop_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())]
                           + [T.StructField(k, T.LongType()) for k in ("n_bytes", "n_removed", "n_spans")]
                           + [T.StructField("kept_sha256", T.StringType())])
-    out = rows.join(found, "doc", "left").mapInArrow(cut, schema)
+    out = rows.join(found, "doc", "left").mapInArrow(released(cut), schema)
     return out.withColumn("doc_id", known_id("doc_id"))

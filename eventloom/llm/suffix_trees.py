@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from eventloom.llm.repeats import covered, known_id, numbered, repeated_places, spans
 from eventloom.llm.texts import Slices, flat, words
+from eventloom.llm.workers import released
 
 
 def drop_repeated_words(docs: DataFrame, length: int = 20, prefix: int = 8) -> DataFrame:
@@ -54,5 +55,5 @@ def drop_repeated_words(docs: DataFrame, length: int = 20, prefix: int = 8) -> D
                 ["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
 
     out = rows.join(found, "doc", "left").mapInArrow(
-        cut, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
+        released(cut), "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
     return out.withColumn("doc_id", known_id("doc_id"))
