@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from builders import envelope, record, records_df
 from eventloom.jobs.context import Loads
 from eventloom.plans import activity_reports, response_reports
 from eventloom.sinks.jdbc import JdbcStagedLoad, derby_memory_url
@@ -136,3 +137,16 @@ def test_jdbc_load_inserts_each_key_once(spark, sf0001, workdir):
     expected = Loads(spark, sf0001).events()
     assert got.count() == expected.count()
     assert got.select("time", "tenant_id", "event_id").distinct().count() == expected.count()
+
+
+def test_jdbc_load_takes_ids_of_any_length(spark):
+    load = JdbcStagedLoad(derby_memory_url("eventloom_test_long_ids"), readers=4)
+    load.create_target(spark)
+    ids = ["a" * 50_000, "a" * 50_000 + "b"]
+    records = records_df(spark, [record(envelope("doc.created", {}, eid), topic="app.activity.documents", offset=n)
+                                 for n, eid in enumerate(ids)])
+    load(records, 0)
+    load(records, 1)
+    got = load.read_target(spark)
+    assert sorted(r["event_id"] for r in got.collect()) == ids
+    assert got.rdd.getNumPartitions() == 4
