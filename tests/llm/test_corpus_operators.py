@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
@@ -24,6 +25,7 @@ from eventloom.llm.quality import score_quality
 from eventloom.llm.simhash import simhash_components
 from eventloom.llm.suffix_ranks import drop_repeated_spans
 from eventloom.llm.suffix_trees import drop_repeated_words
+from eventloom.llm.texts import Slices
 from eventloom.llm.warc import archived_pages, read_archives, write_pages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -79,6 +81,20 @@ def test_words_that_started_earlier_go(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in drop_repeated_words(docs).collect()} == expected
 
 
+def test_different_texts_behind_a_common_passage_stay(spark):
+    footer = b"all rights of this made-up notice stay with the people who wrote it."
+    tails = np.unique(np.random.default_rng(4).integers(97, 123, (400_000, 10), np.uint8), axis=0)
+    ends = np.hstack([np.tile(np.frombuffer(footer[-15:], np.uint8), (len(tails), 1)), tails])
+    at = np.arange(len(ends)) * 25
+    high = Slices(ends.ravel()).of(at, at + 25) >> np.uint64(32)
+    _, group, size = np.unique(high, return_inverse=True, return_counts=True)
+    alike = [t.tobytes().decode() for t in tails[size[group] > 1]]
+    assert len(alike) >= 2
+    data = [(i, footer.decode() + t) for i, t in enumerate(alike)]
+    left = {r.doc_id: r.text for r in drop_repeated_spans(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert all(left[i].endswith(t[-5:]) for i, t in enumerate(alike))
+
+
 def test_fingerprints_and_their_groups(docs):
     prints = {}
     for d, t, *_ in rows():
