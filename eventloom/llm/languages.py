@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.storage import stored
@@ -18,6 +18,15 @@ BUCKETS = 1 << 13
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[:128] = 32
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
+#: The two-letter codes of ISO 639-1, with the withdrawn ones that pages still use.
+TWO_LETTERS = """
+    aa ab ae af ak am an ar as av ay az ba be bg bh bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et eu
+    fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik in io is it iu iw ja ji jv jw ka kg ki kj
+    kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mo mr ms mt my na nb nd ne ng nl nn no nr nv ny
+    oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg sh si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl
+    tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu""".split()
+#: Three letters name a language too, save those for no, several or unknown languages and for private use.
+THREE_LETTERS = "^(?!mis|mul|und|zxx|q[a-t])[a-z]{3}$"
 
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +96,7 @@ def _shares(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.groupBy(key).agg(F.array(*[F.sum((F.col("told") == k).cast("double")) for k in range(size)]).alias(f"{key}_seen"))
 
 
-def identify_languages(pages: DataFrame, least: float = 0.5, min_share: float = 0.001, strength: float = 20.0) -> DataFrame:
+def identify_languages(pages: DataFrame, least: float = 0.5, strength: float = 20.0) -> DataFrame:
     """The language of each text with its posterior probability.
 
     Evidence, multiplied by Bayes' rule:
@@ -99,16 +108,16 @@ def identify_languages(pages: DataFrame, least: float = 0.5, min_share: float =
       behind the last dot), which is smoothed towards the whole corpus. ``strength`` is the weight of
       the wider level in rows.
 
-    Needs ``id``, ``text``, ``declared`` and ``host``. Languages are the declared ones with at least
-    ``min_share`` of the rows, so there are at most 1/``min_share``. Returns ``id``, ``language``,
+    Needs ``id``, ``text``, ``declared`` and ``host``. Languages are all declared ones with a valid code
+    (``TWO_LETTERS``, ``THREE_LETTERS``), however few rows declare them; regions behind it are ignored. Returns ``id``, ``language``,
     ``confidence``, ``text_language`` and ``accepted``, one row per row of ``pages``. Texts without
     letters, null and empty ones too, get no language and are not accepted; others are from a confidence
     of ``least`` on. Ties go to the language first in the alphabet.
     """
-    rows = pages.select("id", "text", F.lower(F.substring_index(F.trim("declared"), "-", 1)).alias("declared"),
+    rows = pages.select("id", "text", F.lower(F.substring_index(F.translate(F.trim("declared"), "_", "-"), "-", 1)).alias("declared"),
                         F.lower(F.coalesce("host", F.lit(""))).alias("host"))
-    named = rows.groupBy("declared").count().withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
-    languages = sorted(r["declared"] for r in named.filter(F.col("share") >= min_share).collect() if r["declared"])
+    valid = F.col("declared").isin(TWO_LETTERS) | F.col("declared").rlike(THREE_LETTERS)
+    languages = sorted(r["declared"] for r in rows.filter(valid).select("declared").distinct().collect())
     schema = f"id {pages.schema['id'].dataType.simpleString()}, language string, confidence double, text_language string, accepted boolean"
     if not languages:
         return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),

@@ -192,6 +192,15 @@ def test_languages_from_text_and_host(spark):
     assert got[90] == ("de", True) and got[91] == got[92] == (None, False) and got[93] == ("en", True) and len(got) == len(data)
 
 
+def test_rare_languages_count_in_large_tables(spark):
+    some = {"en": "the house and the garden were quiet that night ", "cy": "roedd y tŷ a'r ardd yn dawel y noson honno "}
+    data = [(i, some["en"] * 3, "en", "x") for i in range(2500)] + [(i, some["cy"] * 60, "cy_GB", "x") for i in (9000, 9001)]
+    data += [(9002, some["cy"] * 60, "und", "x"), (9003, some["en"] * 3, "xx", "x")]
+    found = identify_languages(spark.createDataFrame(data, "id long, text string, declared string, host string"))
+    got = {r.id: (r.language, r.accepted) for r in found.filter("id >= 9000 or id = 0").collect()}
+    assert got == {0: ("en", True), 9000: ("cy", True), 9001: ("cy", True), 9002: ("cy", True), 9003: ("en", True)}
+
+
 def test_quality_on_the_held_out_fold(spark):
     draw = random.Random(1)
     data = [(i, sentence(draw, 40) if i % 3 else "buy!! " * draw.randint(20, 60)) for i in range(400)] + [(999, None)]
