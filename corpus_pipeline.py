@@ -1,7 +1,8 @@
 """Turns the documents table into packed training sequences in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the tables' folder,
-and all but the last return documents with the same columns.
+and all but the last return documents with the same columns and ``row_number``. Rows are told apart
+by this number, since ids can be null or repeated.
 """
 
 from __future__ import annotations
@@ -18,33 +19,50 @@ from eventloom.llm.storage import stored
 from eventloom.llm.suffix_ranks import drop_repeated_spans
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Adds a stored ``row_number`` that no two rows share and that grows with the id; null ids come last."""
+    if "row_number" in docs.columns:
+        return docs
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return stored(ordered.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+
+
+def by_number(docs: DataFrame) -> DataFrame:
+    """Number and text of each row, the number in the place of the id."""
+    return docs.select(F.col("row_number").alias("doc_id"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents whose language can be told and names it in ``lang``."""
-    found = identify_languages(docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")))
-    found = found.filter("accepted").groupBy("id").agg(F.min("language").alias("language"))
-    return (docs.join(found, docs["doc_id"].eqNullSafe(found["id"]))
+    docs = numbered(docs)
+    found = identify_languages(docs.select(F.col("row_number").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")))
+    found = found.filter("accepted").select("id", "language")
+    return (docs.join(found, docs["row_number"] == found["id"])
             .select(*(F.col("language").alias(c) if c == "lang" else docs[c] for c in docs.columns)))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = simhash_components(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the first row, by id, of each group of near copies."""
+    docs = numbered(docs)
+    kept = simhash_components(by_number(docs)).filter("doc_id = component_id").select(F.col("doc_id").alias("kept"))
+    return docs.join(kept, docs["row_number"] == kept["kept"], "left_semi")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts spans of 50 bytes that an earlier document also holds; documents left blank go."""
-    left = drop_repeated_spans(docs).select(F.col("doc_id").alias("id"), F.col("text").alias("left"))
+    """Cuts spans of 50 bytes that an earlier row also holds; documents left blank go."""
+    docs = numbered(docs)
+    left = drop_repeated_spans(by_number(docs)).select(F.col("doc_id").alias("number"), F.col("text").alias("left"))
     rest = docs.drop("text", "n_chars")
-    joined = left.filter("trim(left) != ''").join(rest, left["id"].eqNullSafe(rest["doc_id"]))
+    joined = left.filter("trim(left) != ''").join(rest, left["number"] == rest["row_number"])
     values = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
     return joined.select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold the text of a benchmark item."""
-    leaks = benchmark_hits(docs, table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak"]), "left_anti")
+    docs = numbered(docs)
+    leaks = benchmark_hits(by_number(docs), table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, docs["row_number"] == leaks["leak"], "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
