@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.sampling import sampled
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import Slices, chunks, flat, words
 from eventloom.llm.workers import released
@@ -57,23 +56,31 @@ class Recurrent:
             states.append(h)
             kept.append(rest)
         top = np.concatenate(states[1:])
-        error = np.exp(self.log_chances(top))
+        error = top @ self.parts["out"] + self.parts["bias"]
+        np.exp(error - error.max(axis=1, keepdims=True), out=error)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(error)), target.ravel()] -= 1
         error /= len(error)
         out = {k: np.zeros_like(v) for k, v in self.parts.items()}
         out["out"], out["bias"] = top.T @ error, error.sum(axis=0)
         from_out = (error @ self.parts["out"].T).reshape(len(before), *h.shape)
         back = np.zeros_like(h)
+        n = h.shape[1]
+        slopes = np.empty((*before.shape, 4 * n), np.float32)
         for t in range(len(before) - 1, -1, -1):
             keep, reset, new, inner = kept[t]
             back = back + from_out[t]
             d_new = back * (1 - keep) * (1 - new**2)
             d_keep = back * (states[t] - new) * keep * (1 - keep)
             d_reset = d_new * inner * reset * (1 - reset)
-            np.add.at(out["into"], before[t], np.hstack([d_keep, d_reset, d_new]))
-            d_state = np.hstack([d_keep, d_reset, d_new * reset])
-            out["state"] += states[t].T @ d_state
-            back = back * keep + d_state @ self.parts["state"].T
+            slopes[t, :, :n], slopes[t, :, n:2 * n], slopes[t, :, 2 * n:3 * n], slopes[t, :, 3 * n:] = d_keep, d_reset, d_new * reset, d_new
+            back = back * keep + slopes[t, :, :3 * n] @ self.parts["state"].T
+        slopes = slopes.reshape(-1, 4 * n)
+        out["state"] = np.concatenate(states[:-1]).T @ slopes[:, :3 * n]
+        read = np.zeros((len(slopes), len(out["into"])), np.float32)
+        read[np.arange(len(read)), before.ravel()] = 1
+        into = read.T @ slopes
+        out["into"] = np.hstack([into[:, :2 * n], into[:, 3 * n:]])
         return out, h
 
 
@@ -83,32 +90,31 @@ def lanes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, len(rows) - np.searchsorted(np.sort(rows), np.arange(rows.max(initial=0)), "right")
 
 
-def fit(texts: list[np.ndarray], classes: int, width: int = 32, window: int = 24, lane_count: int = 48, rounds: int = 2, rate: float = 0.01) -> Recurrent:
-    """Truncated backpropagation through time, with Adam, over the texts laid end to end in parallel lanes."""
-    model = Recurrent.fresh(classes, width)
-    tokens = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-    model.parts["bias"][:] = np.log(np.bincount(tokens, minlength=classes) + 1.0)
-    length = len(tokens) // lane_count
-    if length < 2:
-        return model
-    track = tokens[:length * lane_count].reshape(lane_count, length).T
+def learn(model: Recurrent, blocks: Iterator[np.ndarray], rate: float, window: int = 24, lane_count: int = 256) -> int:
+    """Truncated backpropagation through time, with Adam, over all tokens of the blocks in parallel lanes; returns their count."""
     first, second = ({k: np.zeros_like(v) for k, v in model.parts.items()} for _ in range(2))
-    n = 0
-    total = rounds * -(-(length - 1) // window)
-    for _ in range(rounds):
-        h = np.zeros((lane_count, width), np.float32)
-        for at in range(0, length - 1, window):
-            stop = min(length - 1, at + window)
-            slopes, h = model.gradients(track[at:stop], track[at + 1:stop + 1], h)
+    n = seen = 0
+    for tokens in blocks:
+        if not len(tokens):
+            continue
+        seen += len(tokens)
+        # Smaller blocks get fewer lanes, for enough steps. Lanes may overlap by a few tokens, so that none is left over.
+        count = max(1, min(lane_count, max(48, len(tokens) // (100 * window)), len(tokens) // window))
+        length = -(-len(tokens) // count)
+        at = np.arange(count) * (len(tokens) - length) // max(1, count - 1) + np.arange(length)[:, None]
+        before, target = np.append(END, tokens)[at], tokens[at]
+        h = np.zeros((count, model.parts["state"].shape[0]), np.float32)
+        for low in range(0, length, window):
+            slopes, h = model.gradients(before[low:low + window], target[low:low + window], h)
             n += 1
             norm = np.sqrt(sum(float((g**2).sum()) for g in slopes.values()))
-            pace = rate * min(1.0, n / 50) * (1 - 0.9 * n / total)
+            pace = rate * min(1.0, n / 50)
             for k, g in slopes.items():
                 g = g / max(1.0, norm)
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
                 model.parts[k] -= (pace * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.99**n)) + 1e-6)).astype(np.float32)
-    return model
+    return seen
 
 
 def class_log10(model: Recurrent, classes: np.ndarray, offsets: np.ndarray, window: int = 32) -> np.ndarray:
@@ -199,14 +205,69 @@ def build_vocabulary(counts: DataFrame, common: int, singles: int, endings: int)
     return Vocabulary(head["word"].to_numpy(), head["n"].to_numpy(), single, ending[order], weight)
 
 
-def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, endings: int = 79, sample: int = 1500) -> DataFrame:
+def fit(texts: DataFrame, vocabulary: Vocabulary, ends: int, width: int = 32, rates: tuple[float, ...] = (0.01, 0.003)) -> Recurrent:
+    """Trains over every text, in one round per rate.
+
+    In a round each task starts from the shared weights and passes once over its texts; the mean of
+    the tasks' weights, by their tokens, is shared in the next round. Partial sums are formed in
+    Spark, so the driver gets about the square root of the number of tasks.
+    """
+    model = Recurrent.fresh(vocabulary.classes, width)
+    seen = vocabulary.weight.copy()
+    seen[END] += ends
+    seen[1:1 + len(vocabulary.singles)] += vocabulary.counts[np.searchsorted(vocabulary.words, vocabulary.singles)]
+    model.parts["bias"][:] = np.log(seen)
+    names, shapes = list(model.parts), [v.shape for v in model.parts.values()]
+    cuts = np.cumsum([v.size for v in model.parts.values()])[:-1]
+    groups = max(1, int(texts.rdd.getNumPartitions() ** 0.5))
+    schema = "tokens long, weights array<double>"
+
+    def row(tokens: int, weights: np.ndarray) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array([0, len(weights)], pa.int32()), pa.array(weights))
+        return pa.RecordBatch.from_arrays([pa.array([tokens]), lists], ["tokens", "weights"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, weights = 0, 0.0
+        for batch in batches:
+            for i in range(batch.num_rows):
+                tokens += batch["tokens"][i].as_py()
+                weights = weights + batch["weights"][i].values.to_numpy()
+        if tokens:
+            yield row(tokens, weights)
+
+    for rate in rates:
+        sent = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+
+        def train(batches: Iterator[pa.RecordBatch], sent=sent, rate=rate) -> Iterator[pa.RecordBatch]:
+            known, shared = sent.value
+            own = Recurrent({k: v.copy() for k, v in shared.parts.items()})
+
+            def blocks() -> Iterator[np.ndarray]:
+                for batch in batches:
+                    data, offsets = flat(batch["text"])
+                    for a, b in chunks(offsets, 4 << 20):
+                        word, ending, at = _tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                        yield np.insert(known.class_of(word, ending), at[1:], END)
+
+            tokens = learn(own, blocks(), rate)
+            if tokens:
+                yield row(tokens, tokens * np.concatenate([v.ravel() for v in own.parts.values()]).astype(np.float64))
+
+        sums = texts.mapInArrow(released(train), schema).repartition(groups).mapInArrow(released(total), schema).collect()
+        if sums:
+            mean = sum(np.array(r["weights"]) for r in sums) / sum(r["tokens"] for r in sums)
+            model = Recurrent({k: v.reshape(s).astype(np.float32) for k, v, s in zip(names, np.split(mean, cuts), shapes)})
+    return model
+
+
+def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, endings: int = 79) -> DataFrame:
     """The log10 probability of every whole text, beside that of an add-one unigram model.
 
     Tokens are lower-cased (A-Z) words split at ASCII white space and one end. A token's probability
     is that of its class given all tokens before it in the document, from a gated recurrent network,
     times the word's share of its class. Word counts cover all training documents and grow with them;
     of these the ``common`` commonest travel to the tasks, and rarer words of the texts are joined with
-    their counts. The network's weights come from ``sample`` training documents picked by a hash of the id.
+    their counts. The network learns from all training documents too (see ``fit``).
 
     Training documents are those whose id's digits have a CRC-32 that leaves another remainder than 2
     by 7. Needs ``doc_id`` and ``text``; returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in
@@ -222,14 +283,7 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     vocabulary = build_vocabulary(counts, common, singles, endings)
-    picked = sampled(training.select("doc_id", "text"), "doc_id", sample).toArrow()["text"]
-    texts = []
-    for chunk in picked.chunks:
-        data, offsets = flat(chunk)
-        word, ending, at = _tokens(data, offsets)
-        coded = vocabulary.class_of(word, ending)
-        texts += [np.append(coded[a:b], END) for a, b in zip(at[:-1], at[1:])]
-    sent = spark.sparkContext.broadcast((vocabulary, fit(texts, vocabulary.classes)))
+    sent = spark.sparkContext.broadcast((vocabulary, fit(training.select("text"), vocabulary, ends)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = sent.value

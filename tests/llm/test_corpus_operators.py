@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
+from eventloom.llm import language_model
 from eventloom.llm.bm25 import benchmark_hits
 from eventloom.llm.language_model import score_documents
 from eventloom.llm.languages import identify_languages
@@ -176,6 +177,21 @@ def test_likelihood_counts_and_gain(docs):
         assert got[d].n_known == sum(counts[x] > 0 for x in tokens(t)) and got[d].score < 0
 
 
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    learn = language_model.learn
+
+    def counted(model, blocks, rate):
+        tokens = learn(model, blocks, rate)
+        seen.add(tokens)
+        return tokens
+
+    monkeypatch.setattr(language_model, "learn", counted)
+    texts = spark.range(4000).selectExpr("id doc_id", "concat('river ', id % 7, ' stone') text")
+    got = score_documents(texts, common=20, singles=5, endings=6).first()
+    assert got.train_tokens > 4 * 3000 and seen.value == 2 * got.train_tokens
+
+
 def test_benchmark_items_are_found_and_clean_texts_are_not(spark, docs):
     item = "which bridge crosses the slow northern water near the old mill the answer is the narrow iron one"
     leaked = spark.createDataFrame([(100, f"Before it {item.upper()} and after", "", ""), (101, item[:40], "", "")], DOCS)
