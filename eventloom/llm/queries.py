@@ -13,6 +13,7 @@ from eventloom.llm.languages import identify_languages
 from eventloom.llm.near_vectors import link_vectors
 from eventloom.llm.packing import pack_documents
 from eventloom.llm.quality import score_quality
+from eventloom.llm.quality_rules import apply_rules
 from eventloom.llm.simhash import simhash_components
 from eventloom.llm.storage import new_path
 from eventloom.llm.suffix_ranks import drop_repeated_spans
@@ -92,3 +93,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold the text of a benchmark item."""
     return benchmark_hits(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document passes the rules on length and repetition and the quality classifier."""
+    return apply_rules(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
