@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.jobs.context import Loads
-from eventloom.operators import activity, responses, tool_calls
+from eventloom.jobs.warehouse import Warehouse
 from eventloom.plans import activity_reports as ar
 from eventloom.plans import bus_audits as ba
 from eventloom.plans import combined_reports as cr
@@ -20,34 +20,58 @@ from eventloom.plans import flows
 from eventloom.plans import ingest
 from eventloom.plans import response_reports as rr
 from eventloom.plans import tool_call_reports as tr
+from eventloom.session import run_folder, staged
+from eventloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 # Loads
 
 
+def _activity_loaded(spark: SparkSession, root: str) -> Warehouse:
+    warehouse = Warehouse(spark, run_folder(spark, "activity-load"))
+    warehouse.load_activity(Tables(spark, root).activity_records)
+    return warehouse
+
+
+def _responses_loaded(spark: SparkSession, root: str) -> Warehouse:
+    warehouse = Warehouse(spark, run_folder(spark, "response-load"))
+    warehouse.load_responses(Tables(spark, root).gateway_records)
+    return warehouse
+
+
+def _tool_calls_loaded(spark: SparkSession, root: str) -> Warehouse:
+    warehouse, tables = Warehouse(spark, run_folder(spark, "tool-call-load")), Tables(spark, root)
+    warehouse.adopt("tool_calls", tables.stored_tool_calls)
+    warehouse.load_tool_calls(tables.gateway_records)
+    return warehouse
+
+
 def ingest_activity(spark: SparkSession, root: str) -> DataFrame:
-    return Loads(spark, root).events()
+    """Loads the activity records into a new events table, partitioned by UTC date, and reads it."""
+    return _activity_loaded(spark, root).facts["events"].read()
 
 
 def activity_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return activity.rejects(Loads(spark, root).tables.activity_records)
+    """The rejects table that the activity load writes beside the events table."""
+    return _activity_loaded(spark, root).rejects["activity"].read()
 
 
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
-    return Loads(spark, root).metrics()
+    return _responses_loaded(spark, root).facts["metrics"].read()
 
 
 def response_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return responses.rejects(Loads(spark, root).decoded_gateway("response"))
+    return _responses_loaded(spark, root).rejects["response"].read()
 
 
 def ingest_tool_calls(spark: SparkSession, root: str) -> DataFrame:
-    return Loads(spark, root).tool_calls()
+    """Merges the gateway records into a copy of the stored tool calls, partitioned by UTC date, and reads it."""
+    return _tool_calls_loaded(spark, root).facts["tool_calls"].read()
 
 
 def tool_call_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return tool_calls.rejects(Loads(spark, root).decoded_gateway("tool_call"))
+    return _tool_calls_loaded(spark, root).rejects["tool_call"].read()
 
 
 def tool_call_change_set(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +81,32 @@ def tool_call_change_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return Loads(spark, root).catalogue()
+    """Loads the snapshots into a copy of the stored catalogue, partitioned by UTC date, and reads it."""
+    warehouse, tables = Warehouse(spark, run_folder(spark, "catalogue-load")), Tables(spark, root)
+    warehouse.adopt("catalogue", tables.stored_catalogue)
+    warehouse.load_catalogue(tables.gateway_records)
+    return warehouse.facts["catalogue"].read()
 
 
 def catalogue_new_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that a catalogue load inserts; logs their number."""
     loads = Loads(spark, root)
-    return ingest.catalogue_new_rows(loads.decoded_gateway("catalogue"), loads.tables.stored_catalogue)
+    rows = staged(ingest.catalogue_new_rows(loads.decoded_gateway("catalogue"), loads.tables.stored_catalogue), "new-snapshots")
+    log.info("catalogue: %d rows inserted", rows.count())
+    return rows
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the fact tables, their rejects and the hourly rollups of all records; returns the manifest."""
+    warehouse, tables = Warehouse(spark, run_folder(spark, "warehouse")), Tables(spark, root)
+    warehouse.adopt("tool_calls", tables.stored_tool_calls)
+    warehouse.adopt("catalogue", tables.stored_catalogue)
+    warehouse.load_activity(tables.activity_records)
+    for load in (warehouse.load_responses, warehouse.load_tool_calls, warehouse.load_catalogue):
+        load(tables.gateway_records)
+    for name in warehouse.rollups:
+        warehouse.roll_up(name)
+    return warehouse.manifest()
 
 
 # Activity reports
@@ -180,10 +224,15 @@ def tool_call_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_refresh(spark: SparkSession, root: str) -> DataFrame:
-    loads = Loads(spark, root)
-    as_of = int(loads.tables.gateway_records.agg(F.max(F.unix_micros("timestamp"))).first()[0])
-    old = tr.tool_call_hourly(loads.tables.stored_tool_calls)
-    return tr.rollup_refresh(old, loads.tool_calls(), as_of)
+    """Stores the hourly rollup of the stored calls, loads the records, and refreshes the rollup's last hours."""
+    warehouse, tables = Warehouse(spark, run_folder(spark, "rollup-refresh")), Tables(spark, root)
+    warehouse.adopt("tool_calls", tables.stored_tool_calls)
+    warehouse.roll_up("tool_call_hourly")
+    warehouse.load_tool_calls(tables.gateway_records)
+    as_of = tables.gateway_records.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    if as_of is not None:
+        warehouse.refresh_tool_calls(int(as_of))
+    return warehouse.rollups["tool_call_hourly"].read()
 
 
 def observer_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def with_reason(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reject_reason())
 
 
-def project(admitted: DataFrame, keep_record: bool = False) -> DataFrame:
+def project(admitted: DataFrame, keep_record: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The 13 columns of the events table, one row per admitted record.
 
     ``time`` falls back to the record time; a missing tenant becomes ``''``.
@@ -63,10 +63,23 @@ def project(admitted: DataFrame, keep_record: bool = False) -> DataFrame:
         env["data"].alias("data"),
         F.col("raw"),
         *[F.col(c) for c in ARRIVAL_ORDER],
-        *([F.col("topic")] if keep_record else []),
+        *([F.col("topic")] if keep_record else []), *keep,
     )
 
 
+def classified(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
+               topics: Sequence[str] | None = None) -> DataFrame:
+    """Every record on the selected topics, projected, with the ``reason`` it cannot be loaded (NULL: it can)."""
+    return project(with_reason(decode_activity(records, pattern, topics)), True, ["reason"])
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The quarantine rows among decoded or classified records."""
+    return (rows.filter(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "timestamp", "reason", "raw")
+            .dropDuplicates(RECORD_ID))
+
+
 def loadable_rows(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
                   topics: Sequence[str] | None = None, keep_record: bool = False) -> DataFrame:
     """Projected rows of every admitted record, before de-duplication by key.
@@ -88,7 +101,4 @@ def events(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
 def rejects(records: DataFrame, pattern: str | None = ACTIVITY_TOPIC_PATTERN,
             topics: Sequence[str] | None = None) -> DataFrame:
     """Quarantine: activity records on the selected topics that cannot be loaded."""
-    return (with_reason(decode_activity(records, pattern, topics))
-            .filter(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "timestamp", "reason", "raw")
-            .dropDuplicates(RECORD_ID))
+    return rejected(with_reason(decode_activity(records, pattern, topics)))

@@ -41,8 +41,9 @@ def listed_tools(decoded_gateway: DataFrame, catalogue_type: str = CATALOGUE_TYP
     """One row per named tool of every usable report.
 
     A proxy vouches for a server's tools and a gateway for a tenant's, so a
-    report without that id is left out. Lists are read element by element: one
-    that is not an object with a name costs no other.
+    report without that id is left out. A list's elements are parsed one by one:
+    one that is no object with a name, or that repeats a member, costs no other.
+    Of a repeated member the last value counts.
     """
     owner = F.when(F.col("report.observed_by") == "proxy", F.col("report.server_id")).when(
         F.col("report.observed_by") == "gateway", F.col("tenant_id"))
@@ -50,12 +51,10 @@ def listed_tools(decoded_gateway: DataFrame, catalogue_type: str = CATALOGUE_TYP
                .select(*ARRIVAL_ORDER, blank_to_null(F.col("env.data.tenant_id")).alias("tenant_id"),
                        _toolset_reports(catalogue_type, response_type).alias("report"))
                .filter(owner.isNotNull() & F.col("report.reported_at").isNotNull()))
-    elements = F.try_variant_get(F.col("report.listed"), "$", "array<variant>")
-    size = F.try_variant_get(F.col("element"), "$.schema_bytes", "variant")
-    return (reports.select("*", F.posexplode(elements).alias("position", "element"))
+    return (reports.select("*", F.posexplode("report.listed").alias("position", "element"))
+            .withColumn("tool", F.from_json("element", "name string, schema_bytes bigint"))
             .select(*ARRIVAL_ORDER, "position", "tenant_id", "report.reported_at", "report.server_id",
-                    "report.observed_by", F.try_variant_get(F.col("element"), "$.name", "string").alias("tool_name"),
-                    F.when(F.schema_of_variant(size) == "BIGINT", F.try_variant_get(size, "$", "bigint")).alias("size"))
+                    "report.observed_by", F.col("tool.name").alias("tool_name"), F.col("tool.schema_bytes").alias("size"))
             .filter(F.trim("tool_name") != ""))
 
 

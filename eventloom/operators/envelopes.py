@@ -91,7 +91,7 @@ TOOL_CALL_DATA_FIELDS = (
 
 CATALOGUE_DATA_FIELDS = (
     ("snapshot_at", S), ("server_id", S), ("observed_by", S), ("tenant_id", S),
-    ("tools", V), ("tools_offered", V),
+    ("tools", T.ArrayType(S)), ("tools_offered", T.ArrayType(S)),
 )
 
 

@@ -19,6 +19,7 @@ partitioned table can apply it together, and ``apply_changes`` gives the table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -173,12 +174,11 @@ def merge_groups(group_rows: DataFrame) -> DataFrame:
 
 def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = MERGE_WINDOW_SECONDS,
                 bounds: tuple | None | str = "compute", date_column: str | None = None,
-                keep: bool = False) -> ChangeSet:
+                hold: Callable[[DataFrame], DataFrame] | None = None) -> ChangeSet:
     """Change set of applying one batch of incoming sightings (one row per key) to the stored table.
 
-    With ``keep`` the batch-sized intermediates that several branches read
-    (partners and groups) are persisted until ``ChangeSet.release``: for callers
-    that write the change set at once.
+    ``hold`` stores or persists the batch-sized intermediates that several branches
+    read (partners and groups); ``ChangeSet.release`` lets persisted ones go.
     """
     if bounds == "compute":
         bounds = time_bounds(incoming)
@@ -186,10 +186,10 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
     same_time = prune_stored(stored, bounds, 0, date_column).select(*CALL_KEY)
     keyed = incoming.filter(F.col("tool_call_id").isNotNull()).select(*TOOL_CALL_COLUMNS)
     found = partners(candidates, keyed, window_seconds)
-    found = found.persist() if keep else found
+    found = hold(found) if hold else found
 
     groups = merge_groups(found.unionByName(keyed))
-    groups = groups.persist() if keep else groups
+    groups = hold(groups) if hold else groups
     merged = groups.filter("mergeable").select(*TOOL_CALL_COLUMNS)
     ambiguous_keys = groups.filter(~F.col("mergeable")).select(*GROUP_KEY)
 
@@ -210,4 +210,4 @@ def merge_batch(incoming: DataFrame, stored: DataFrame, window_seconds: int = ME
            .groupBy(*TOOL_CALL_COLUMNS).agg(F.sum("_side").alias("_net")))
     return ChangeSet(deletes=net.filter(F.col("_net") < 0).select(*TOOL_CALL_COLUMNS),
                      inserts=net.filter(F.col("_net") > 0).select(*TOOL_CALL_COLUMNS),
-                     cached=[found, groups] if keep else [])
+                     cached=[found, groups] if hold else [])

@@ -123,16 +123,22 @@ def metrics(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> D
     return first_per_key(rows, METRICS_KEY, list(ARRIVAL_ORDER)).select(*METRICS_COLUMNS)
 
 
+def classified(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> DataFrame:
+    """Every response envelope as a metrics row, with the ``reason`` it cannot be loaded (NULL: it can)."""
+    excess = F.when(F.col("reason") == "cost_bound", operator.sub(*waste_and_cost()))
+    return routed(decoded_gateway, response_type).select(*_metric_columns(), *ARRIVAL_ORDER, "topic", "reason", excess.alias("excess"))
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The quarantine rows among classified responses."""
+    return (rows.filter(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "reason", "tenant_id", "response_event_id", "excess", "raw")
+            .dropDuplicates(RECORD_ID))
+
+
 def rejects(decoded_gateway: DataFrame, response_type: str = RESPONSE_TYPE) -> DataFrame:
     """Quarantine: response envelopes the metrics load drops, with the first reason."""
-    return (routed(decoded_gateway, response_type)
-            .filter(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason",
-                    _data("tenant_id").alias("tenant_id"),
-                    _data("response_event_id").alias("response_event_id"),
-                    F.when(F.col("reason") == "cost_bound", operator.sub(*waste_and_cost())).alias("excess"),
-                    "raw")
-            .dropDuplicates(RECORD_ID))
+    return rejected(classified(decoded_gateway, response_type))
 
 
 def cost_bound_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

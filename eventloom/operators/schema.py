@@ -2,28 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def evolve(rows: DataFrame, target: T.StructType) -> DataFrame:
-    """Read older rows with the widest schema: missing columns read NULL, never zero."""
+    """Older rows with the columns of the widest schema: missing ones read NULL, never zero."""
     present = set(rows.columns)
-    return rows.select(*[F.col(f.name).cast(f.dataType) if f.name in present
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
                          else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields])
-
-
-def union_generations(parts: Sequence[DataFrame]) -> DataFrame:
-    """Rows written under several schema generations, as one table with every column."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
-
-def read_generations(spark: SparkSession, paths: Sequence[str], target: T.StructType) -> DataFrame:
-    """Parquet folders written before and after column additions, read with ``target``."""
-    return union_generations([evolve(spark.read.parquet(p), target) for p in paths])

@@ -6,6 +6,8 @@ gateway's. Merging the two reports of one call is in ``operators.merge``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def routed(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE) ->
     return route(decoded_gateway, [tool_call_type]).withColumn("reason", reject_reason())
 
 
-def project(admitted: DataFrame, keep_record: bool = False) -> DataFrame:
+def project(admitted: DataFrame, keep_record: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The 23 columns of the tool-call table, normalised, plus arrival order."""
     env = F.col("env")
     tenant = _d("tenant_id")
@@ -77,10 +79,15 @@ def project(admitted: DataFrame, keep_record: bool = False) -> DataFrame:
         json_text_if_object(_d("findings")).alias("findings"),
         _d("scan_skipped").alias("scan_skipped"),
         *[F.col(c) for c in ARRIVAL_ORDER],
-        *([F.col("topic")] if keep_record else []),
+        *([F.col("topic")] if keep_record else []), *keep,
     )
 
 
+def classified(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE) -> DataFrame:
+    """Every tool-call envelope as a sighting, with the ``reason`` it is not admitted (NULL: it is)."""
+    return project(routed(decoded_gateway, tool_call_type), True, ["reason"])
+
+
 def admitted_rows(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE,
                   keep_record: bool = False) -> DataFrame:
     """Every admitted sighting record, before de-duplication, with arrival order (and topic)."""
@@ -95,10 +102,11 @@ def sightings(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE)
 
 def rejects(decoded_gateway: DataFrame, tool_call_type: str = TOOL_CALL_TYPE) -> DataFrame:
     """Quarantine: tool-call envelopes not admitted, with the first reason."""
-    return (routed(decoded_gateway, tool_call_type)
-            .filter(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason",
-                    F.col("env.id").alias("event_id"),
-                    _d("observed_by").alias("observed_by"),
-                    _d("outcome").alias("outcome"))
+    return rejected(classified(decoded_gateway, tool_call_type))
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The quarantine rows among classified sightings."""
+    return (rows.filter(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "reason", "event_id", "observed_by", "outcome")
             .dropDuplicates(RECORD_ID))

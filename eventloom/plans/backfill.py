@@ -40,7 +40,7 @@ def tool_calls_by_day(gateway_records: DataFrame, table: ChangeLogTable, staging
         try:
             bounds = (int(day["lo"]), int(day["hi"]))
             stored = table.read(bounds[0] - window, bounds[1] + window, before=batch_id)
-            changes = merge_batch(incoming, stored, window_seconds, bounds=bounds, keep=True)
+            changes = merge_batch(incoming, stored, window_seconds, bounds=bounds, hold=DataFrame.persist)
             table.commit(batch_id, changes.deletes, changes.inserts)
             changes.release()
         finally:

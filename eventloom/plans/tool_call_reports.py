@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.config import BOTH, FAILURE_OUTCOMES, OUTCOMES, ROLLUP_LOOKBACK_HOURS, UNATTRIBUTED_TENANT
+from eventloom.config import BOTH, FAILURE_OUTCOMES, OBSERVERS, OUTCOMES, ROLLUP_LOOKBACK_HOURS, UNATTRIBUTED_TENANT
 from eventloom.functions.json import whole_number_members
 from eventloom.functions.times import MICROS_PER_HOUR, seconds_between, utc_date, utc_hour
 from eventloom.plans.response_reports import effective_cost_col
@@ -39,18 +39,6 @@ def refresh_start(as_of: dt.datetime | int, lookback_hours: int = ROLLUP_LOOKBAC
     return utc_hour(at - F.make_dt_interval(hours=F.lit(lookback_hours)))
 
 
-def rollup_refresh(rollup: DataFrame, calls: DataFrame, as_of: dt.datetime | int,
-                   lookback_hours: int = ROLLUP_LOOKBACK_HOURS) -> DataFrame:
-    """Replace the rollup's buckets from ``as_of - lookback`` on with buckets recomputed from ``calls``.
-
-    Older buckets stay as they were; a bucket in range that became empty
-    disappears. Only calls in the refreshed hours are read.
-    """
-    start = refresh_start(as_of, lookback_hours)
-    recent = tool_call_hourly(calls.filter(F.col("occurred_at") >= start))
-    return rollup.filter(F.col("hour") < start).unionByName(recent.filter(F.col("hour") >= start))
-
-
 def observer_coverage(calls: DataFrame) -> DataFrame:
     """Per tenant: calls seen by both observers, the proxy only or the gateway only."""
     return (calls.groupBy("tenant_id")
@@ -211,14 +199,16 @@ def token_usage(metrics: DataFrame, calls: DataFrame) -> DataFrame:
 
 def never_called(catalogue: DataFrame, calls: DataFrame) -> DataFrame:
     """Tools offered by a server or to a tenant that no call used, with how long and large."""
-    # One distinct projection of the calls serves both lookups (its shuffle is reused).
-    used = calls.select("server_id", "tenant_id", "tool_name").distinct()
-    proxy = (catalogue.filter(F.col("observed_by") == "proxy").withColumn("tenant_id", F.lit(None).cast("string"))
-             .join(used.filter(F.col("server_id").isNotNull()).select("server_id", "tool_name").distinct(),
-                   ["server_id", "tool_name"], "left_anti"))
-    gateway = (catalogue.filter(F.col("observed_by") == "gateway").withColumn("server_id", F.lit(None).cast("string"))
-               .join(used.select("tenant_id", "tool_name").distinct(), ["tenant_id", "tool_name"], "left_anti"))
-    offers = proxy.unionByName(gateway)
+    # A call uses the tool of its server and of its tenant; each offer looks up the one that it was made by.
+    proxy = F.col("observed_by") == "proxy"
+    owners = F.array(F.struct(F.lit(True).alias("by_server"), F.col("server_id").alias("owner")),
+                     F.struct(F.lit(False).alias("by_server"), F.col("tenant_id").alias("owner")))
+    used = (calls.select("tool_name", F.explode(owners).alias("of")).select("tool_name", "of.*")
+            .filter(F.col("owner").isNotNull()).distinct())
+    offers = (catalogue.filter(F.col("observed_by").isin(*OBSERVERS))
+              .withColumns({"server_id": F.when(proxy, F.col("server_id")), "tenant_id": F.when(~proxy, F.col("tenant_id"))})
+              .withColumns({"by_server": proxy, "owner": F.coalesce("server_id", "tenant_id")})
+              .join(used, ["by_server", "owner", "tool_name"], "left_anti"))
     return (offers.groupBy("observed_by", "server_id", "tenant_id", "tool_name")
             .agg(F.countDistinct("snapshot_at").alias("hours_offered"),
                  F.min("snapshot_at").alias("first_offered"),

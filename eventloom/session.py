@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; AQE re-plans joins and shuffles from runtime sizes.
 DEFAULT_CONF = {
@@ -58,3 +58,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """Writes rows once into the shared folder and reads them from there.
+
+    Whatever follows reads the files, so the steps before run once, also when an executor is lost.
+    """
+    path = f"{run_folder(rows.sparkSession, name)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,8 @@ The current table is the base with, per key, the last change applied: a row
 whose last change is a delete is gone, one whose last change is an insert
 takes the inserted values (an insert beats a delete of the same batch).
 
-``compact`` folds the change sets so far into a new base, ``bases/upto=N``. Older
+``compact`` folds the change sets so far into a new base, ``bases/upto=N``, which holds
+only the dates that they touched; the others are read from the base before. Older
 bases and change sets stay, so running jobs keep their files and batch N merges
 into the same rows when it runs again, before or after compaction.
 """
@@ -57,11 +58,11 @@ class ChangeLogTable:
     def _complete(self, kind: str, number: int) -> bool:
         return path_exists(self.spark, f"{self._folder(kind, number)}/_SUCCESS")
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, number: int, mode: str = "overwrite") -> None:
         # Static overwrite replaces the folder as a whole and marks it when done.
         (rows.withColumn(self.date_column, utc_date(F.col(self.time_column)))
          .hint("rebalance", self.date_column)
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .write.mode(mode).option("partitionOverwriteMode", "static")
          .partitionBy(self.date_column).parquet(self._folder(kind, number)))
 
     def initialize(self, rows: DataFrame) -> None:
@@ -69,12 +70,21 @@ class ChangeLogTable:
         if not self._complete("bases/upto", START):
             self._write(rows.select(*self.columns), "bases/upto", START)
 
-    def _base_number(self, before: int | None = None) -> int:
+    def _bases(self, before: int | None = None) -> list[int]:
         done = [n for n in self._numbers("bases/upto")
                 if (before is None or n < before) and self._complete("bases/upto", n)]
         if not done:
             raise ValueError(f"{self.path} has no finished base; call initialize first")
-        return done[-1]
+        return done
+
+    def _base_number(self, before: int | None = None) -> int:
+        return self._bases(before)[-1]
+
+    def _base_rows(self, lo: int | None = None, hi: int | None = None, before: int | None = None) -> DataFrame:
+        """Each date from the newest finished base that holds it."""
+        newest = {date: n for n in self._bases(before) for date in child_names(self.spark, self._folder("bases/upto", n)) if "=" in date}
+        folders = [f"{self._folder('bases/upto', n)}/{date}" for date, n in newest.items()]
+        return self._rows(folders or [self._folder("bases/upto", START)], lo, hi).select(*self.columns)
 
     def _rows(self, folders: Sequence[str], lo: int | None = None, hi: int | None = None,
               extra: str = "") -> DataFrame:
@@ -94,7 +104,7 @@ class ChangeLogTable:
         the batch merges into, also when it runs again.
         """
         upto = self._base_number(before)
-        base = self._rows([self._folder("bases/upto", upto)], lo, hi).select(*self.columns)
+        base = self._base_rows(lo, hi, before)
         newer = [self._folder("changes/batch_id", n) for n in self._numbers("changes/batch_id")
                  if n > upto and (before is None or n < before) and self._complete("changes/batch_id", n)]
         if not newer:
@@ -130,7 +140,15 @@ class ChangeLogTable:
                     break
                 last = n
         if last > upto:
-            self._write(self.read(before=last + 1), "bases/upto", last)
+            folded = [self._folder("changes/batch_id", n) for n in self._numbers("changes/batch_id") if upto < n <= last]
+            dates = [r[0] for r in self._rows(folded).select(self.date_column).distinct().collect()]
+            day = utc_date(F.col(self.time_column))
+            # An empty file for every date first: it clears what an interrupted run left, and a date
+            # whose rows are all gone is not read from an older base.
+            for date in dates:
+                (self._rows(folded).select(*self.columns).limit(0).write.mode("overwrite")
+                 .parquet(f"{self._folder('bases/upto', last)}/{self.date_column}={date.isoformat()}"))
+            self._write(self.read(before=last + 1).filter(day.isin(dates)), "bases/upto", last, "append")
         return last
 
     def changes_since_base(self) -> int:
@@ -139,5 +157,5 @@ class ChangeLogTable:
         return sum(n > upto for n in self._numbers("changes/batch_id"))
 
     def read_base(self) -> DataFrame:
-        """The rows of the newest finished base alone."""
-        return self._rows([self._folder("bases/upto", self._base_number())]).select(*self.columns)
+        """The rows of the finished bases alone."""
+        return self._base_rows()

@@ -14,17 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.config import ACTIVITY_TOPIC_PATTERN, MERGE_WINDOW_SECONDS
-from eventloom.functions.times import MICROS_PER_HOUR, utc_hour
 from eventloom.operators import activity, catalogue, responses, tool_calls
-from eventloom.operators.catalogue import CATALOGUE_COLUMNS, CATALOGUE_KEY
 from eventloom.operators.keys import first_per_key
 from eventloom.operators.merge import merge_batch, time_bounds
-from eventloom.operators.tool_calls import CALL_KEY, TOOL_CALL_COLUMNS
 from eventloom.plans import activity_reports, response_reports
 from eventloom.plans.ingest import decode_gateway
 from eventloom.sinks.change_log import ChangeLogTable
+from eventloom.sinks.rollups import HourlyRollup, hour_number
 from eventloom.sinks.tables import KeyedTable
-from eventloom.sources.tables import STORED_CATALOGUE_DDL, STORED_TOOL_CALLS_DDL
+from eventloom.sinks.targets import events_table, metrics_table
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -32,22 +30,12 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def events_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, activity.EVENT_KEY, activity.EVENT_COLUMNS, "time", "event_date")
-
-
-def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, responses.METRICS_KEY, responses.METRICS_COLUMNS, "time", "event_date")
-
-
-def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, CATALOGUE_KEY, CATALOGUE_COLUMNS, "snapshot_at", "snapshot_date",
-                      schema=STORED_CATALOGUE_DDL)
-
-
-def tool_call_table(spark: SparkSession, path: str) -> ChangeLogTable:
-    return ChangeLogTable(spark, path, CALL_KEY, TOOL_CALL_COLUMNS, "occurred_at", "occurred_date",
-                          schema=STORED_TOOL_CALLS_DDL)
+def _append(table: KeyedTable, rows: DataFrame) -> int:
+    rows = rows.persist()
+    try:
+        return table.append_new(rows)
+    finally:
+        rows.unpersist()
 
 
 class ActivityWriter:
@@ -61,12 +49,9 @@ class ActivityWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = activity.with_reason(activity.decode_activity(batch, self.pattern)).persist()
         try:
-            _overwrite_batch(decoded.filter(F.col("reason").isNotNull())
-                             .select("topic", "partition", "offset", "timestamp", "reason", "raw"),
-                             self.rejects_path, batch_id)
+            _overwrite_batch(activity.rejected(decoded), self.rejects_path, batch_id)
             rows = activity.project(decoded.filter(F.col("reason").isNull()))
-            unique = first_per_key(rows, activity.EVENT_KEY, ["timestamp", "partition", "offset"])
-            self.events.append_new(unique.select(*activity.EVENT_COLUMNS))
+            _append(self.events, first_per_key(rows, activity.EVENT_KEY, ["timestamp", "partition", "offset"]))
         finally:
             decoded.unpersist()
 
@@ -82,7 +67,7 @@ class ResponseWriter:
         decoded = decode_gateway(batch, "response").persist()
         try:
             _overwrite_batch(responses.rejects(decoded), self.rejects_path, batch_id)
-            self.metrics.append_new(responses.metrics(decoded))
+            _append(self.metrics, responses.metrics(decoded))
         finally:
             decoded.unpersist()
 
@@ -116,7 +101,7 @@ class ToolCallWriter:
                     return
                 window = self.window_seconds * 1_000_000
                 stored = self.table.read(bounds[0] - window, bounds[1] + window, before=batch_id)
-                changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds, keep=True)
+                changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds, hold=DataFrame.persist)
                 self.table.commit(batch_id, changes.deletes, changes.inserts)
                 changes.release()
             finally:
@@ -135,19 +120,11 @@ class CatalogueWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_gateway(batch, "catalogue").persist()
         try:
-            self.inserted[int(batch_id)] = self.table.append_new(catalogue.snapshot_rows(decoded))
+            self.inserted[int(batch_id)] = _append(self.table, catalogue.snapshot_rows(decoded))
         finally:
             decoded.unpersist()
 
 
-HOUR_PARTITION = "hour_number"
-
-
-def hour_number(ts):
-    """Hours since 1970-01-01 UTC: the rollup's partition value."""
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("bigint")
-
-
 class HourlyRollupWriter:
     """Loads a batch into its keyed table, then rewrites only the rollup hours it touched.
 
@@ -158,7 +135,7 @@ class HourlyRollupWriter:
 
     def __init__(self, source: KeyedTable, rollup_path: str, rows_of_batch, rollup, time_column: str = "time"):
         self.source = source
-        self.rollup_path = rollup_path.rstrip("/")
+        self.stored = HourlyRollup(source.spark, rollup_path)
         self.rows_of_batch = rows_of_batch
         self.rollup = rollup
         self.time_column = time_column
@@ -174,9 +151,7 @@ class HourlyRollupWriter:
             dates = sorted({epoch + dt.timedelta(days=h // 24) for h in hours})
             current = self.source.read(dates)
             touched = current.filter(hour_number(F.col(self.time_column)).isin(hours))
-            out = self.rollup(touched).withColumn(HOUR_PARTITION, hour_number(F.col("hour")))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(HOUR_PARTITION).parquet(self.rollup_path))
+            self.stored.write(self.rollup(touched))
         finally:
             rows.unpersist()
 
@@ -194,18 +169,3 @@ def response_rollup_writer(spark: SparkSession, metrics_path: str, rollup_path:
         return responses.metrics(decode_gateway(batch, "response"))
     return HourlyRollupWriter(metrics_table(spark, metrics_path), rollup_path, rows_of_batch,
                               response_reports.response_rollup)
-
-
-__all__ = [
-    "ActivityWriter",
-    "CatalogueWriter",
-    "HourlyRollupWriter",
-    "ResponseWriter",
-    "ToolCallWriter",
-    "activity_rollup_writer",
-    "catalogue_table",
-    "events_table",
-    "metrics_table",
-    "response_rollup_writer",
-    "tool_call_table",
-]

@@ -9,7 +9,8 @@ import pytest
 
 from eventloom.jobs.context import Loads
 from eventloom.sinks.change_log import ChangeLogTable
-from eventloom.streaming.writers import ToolCallWriter, tool_call_table
+from eventloom.sinks.targets import tool_call_table
+from eventloom.streaming.writers import ToolCallWriter
 
 DDL = "at timestamp, id string, n int"
 DAY = [dt.datetime(2026, 5, d, 12) for d in range(1, 5)]
@@ -44,6 +45,14 @@ def test_compaction_changes_no_row(spark, table):
     assert rows(table.read()) == [(3, "a", 2)]
 
 
+def test_compaction_leaves_unchanged_dates_alone(spark, table):
+    change(spark, table, 0, [(DAY[0], "a", 1)], [(DAY[2], "a", 2)])
+    table.compact()
+    written = sorted(p.name for p in Path(table._folder("bases/upto", 0)).glob("day=*"))
+    assert written == ["day=2026-05-01", "day=2026-05-03"]
+    assert rows(table.read_base()) == [(2, "b", 1), (3, "a", 2)]
+
+
 def test_unfinished_folders_are_passed_over(spark, table):
     change(spark, table, 0, [], [(DAY[2], "c", 1)])
     change(spark, table, 1, [], [(DAY[3], "d", 1)])

@@ -13,18 +13,16 @@ from builders import envelope, record, records_df
 from eventloom.jobs.context import Loads
 from eventloom.plans import activity_reports, response_reports
 from eventloom.sinks.jdbc import JdbcStagedLoad, derby_memory_url
+from eventloom.sinks.rollups import HOUR_PARTITION
+from eventloom.sinks.targets import catalogue_table, events_table, tool_call_table
 from eventloom.sources.bus import read_records, records_stream
 from eventloom.streaming import runs
 from eventloom.streaming.writers import (
-    HOUR_PARTITION,
     ActivityWriter,
     CatalogueWriter,
     ToolCallWriter,
     activity_rollup_writer,
-    catalogue_table,
-    events_table,
     response_rollup_writer,
-    tool_call_table,
 )
 from support import assert_same_rows
 
