@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.repeats import NO_ID, known_id
+from eventloom.llm.storage import stored
 from eventloom.llm.texts import Slices, chunks, flat, words
 from eventloom.llm.workers import released
 
@@ -37,9 +38,13 @@ def _overlap(part: tuple[np.ndarray, int], held: Slices) -> float:
 
 
 class ItemIndex:
-    """BM25 weights of the items' terms, each item's own full score being 1, with the largest per block of items."""
+    """BM25 weights of the items' terms, each item's own full score being 1, with the largest per block of items.
 
-    def __init__(self, ids: list[int], texts: pa.Array, block: int = 8, shingle: int = 5):
+    ``total`` and ``mean``, the number and mean length of items, and ``in_items``, how many items hold each
+    term (a table of ``term`` and ``items``), cover the whole benchmark, whatever part of it is indexed here.
+    """
+
+    def __init__(self, ids: list[int], texts: pa.Array, total: int, mean: float, in_items: pa.Table, block: int = 8, shingle: int = 5):
         terms, rows = _terms(*flat(texts))
         items = [(i, terms[a:b]) for i, a, b in zip(ids, rows[:-1], rows[1:]) if b > a]
         items.sort(key=lambda x: (len(x[1]), x[0]))
@@ -48,9 +53,10 @@ class ItemIndex:
         self.longest = max((len(w) for _, w in items), default=1)
         self.vocabulary = np.unique(np.concatenate([w for _, w in items])) if items else terms[:0]
         counts = [np.unique(np.searchsorted(self.vocabulary, w), return_counts=True) for _, w in items]
-        in_items = np.bincount(np.concatenate([t for t, _ in counts]), minlength=1) if items else np.zeros(1)
-        weight = np.log1p((len(items) - in_items + 0.5) / (in_items + 0.5))
-        mean = np.mean([len(w) for _, w in items]) if items else 1
+        known, held = in_items["term"].to_numpy().view(np.uint64), in_items["items"].to_numpy()
+        order = np.argsort(known)
+        held = held[order][np.searchsorted(known[order], self.vocabulary)]
+        weight = np.log1p((total - held + 0.5) / (held + 0.5))
         self.blocks, n_blocks = [], -(-len(items) // block)
         self.most = np.zeros((len(self.vocabulary), n_blocks), np.float32)
         for k in range(n_blocks):
@@ -108,6 +114,19 @@ class ItemIndex:
                     yield r, int(self.ids[item]), float(total[j]), *shares
 
 
+def item_terms(items: DataFrame) -> DataFrame:
+    """``part``, ``words`` (how many the item has, in its first row, else null) and ``term``, a row per different word of an item."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, at = _terms(*flat(batch["text"]))
+            for part, a, b in zip(batch["part"].to_pylist(), at[:-1], at[1:]):
+                if b > a:
+                    own = np.unique(terms[a:b]).view(np.int64)
+                    words = pa.array([int(b - a)] + [None] * (len(own) - 1), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), part, np.int32)), words, pa.array(own)], ["part", "words", "term"])
+    return items.select("part", "text").mapInArrow(released(emit), "part int, words long, term long")
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, least: float = 0.6, overlap: float = 0.8,
                    shard: int = 2048) -> DataFrame:
     """Documents that hold the text of a benchmark item.
@@ -117,20 +136,26 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, least: float = 0.6, overla
     itself would get), and all items at or above it are retrieved. Of these, a hit holds at least
     ``overlap`` of the five-word shingles of the item's question and of its answer.
 
-    The index travels to every task in shards of ``shard`` items, one pass over the documents each.
+    The index travels to every task in shards of about ``shard`` items, one pass over the documents each;
+    its weights come from the whole benchmark, so scores don't depend on the shards.
     Needs ``doc_id``, ``text`` and ``item_id``, ``text``; returns ``doc_id``, ``item_id``, ``score``,
     ``question_overlap`` and ``answer_overlap`` of the best passage, one row per pair. Null and empty texts
-    never match.
+    never match; items without an id are left out.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     known = items.filter("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text")
     shards = max(1, -(-known.count() // shard))
+    known = known.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(shards)).cast("int"))
+    terms = stored(item_terms(known), "terms")
+    total, mean = terms.agg(F.count("words"), F.coalesce(F.avg("words"), F.lit(1.0))).first()
+    in_items = terms.groupBy("term").agg(F.count("*").alias("items"), F.collect_set("part").alias("parts"))
     found = None
     for n in range(shards):
-        part = known.filter(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == n).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex(part["item_id"].to_pylist(), pa.concat_arrays(part["text"].chunks) if len(part) else pa.array([], pa.string())))
+        part = known.filter(F.col("part") == n).select("item_id", "text").toArrow()
+        texts = pa.concat_arrays(part["text"].chunks) if len(part) else pa.array([], pa.string())
+        held = in_items.filter(F.array_contains("parts", n)).select("term", "items").toArrow()
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part["item_id"].to_pylist(), texts, total, mean, held))
 
         def look(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -192,7 +192,10 @@ class Vocabulary:
 
 
 def build_vocabulary(counts: DataFrame, common: int, singles: int, endings: int) -> Vocabulary:
-    head = counts.orderBy(F.desc("n"), "word").limit(common).toPandas()
+    # How many words share a count tells which counts are among the commonest; only their words reach the driver.
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    least = sizes["n"][sizes["words"].cumsum() <= common].min() if len(sizes) else 0
+    head = counts.filter(F.col("n") >= (int(least) if least == least else 2**62)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     single = np.sort(head["word"].to_numpy()[:singles])
     by_ending = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(int(w),) for w in single], "word long")), "word", "left_anti")
     by_ending = by_ending.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).toPandas().sort_values(["n", "ending"], ascending=[False, True])
@@ -266,7 +269,7 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
     Tokens are lower-cased (A-Z) words split at ASCII white space and one end. A token's probability
     is that of its class given all tokens before it in the document, from a gated recurrent network,
     times the word's share of its class. Word counts cover all training documents and grow with them;
-    of these the ``common`` commonest travel to the tasks, and rarer words of the texts are joined with
+    of these the commonest, up to ``common``, travel to the tasks, and rarer words of the texts are joined with
     their counts. The network learns from all training documents too (see ``fit``).
 
     Training documents are those whose id's digits have a CRC-32 that leaves another remainder than 2

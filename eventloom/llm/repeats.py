@@ -9,6 +9,10 @@ and the place. Spark sorts the runs by these hashes:
 - a run whose anchor occurs in no other text has no repeated window;
 - the few that remain (text around the ends of repeated passages) are open, and the calling
   operator decides their windows one by one.
+
+The hashes are gone through in slices, one after the other, so that only one slice's rows are
+on disk at a time. Copies that meet in one task settle there and are dealt out evenly, so a
+passage that fills a third of the corpus sends few rows to the task of its hash.
 """
 
 from __future__ import annotations
@@ -21,13 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.storage import stored
-from eventloom.llm.texts import Slices, chunks, flat, words
+from eventloom.llm.texts import Slices, chunks, flat, mix, words
 from eventloom.llm.workers import released
 
 NO_ID = 2**63 - 1
 #: A place is the text's number among those of one id, the first window's start, and the count of windows.
 COUNT_BITS, START_BITS = 6, 34
 COVERED, OPEN = 0, 1
+#: Parts of the hashes that are sorted one after the other.
+SLICES = 2
+#: Set in the place of a row that is known to be covered.
+SETTLED = -2**63
 
 
 def known_id(column: str) -> Column:
@@ -80,12 +88,22 @@ def runs_of(values: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -
     return names[at[first]], slices.of(first, last - 1 + length), row, first - offsets[row], last - first
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
+def settled(name: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndarray, within: bool, part: int) -> pa.RecordBatch:
+    """The rows of one slice. Those that another of them covers are marked, and named so that they spread over all tasks."""
+    own = name % np.uint64(SLICES) == part
+    name, whole, doc, place = name[own], whole[own], doc[own], place[own]
+    order = np.lexsort((place, doc, whole, name))
+    name, whole, doc, place = name[order], whole[order], doc[order], place[order]
+    new = np.ones(len(name), bool)
+    new[1:] = (name[1:] != name[:-1]) | (whole[1:] != whole[:-1])
+    gone = ~new if within else doc != doc[new][np.cumsum(new) - 1]
+    name[gone] = mix(mix(doc[gone].view(np.uint64)) ^ place[gone].view(np.uint64))
+    place[gone] |= SETTLED
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (name, whole, doc, place)], ["name", "whole", "doc", "place"])
 
 
-def run_rows(rows: DataFrame, length: int, anchor: int, by_word: bool) -> DataFrame:
-    """One row per run: ``name``, ``whole``, ``doc``, ``place``."""
+def run_rows(rows: DataFrame, length: int, anchor: int, by_word: bool, within: bool, slice_: int) -> DataFrame:
+    """One row per run of a slice: ``name``, ``whole``, ``doc``, ``place``."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat(batch["text"])
@@ -95,9 +113,7 @@ def run_rows(rows: DataFrame, length: int, anchor: int, by_word: bool) -> DataFr
                 values, at = symbols(part_data, offsets[low:high + 1] - offsets[low], by_word)
                 name, whole, row, start, count = runs_of(values, at, length, anchor)
                 place = (part[low + row] << (COUNT_BITS + START_BITS)) | (start << COUNT_BITS) | count
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(name), _signed(whole), pa.array(doc[low + row]), pa.array(place)],
-                    ["name", "whole", "doc", "place"])
+                yield settled(name, whole, doc[low + row], place, within, slice_)
     return rows.mapInArrow(released(emit), "name long, whole long, doc long, place long")
 
 
@@ -150,7 +166,10 @@ def judged(rows: DataFrame, within: bool) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            for doc, place, kind in state.judge(*(batch[k].to_numpy() for k in ("name", "whole", "doc", "place"))):
+            name, whole, doc, place = (batch[k].to_numpy() for k in ("name", "whole", "doc", "place"))
+            known = place < 0
+            left = [x[~known] for x in (name, whole, doc, place)]
+            for doc, place, kind in [(doc[known], place[known] - SETTLED, COVERED), *(state.judge(*left) if len(left[0]) else ())]:
                 if len(doc):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(doc), pa.array(place), pa.array(np.full(len(doc), kind, np.int8))],
@@ -165,10 +184,11 @@ def spans(part: int, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (listed >> COUNT_BITS) & (2**START_BITS - 1), listed & (2**COUNT_BITS - 1)
 
 
-def open_windows(rows: DataFrame, found: DataFrame, by_word: bool,
+def open_windows(rows: DataFrame, found: DataFrame, by_word: bool, within: bool, slice_: int,
                  names: Callable[[Slices, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """One row per window of an open run, with the two hashes that ``names`` gives its start."""
+    """One row per window of an open run, with the two hashes that ``names`` gives its start; one slice of them."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             data, offsets = flat(batch["text"])
             for i in range(batch.num_rows):
@@ -182,9 +202,13 @@ def open_windows(rows: DataFrame, found: DataFrame, by_word: bool,
                 at = np.repeat(start, count) + steps
                 name, whole = names(Slices(values), at)
                 place = (part << (COUNT_BITS + START_BITS)) | (at << COUNT_BITS) | 1
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(name), _signed(whole), pa.array(np.full(len(at), doc)), pa.array(place)],
-                    ["name", "whole", "doc", "place"])
+                held.append((name, whole, np.full(len(at), doc), place))
+                size += len(at)
+                if size > 1 << 18:
+                    yield settled(*map(np.concatenate, zip(*held)), within, slice_)
+                    held, size = [], 0
+        if held:
+            yield settled(*map(np.concatenate, zip(*held)), within, slice_)
     return (rows.join(found.filter("size(open) > 0").select("doc", F.col("open").alias("places")), "doc")
             .mapInArrow(released(emit), "name long, whole long, doc long, place long"))
 
@@ -195,10 +219,16 @@ def repeated_places(rows: DataFrame, length: int, anchor: int, by_word: bool, wi
     def listed(kind: int) -> Column:
         return F.collect_list(F.when(F.col("kind") == kind, F.col("place")))
 
-    found = stored(judged(run_rows(rows, length, anchor, by_word), within).groupBy("doc").agg(
-        listed(COVERED).alias("covered"), listed(OPEN).alias("open")), "runs")
-    single = stored(judged(open_windows(rows, found, by_word, names), within).filter(F.col("kind") == COVERED)
-                    .groupBy("doc").agg(F.collect_list("place").alias("single")), "windows")
+    def every(parts: list[DataFrame], *columns: str) -> DataFrame:
+        together = parts[0]
+        for part in parts[1:]:
+            together = together.unionAll(part)
+        return together.groupBy("doc").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in columns))
+
+    found = stored(every([stored(judged(run_rows(rows, length, anchor, by_word, within, k), within).groupBy("doc").agg(
+        listed(COVERED).alias("covered"), listed(OPEN).alias("open")), "runs") for k in range(SLICES)], "covered", "open"), "found")
+    single = every([stored(judged(open_windows(rows, found, by_word, within, k, names), within).filter(F.col("kind") == COVERED)
+                           .groupBy("doc").agg(F.collect_list("place").alias("single")), "windows") for k in range(SLICES)], "single")
     return (found.filter("size(covered) > 0").select("doc", "covered").join(single, "doc", "full")
             .select("doc", F.concat(F.coalesce("covered", F.array()), F.coalesce("single", F.array())).alias("places")))
 

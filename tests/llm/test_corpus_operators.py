@@ -233,3 +233,30 @@ def test_empty_tables(docs, spark):
                    link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")),
                    score_quality(none, spark.createDataFrame([], "doc_id long, quality int"))):
         assert result.count() == 0
+
+
+def test_benchmark_scores_do_not_depend_on_the_parts_of_the_index(spark):
+    draw = random.Random(9)
+    items = [(i, sentence(draw, 24)) for i in range(60)]
+    texts = [(i, f"{sentence(draw, 15)} {t} {sentence(draw, 15)}") for i, t in items[::3]] + [(900 + i, sentence(draw, 60)) for i in range(20)]
+    docs, items_table = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    words = {i: t.lower().split() for i, t in items}
+    held = Counter(w for t in words.values() for w in set(t))
+
+    def weights(i):
+        n = Counter(words[i])
+        return {w: math.log1p((len(items) - held[w] + 0.5) / (held[w] + 0.5)) * k * 2.2 / (k + 1.2) for w, k in n.items()}
+
+    got = [{(r.doc_id, r.item_id): round(r.score, 5) for r in benchmark_hits(docs, items_table, shard=shard).collect()} for shard in (2048, 7)]
+    assert got[0] == got[1] and set(got[0]) == {(i, i) for i, _ in items[::3]}
+    near = {(d, i): round(benchmark, 4) for d, t in texts for i in words
+            if (benchmark := sum(v for w, v in weights(i).items() if w in t.lower().split()) / sum(weights(i).values())) >= 0.6 and items[i][1] in t}
+    assert set(near) == set(got[0]) and all(abs(near[k] - got[0][k]) < 1e-3 for k in near)
+
+
+def test_a_passage_in_every_document_is_cut_from_all_but_the_first(spark):
+    draw = random.Random(6)
+    common = "this made up line stands in each and every one of these short texts, again and again. "
+    data = [(i, common * 3 + sentence(draw, 30)) for i in range(300)]
+    left = {r.doc_id: r for r in drop_repeated_spans(spark.createDataFrame(data, "doc_id long, text string").repartition(7)).collect()}
+    assert left[0].n_removed == 0 and all(r.n_removed >= 3 * len(common) for i, r in left.items() if i)
