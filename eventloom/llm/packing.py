@@ -19,8 +19,8 @@ from eventloom.llm.workers import released
 _encoders: dict[int, WordEncoder] = {}
 
 
-def pieces_of(docs: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
-    """Each document's ids and ``end_id``, cut into pieces of ``window`` ids and a shorter last one."""
+def pieces_of(docs: DataFrame, definition: str, window: int, end_id: int, with_ids: bool) -> DataFrame:
+    """Each document's ids and ``end_id``, cut into pieces of ``window`` ids and a shorter last one; the ids only on request."""
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,10 +41,15 @@ def pieces_of(docs: DataFrame, definition: str, window: int, end_id: int) -> Dat
                         crc = zlib.crc32(held[4 * (first + start):4 * (first + min(stop, total - 1))])
                         rows.append((a + i, start, stop - start, zlib.crc32(tail, crc) if stop == total else crc, total))
                 row, *rest = (np.array(x, np.int64) for x in zip(*rows))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), *map(pa.array, rest)],
-                                                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        released(emit), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+                columns = [batch["doc_id"].take(pa.array(row)), *map(pa.array, rest)]
+                if with_ids:
+                    # Pieces follow each other, so their ids are one run, cut by the lengths.
+                    cuts = np.concatenate([[0], np.cumsum(rest[1])]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(cuts, np.insert(ids, at[1:], end_id).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, names)
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    names = [c.split()[0] for c in schema.split(", ")]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(released(emit), schema)
 
 
 def length_bins(window: int) -> np.ndarray:
@@ -131,7 +136,7 @@ def plan(histogram: np.ndarray, bins: np.ndarray, window: int) -> list[tuple[int
     return out
 
 
-def pack_documents(docs: DataFrame, definition: str, window: int = 4096, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, definition: str, window: int = 4096, end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Says where each piece of each tokenised document goes so that sequences of ``window`` ids have little padding.
 
     Documents longer than the window fill sequences of their own; what is left of them and shorter
@@ -141,13 +146,13 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 4096, end_id:
 
     ``definition`` is the JSON text of a tokenizer (see ``WordEncoder``). Needs ``doc_id`` and ``text``;
     returns per piece ``doc_id``, ``start`` and ``length`` in the document's ids, ``ids_crc32`` (of the
-    ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset``. Null and empty
-    texts have the end id alone. Rows with equal ids are packed each for itself.
+    ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset``, and
+    with ``with_ids`` the piece's ``ids``. Null and empty texts have the end id alone. Rows with equal ids are packed each for itself.
     """
     bins = length_bins(window)
-    pieces = pieces_of(docs, definition, window, end_id).withColumn(
+    pieces = pieces_of(docs, definition, window, end_id, with_ids).withColumn(
         "bin", F.expr(f"array_position(transform(array({', '.join(map(str, bins))}), u -> u >= length), true)").cast("int") - 1)
-    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    whole = pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
     shares = max(1, pieces.count() // 100_000)
     pieces = pieces.withColumn("share", F.pmod(F.xxhash64("piece"), F.lit(shares)).cast("int"))
     counts = pieces.groupBy("bin", "share").count()
@@ -182,4 +187,5 @@ def pack_documents(docs: DataFrame, definition: str, window: int = 4096, end_id:
 
     placed = ranked.mapInArrow(released(place), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, piece long, sequence_id long")
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).drop("piece")
+    placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0)))
+    return (placed.join(whole.select("piece", "ids"), "piece") if with_ids else placed).drop("piece")
