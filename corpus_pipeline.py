@@ -1,8 +1,8 @@
 """Turns the documents table into packed training sequences in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the tables' folder,
-and all but the last return documents with the same columns and ``row_number``. Rows are told apart
-by this number, since ids can be null or repeated.
+and all but the last return documents with the same columns. Ids may be null or repeated, and
+further columns may have any names.
 """
 
 from __future__ import annotations
@@ -20,54 +20,55 @@ from eventloom.llm.suffix_ranks import drop_repeated_spans
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Adds a stored ``row_number`` that no two rows share and that grows with the id; null ids come last."""
-    if "row_number" in docs.columns:
-        return docs
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    return stored(ordered.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    """Each whole ``row`` with a ``number`` that no two share and that grows with the id; null ids come last.
 
+    The ids themselves serve where all rows have one of their own. Otherwise the rows are sorted and stored.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs.select(F.col("doc_id").cast("long").alias("number"), F.struct("*").alias("row"))
+    ordered = docs.select(F.struct("*").alias("row")).orderBy(F.asc_nulls_last("row.doc_id"), F.xxhash64("row.text"))
+    return stored(ordered.select(F.monotonically_increasing_id().alias("number"), "row"), "numbered")
 
-def by_number(docs: DataFrame) -> DataFrame:
+
+def texts(rows: DataFrame) -> DataFrame:
     """Number and text of each row, the number in the place of the id."""
-    return docs.select(F.col("row_number").alias("doc_id"), "text")
+    return rows.select(F.col("number").alias("doc_id"), "row.text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents whose language can be told and names it in ``lang``."""
-    docs = numbered(docs)
-    found = identify_languages(docs.select(F.col("row_number").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")))
-    found = found.filter("accepted").select("id", "language")
-    return (docs.join(found, docs["row_number"] == found["id"])
-            .select(*(F.col("language").alias(c) if c == "lang" else docs[c] for c in docs.columns)))
+    rows = numbered(docs)
+    found = identify_languages(rows.select(F.col("number").alias("id"), "row.text", F.col("row.lang").alias("declared"), F.col("row.source").alias("host")))
+    known = found.filter("accepted").select(F.col("id").alias("number"), "language")
+    return rows.join(known, "number").select(F.col("row").withField("lang", F.col("language")).alias("row")).select("row.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the first row, by id, of each group of near copies."""
-    docs = numbered(docs)
-    kept = simhash_components(by_number(docs)).filter("doc_id = component_id").select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, docs["row_number"] == kept["kept"], "left_semi")
+    rows = numbered(docs)
+    kept = simhash_components(texts(rows)).filter("doc_id = component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts spans of 50 bytes that an earlier row also holds; documents left blank go."""
-    docs = numbered(docs)
-    left = drop_repeated_spans(by_number(docs)).select(F.col("doc_id").alias("number"), F.col("text").alias("left"))
-    rest = docs.drop("text", "n_chars")
-    joined = left.filter("trim(left) != ''").join(rest, left["number"] == rest["row_number"])
-    values = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
-    return joined.select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
+    rows = numbered(docs)
+    left = drop_repeated_spans(texts(rows)).filter("trim(text) != ''").select(F.col("doc_id").alias("number"), F.col("text").alias("left"))
+    rest = rows.select("number", F.col("row").dropFields("text").alias("row"))
+    whole = F.col("row").withField("text", F.col("left")).withField("n_chars", F.length("left").cast("long"))
+    return rest.join(left, "number").select(whole.alias("row")).select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold the text of a benchmark item."""
-    docs = numbered(docs)
-    leaks = benchmark_hits(by_number(docs), table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, docs["row_number"] == leaks["leak"], "left_anti")
+    rows = numbered(docs)
+    leaks = benchmark_hits(texts(rows), table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("number")).distinct()
+    return rows.join(leaks, "number", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Lays the tokenised documents out in training sequences."""
-    return pack_documents(docs, tokenizer_definition())
+    """Lays the tokenised documents out in training sequences: the ids of every piece, its sequence and its place there."""
+    return pack_documents(docs, tokenizer_definition(), with_ids=True)
 
 
 STAGES = [
