@@ -73,15 +73,22 @@ def close_pairs(a: np.ndarray, b: np.ndarray, bits: int) -> tuple[np.ndarray, np
     return i[near], j[near]
 
 
+def _spanning(n: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same members as the given ones do, one per member at most."""
+    root = smallest_reached(n, i, j)
+    moved = np.flatnonzero(root != np.arange(n))
+    return moved, root[moved]
+
+
 def _linked(prints: np.ndarray, ids: np.ndarray, side: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the tile's members as all their close pairs do, one per member at most."""
+    """Links that join the tile's members as all their close pairs do; only 256 rows' pairs are held at a time."""
     low, high = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-    columns = high if len(high) else low
-    found = [close_pairs(prints[low[at:at + 256]], prints[columns], bits) for at in range(0, len(low), 256)]
-    i = np.concatenate([low[256 * k + x] for k, (x, _) in enumerate(found)])
-    root = smallest_reached(len(prints), i, columns[np.concatenate([y for _, y in found])])
-    moved = np.flatnonzero(root != np.arange(len(prints)))
-    return ids[moved], ids[root[moved]]
+    columns, links = high if len(high) else low, []
+    for at in range(0, len(low), 256):
+        i, j = close_pairs(prints[low[at:at + 256]], prints[columns], bits)
+        links.append(_spanning(len(prints), low[at + i], columns[j]))
+    i, j = _spanning(len(prints), *map(np.concatenate, zip(*links)))
+    return ids[i], ids[j]
 
 
 def simhash_components(docs: DataFrame, shingle: int = 3, bits: int = 3, block: int = 2048) -> DataFrame:

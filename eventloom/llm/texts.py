@@ -63,18 +63,22 @@ class Slices:
     def __init__(self, symbols: np.ndarray):
         global _powers
         n = len(symbols)
+        self.powers = _powers
         if len(_powers[0]) <= n:
-            up, down = np.full(2 * n + 1, _BASE, np.uint64), np.full(2 * n + 1, _INVERSE, np.uint64)
+            up, down = np.full(n + n // 4 + 1, _BASE, np.uint64), np.full(n + n // 4 + 1, _INVERSE, np.uint64)
             up[0] = down[0] = 1
-            _powers = np.multiply.accumulate(up), np.multiply.accumulate(down)
+            self.powers = np.multiply.accumulate(up), np.multiply.accumulate(down)
+            # Those for very long texts would take up the worker's memory for good.
+            if n <= 1 << 20:
+                _powers = self.powers
         values = _SYMBOLS[symbols] if symbols.dtype == np.uint8 else symbols
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values * _powers[0][:n], out=self.sums[1:])
+        np.cumsum(values * self.powers[0][:n], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * _powers[1][starts])
+        return mix((self.sums[ends] - self.sums[starts]) * self.powers[1][starts])
 
     def every(self, length: int) -> np.ndarray:
         """Of each slice of this length, by its start."""
         n = len(self.sums) - length
-        return mix((self.sums[length:] - self.sums[:n]) * _powers[1][:n])
+        return mix((self.sums[length:] - self.sums[:n]) * self.powers[1][:n])
