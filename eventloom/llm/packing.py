@@ -14,20 +14,16 @@ from pyspark.sql import functions as F
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import chunks, flat
 from eventloom.llm.tokens import WordEncoder
-from eventloom.llm.workers import released
-
-_encoders: dict[int, WordEncoder] = {}
+from eventloom.llm.workers import released, remember
 
 
 def pieces_of(docs: DataFrame, definition: str, window: int, end_id: int, with_ids: bool) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``window`` ids and a shorter last one; the ids only on request."""
     sent = docs.sparkSession.sparkContext.broadcast(definition)
+    name = f"encoder {zlib.crc32(definition.encode())}"
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(sent.value)
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(sent.value)
-        encoder = _encoders[key]
+        encoder = remember(name, lambda: WordEncoder(sent.value))
         tail = np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             _, offsets = flat(batch["text"])
@@ -49,7 +45,7 @@ def pieces_of(docs: DataFrame, definition: str, window: int, end_id: int, with_i
                 yield pa.RecordBatch.from_arrays(columns, names)
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(released(emit), schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(released(emit, keep=name), schema)
 
 
 def length_bins(window: int) -> np.ndarray:

@@ -45,7 +45,7 @@ class WordEncoder:
         plain = pc.replace_substring_regex(plain, r"([\p{L}\p{N}])([!-&(-/:-@\[-`{-~])", r"\1 \2")
         lists = pc.ascii_split_whitespace(plain)
         coded = lists.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
+        ids = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         code = coded.indices.to_numpy()

@@ -7,12 +7,31 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
+_remembered: dict[str, object] = {}
+
 Emit = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def released(emit: Emit) -> Emit:
-    """The same function for ``mapInArrow``, which hands freed memory back to the system once its task ends."""
+def remember(name: str, make: Callable[[], object]) -> object:
+    """What an earlier task of this worker left under ``name``, or else a new one for it and the next tasks."""
+    if name not in _remembered:
+        _remembered[name] = make()
+    return _remembered[name]
+
+
+def forget(keep: str) -> None:
+    for name in set(_remembered) - {keep}:
+        del _remembered[name]
+
+
+def released(emit: Emit, keep: str = "") -> Emit:
+    """The same function for ``mapInArrow``, which hands freed memory back to the system once its task ends.
+
+    Of what earlier tasks remembered, it finds only ``keep``; the rest makes room.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark sends this function by value; the memory is the worker's own only behind functions of this module.
+        forget(keep)
         try:
             yield from emit(batches)
         finally:
