@@ -23,30 +23,42 @@ FOLD, HELD_OUT = 7, 2
 
 @dataclass
 class Recurrent:
-    """A gated recurrent network over word classes. Its parts are the weights by name."""
+    """A gated recurrent network over word classes. Its parts are the weights by name.
+
+    Those read from a class and from the state come in three layers: how much to keep, how much of the old state
+    the new one sees, and the new state.
+    """
 
     parts: dict[str, np.ndarray]
 
     @classmethod
     def fresh(cls, classes: int, width: int, seed: int = 0) -> Recurrent:
         draw = np.random.default_rng(seed)
-        parts = {"into": draw.normal(0, 0.1, (classes, 3 * width)), "state": draw.normal(0, width**-0.5, (width, 3 * width)),
+        parts = {"into": draw.normal(0, 0.1, (3, classes, width)), "state": draw.normal(0, width**-0.5, (3, width, width)),
                  "out": draw.normal(0, 0.1, (width, classes)), "bias": np.zeros(classes)}
         return cls({k: v.astype(np.float32) for k, v in parts.items()})
 
     def step(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state after reading a class per lane, with what the backward pass needs."""
-        n = h.shape[1]
-        x, s = self.parts["into"][before], h @ self.parts["state"]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * n] + s[:, :2 * n])))
-        keep, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n:] + reset * s[:, 2 * n:])
-        return new + keep * (h - new), keep, reset, new, s[:, 2 * n:]
-
-    def log_chances(self, h: np.ndarray) -> np.ndarray:
-        scores = h @ self.parts["out"] + self.parts["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        x, s = self.parts["into"].take(before, axis=1), h @ self.parts["state"]
+        keep, reset = 1 / (1 + np.exp(-(x[:2] + s[:2])))
+        new = np.tanh(x[2] + reset * s[2])
+        return new + keep * (h - new), keep, reset, new, s[2]
+
+    def scores(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A score per class for each state, small enough for ``exp``, and the states with a constant input for the bias."""
+        h = np.hstack([h, np.ones((len(h), 1), np.float32)])
+        out = np.vstack([self.parts["out"], self.parts["bias"]])
+        scores = h @ out
+        # States lie between -1 and 1, which bounds the scores; the rows' own maxima are needed beyond that only.
+        if np.abs(out).sum(axis=0).max() > 60:
+            scores -= scores.max(axis=1, keepdims=True)
+        return scores, h
+
+    def log_chances(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
+        scores, _ = self.scores(h)
+        own = scores[np.arange(len(target)), target]
+        return own - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
 
     def gradients(self, before: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Mean gradient over one window (steps x lanes), cut off at its start, and the state at its end."""
@@ -55,32 +67,32 @@ class Recurrent:
             h, *rest = self.step(b, h)
             states.append(h)
             kept.append(rest)
-        top = np.concatenate(states[1:])
-        error = top @ self.parts["out"] + self.parts["bias"]
-        np.exp(error - error.max(axis=1, keepdims=True), out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), target.ravel()] -= 1
-        error /= len(error)
-        out = {k: np.zeros_like(v) for k, v in self.parts.items()}
-        out["out"], out["bias"] = top.T @ error, error.sum(axis=0)
+        error, top = self.scores(np.concatenate(states[1:]))
+        np.exp(error, out=error)
+        error *= 1 / (len(error) * (error @ np.ones(error.shape[1], np.float32)))[:, None]
+        error[np.arange(len(error)), target.ravel()] -= np.float32(1 / len(error))
+        out, slope = {}, top.T @ error
+        out["out"], out["bias"] = slope[:-1], slope[-1]
         from_out = (error @ self.parts["out"].T).reshape(len(before), *h.shape)
         back = np.zeros_like(h)
-        n = h.shape[1]
-        slopes = np.empty((*before.shape, 4 * n), np.float32)
+        slopes = np.empty((4, *before.shape, h.shape[1]), np.float32)
+        into_state = np.ascontiguousarray(self.parts["state"].transpose(0, 2, 1))
         for t in range(len(before) - 1, -1, -1):
             keep, reset, new, inner = kept[t]
             back = back + from_out[t]
             d_new = back * (1 - keep) * (1 - new**2)
             d_keep = back * (states[t] - new) * keep * (1 - keep)
             d_reset = d_new * inner * reset * (1 - reset)
-            slopes[t, :, :n], slopes[t, :, n:2 * n], slopes[t, :, 2 * n:3 * n], slopes[t, :, 3 * n:] = d_keep, d_reset, d_new * reset, d_new
-            back = back * keep + slopes[t, :, :3 * n] @ self.parts["state"].T
-        slopes = slopes.reshape(-1, 4 * n)
-        out["state"] = np.concatenate(states[:-1]).T @ slopes[:, :3 * n]
-        read = np.zeros((len(slopes), len(out["into"])), np.float32)
-        read[np.arange(len(read)), before.ravel()] = 1
-        into = read.T @ slopes
-        out["into"] = np.hstack([into[:, :2 * n], into[:, 3 * n:]])
+            slopes[0, t], slopes[1, t], slopes[2, t], slopes[3, t] = d_keep, d_reset, d_new * reset, d_new
+            back = back * keep + (slopes[:3, t] @ into_state).sum(axis=0)
+        slopes = slopes.reshape(4, -1, h.shape[1])
+        out["state"] = np.concatenate(states[:-1]).T @ slopes[:3]
+        # The rows of each class lie together once sorted, so each class takes one sum.
+        read = before.ravel().astype(np.uint16)
+        order, ends = np.argsort(read, kind="stable"), np.cumsum(np.bincount(read, minlength=len(self.parts["bias"])))
+        sorted_slopes, ones = np.hstack([slopes[k].take(order, axis=0) for k in (0, 1, 3)]), np.ones(len(read), np.float32)
+        into = np.array([ones[a:b] @ sorted_slopes[a:b] for a, b in zip(np.append(0, ends), ends)])
+        out["into"] = into.reshape(len(into), 3, -1).transpose(1, 0, 2)
         return out, h
 
 
@@ -103,7 +115,7 @@ def learn(model: Recurrent, blocks: Iterator[np.ndarray], rate: float, window: i
         length = -(-len(tokens) // count)
         at = np.arange(count) * (len(tokens) - length) // max(1, count - 1) + np.arange(length)[:, None]
         before, target = np.append(END, tokens)[at], tokens[at]
-        h = np.zeros((count, model.parts["state"].shape[0]), np.float32)
+        h = np.zeros((count, model.parts["state"].shape[-1]), np.float32)
         for low in range(0, length, window):
             slopes, h = model.gradients(before[low:low + window], target[low:low + window], h)
             n += 1
@@ -122,7 +134,7 @@ def class_log10(model: Recurrent, classes: np.ndarray, offsets: np.ndarray, wind
     length, out = np.diff(offsets), np.zeros(len(offsets) - 1)
     order, going = lanes(length)
     base = offsets[:-1][order]
-    h, before = np.zeros((len(order), model.parts["state"].shape[0]), np.float32), np.full(len(order), END)
+    h, before = np.zeros((len(order), model.parts["state"].shape[-1]), np.float32), np.full(len(order), END)
     for at in range(0, len(going), window):
         states, targets, lane = [], [], []
         for t in range(at, min(len(going), at + window)):
@@ -132,17 +144,21 @@ def class_log10(model: Recurrent, classes: np.ndarray, offsets: np.ndarray, wind
             states.append(h)
             targets.append(before)
             lane.append(order[:n])
-        target, chances = np.concatenate(targets), model.log_chances(np.concatenate(states))
-        out += np.bincount(np.concatenate(lane), chances[np.arange(len(target)), target], len(out))
+        out += np.bincount(np.concatenate(lane), model.log_chances(np.concatenate(states), np.concatenate(targets)), len(out))
     return out / np.log(10)
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending (last two bytes) of each lower-cased word, and the rows' offsets."""
-    data = _LOWER[data]
-    starts, ends, rows = words(data, offsets)
-    last = data[ends - 1].astype(np.int64)
-    return Slices(data).of(starts, ends).view(np.int64), (data[np.maximum(starts, ends - 2)].astype(np.int64) << 8) | last, rows
+    hashes, endings, rows, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], 0
+    for a, b in chunks(offsets):
+        part = _LOWER[data[offsets[a]:offsets[b]]]
+        starts, ends, at = words(part, offsets[a:b + 1] - offsets[a])
+        hashes.append(Slices(part).of(starts, ends).view(np.int64))
+        endings.append((part[np.maximum(starts, ends - 2)].astype(np.int64) << 8) | part[ends - 1])
+        rows.append(n + at[1:])
+        n += len(starts)
+    return np.concatenate(hashes), np.concatenate(endings), np.concatenate(rows)
 
 
 def _tally(row: np.ndarray, word: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
@@ -157,12 +173,9 @@ def word_counts(rows: DataFrame) -> DataFrame:
     """``word`` (64-bit hash), ``ending`` and ``n`` over all texts, summed in the tasks before the shuffle."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = flat(batch["text"])
-            parts = [_tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])[:2] for a, b in chunks(offsets)]
-            if parts:
-                word, ending = map(np.concatenate, zip(*parts))
-                name, first, n = np.unique(word, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(ending[first]), pa.array(n)], ["word", "ending", "n"])
+            word, ending, _ = _tokens(*flat(batch["text"]))
+            name, first, n = np.unique(word, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(ending[first]), pa.array(n)], ["word", "ending", "n"])
     return (rows.select("text").mapInArrow(released(emit), "word long, ending long, n long")
             .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
 
@@ -219,7 +232,7 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, ends: int, width: int = 32, ra
     seen = vocabulary.weight.copy()
     seen[END] += ends
     seen[1:1 + len(vocabulary.singles)] += vocabulary.counts[np.searchsorted(vocabulary.words, vocabulary.singles)]
-    model.parts["bias"][:] = np.log(seen)
+    model.parts["bias"][:] = np.log(seen / seen.sum())
     names, shapes = list(model.parts), [v.shape for v in model.parts.values()]
     cuts = np.cumsum([v.size for v in model.parts.values()])[:-1]
     groups = max(1, int(texts.rdd.getNumPartitions() ** 0.5))

@@ -192,6 +192,31 @@ def test_network_learns_from_every_training_document(spark, monkeypatch):
     assert got.train_tokens > 4 * 3000 and seen.value == 2 * got.train_tokens
 
 
+def test_network_slopes_and_gain_over_word_counts(spark):
+    draw = np.random.default_rng(5)
+    model = language_model.Recurrent({k: 3 * v + 0.1 for k, v in language_model.Recurrent.fresh(7, 5).parts.items()})
+    before, target, start = draw.integers(0, 7, (6, 4)), draw.integers(0, 7, (6, 4)), np.zeros((4, 5), np.float32)
+
+    def loss():
+        h, out = start, 0.0
+        for b, t in zip(before, target):
+            h = model.step(b, h)[0]
+            out -= float(model.log_chances(h, t).sum())
+        return out / before.size
+
+    slopes, _ = model.gradients(before, target, start)
+    for name, part in model.parts.items():
+        for at in [tuple(draw.integers(0, part.shape)) for _ in range(6)]:
+            part[at] += 0.01
+            up = loss()
+            part[at] -= 0.02
+            assert slopes[name][at] == pytest.approx((up - loss()) / 0.02, abs=1e-3)
+            part[at] += 0.01
+    texts = spark.range(0, 2000, 1, 1).selectExpr("id doc_id", "repeat(concat('river ', id % 7, ' stone '), 20) text")
+    unseen = [r for r in score_documents(texts, common=20, singles=9, endings=6).collect() if r.held_out]
+    assert len(unseen) > 200 and sum(r.score for r in unseen) > 0.5 * sum(r.base_score for r in unseen)
+
+
 def test_benchmark_items_are_found_and_clean_texts_are_not(spark, docs):
     item = "which bridge crosses the slow northern water near the old mill the answer is the narrow iron one"
     leaked = spark.createDataFrame([(100, f"Before it {item.upper()} and after", "", ""), (101, item[:40], "", "")], DOCS)
