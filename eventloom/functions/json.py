@@ -39,6 +39,14 @@ def json_text_if_object(text: Column) -> Column:
     return F.when(is_json_object(text), text)
 
 
+def json_in_order(text: Column) -> Column:
+    """JSON text without white space and with members in name order, so that equal values are equal text.
+
+    Text that is not JSON is returned as it is.
+    """
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+
+
 def whole_number_members(text: Column) -> Column:
     """Map of the members of a JSON object whose values are whole numbers.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventloom.jobs.context import Loads
 from eventloom.jobs.warehouse import Warehouse
+from eventloom.operators import tool_calls
 from eventloom.plans import activity_reports as ar
 from eventloom.plans import bus_audits as ba
 from eventloom.plans import combined_reports as cr
@@ -216,6 +217,10 @@ def cache_cost_audit(spark: SparkSession, root: str) -> DataFrame:
     return rr.cache_cost_audit(Loads(spark, root).metrics())
 
 
+def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return rr.peak_concurrency(Loads(spark, root).metrics())
+
+
 # Tool-call and catalogue reports
 
 
@@ -283,6 +288,13 @@ def tool_round_trip_overhead(spark: SparkSession, root: str) -> DataFrame:
     return tr.tool_round_trip_overhead(Loads(spark, root).tool_calls())
 
 
+def tool_name_map(spark: SparkSession, root: str) -> DataFrame:
+    """Server and tool behind each gateway tool name, from the sightings of the gateway records alone."""
+    sightings = tool_calls.admitted_rows(Loads(spark, root).decoded_gateway("tool_call"))
+    return tr.tool_name_map(staged(sightings.select("tenant_id", "tool_call_id", "observed_by", "event_id",
+                                                    "server_id", "tool_name"), "sightings"))
+
+
 def tenant_daily_usage(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
     return tr.tenant_daily_usage(loads.metrics(), loads.tool_calls())
@@ -355,6 +367,15 @@ def metrics_raw_backfill(spark: SparkSession, root: str) -> DataFrame:
     return rr.raw_backfill(Loads(spark, root).tables.stored_metrics)
 
 
+def metrics_replay_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Replays the stored responses and counts what would change; writes each differing value and logs where."""
+    stored = Tables(spark, root).stored_metrics
+    path = f"{run_folder(spark, 'metrics-replay')}/differences"
+    rr.replay_differences(stored).write.parquet(path)
+    log.info("metrics replay: differing values are in %s", path)
+    return rr.replay_summary(spark.read.parquet(path), stored.count())
+
+
 def flow_timeline(spark: SparkSession, root: str) -> DataFrame:
     loads = Loads(spark, root)
     return cr.flow_timeline(loads.metrics(), loads.tool_calls())

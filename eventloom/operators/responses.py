@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.config import COST_TOLERANCE_USD, RESPONSE_TYPE
 from eventloom.functions.text import empty_to_null, int_or_null, uuid_or_null
-from eventloom.operators.envelopes import envelope_time, route
+from eventloom.operators.envelopes import RESPONSE_ENVELOPE, decode, envelope_time, route
 from eventloom.operators.keys import ARRIVAL_ORDER, first_per_key
 from eventloom.sources.bus import RECORD_ID
 
@@ -90,6 +90,20 @@ METRICS_COLUMNS = [
 ]
 
 
+def replayed(stored: DataFrame) -> DataFrame:
+    """Reads the raw text of stored metrics rows again by today's column rules, rejecting none.
+
+    Returns the structs ``stored`` (the row as it is) and ``replayed``. Without a valid time in the
+    envelope the stored time stands; where ``raw`` is no JSON object every other replayed column is NULL.
+    """
+    nowhere = [F.lit(None).cast(t).alias(c) for c, t in (("topic", "string"), ("partition", "int"), ("offset", "bigint"))]
+    records = stored.select(*nowhere, F.col("time").alias("timestamp"), F.col("raw").cast("binary").alias("value"),
+                            F.struct("*").alias("stored"))
+    return (decode(records, RESPONSE_ENVELOPE, keep=["stored"])
+            .withColumn("env", F.when(F.col("is_object"), F.col("env")))
+            .select("stored", F.struct(*_metric_columns()).alias("replayed")))
+
+
 def waste_and_cost() -> tuple[Column, Column]:
     """Waste sum and total cost, absent values as 0."""
     def amount(name: str) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.config import COST_TOLERANCE_USD
-from eventloom.functions.json import whole_number_members
-from eventloom.functions.times import seconds_between, utc_date, utc_hour
+from eventloom.functions.json import json_in_order, whole_number_members
+from eventloom.functions.times import MICROS_PER_HOUR, seconds_between, utc_date, utc_hour
 from eventloom.operators.envelopes import TOKEN_ACCOUNTING
 from eventloom.operators.responses import (
     AGENT_COLUMNS,
@@ -17,6 +17,7 @@ from eventloom.operators.responses import (
     DECOMPOSITION_USD,
     METRICS_COLUMNS,
     WORKFLOW_DRIFT_COLUMNS,
+    replayed,
 )
 
 
@@ -301,3 +302,70 @@ def raw_backfill(metrics: DataFrame) -> DataFrame:
         return (F.coalesce(F.col(name), sent) if name in metrics.columns else sent).alias(name)
     added = [c for c in promoted if c not in metrics.columns]
     return parsed.select(*[filled(c) if c in promoted else F.col(c) for c in metrics.columns], *map(filled, added))
+
+
+REPLAYED_COLUMNS = [c for c in METRICS_COLUMNS if c != "raw"]
+
+
+def replay_differences(stored_metrics: DataFrame) -> DataFrame:
+    """Every stored value that today's column rules read differently from the row's raw text.
+
+    One row per stored row and column, with the row's key and both values as text. Text compares
+    exactly, ``tags`` as parsed JSON and numbers by value; a column that the table lacks counts as NULL.
+    """
+    def difference(name: str) -> Column:
+        new = F.col("replayed")[name]
+        old = F.col("stored")[name] if name in stored_metrics.columns else F.lit(None).cast("string")
+        same = (json_in_order(old).eqNullSafe(json_in_order(new)) if name == "tags" else old.eqNullSafe(new))
+        return F.when(~same, F.struct(F.lit(name).alias("column_name"), old.cast("string").alias("stored_value"),
+                                      new.cast("string").alias("replayed_value")))
+    key = [F.col("stored")[c].alias(c) for c in ("time", "tenant_id", "response_event_id")]
+    found = F.array_compact(F.array(*map(difference, REPLAYED_COLUMNS)))
+    return replayed(stored_metrics).select(*key, F.inline(found))
+
+
+def replay_summary(differences: DataFrame, rows: int) -> DataFrame:
+    """Per metrics column, how many of ``rows`` stored values a replay keeps, fills, loses or changes."""
+    columns = differences.sparkSession.createDataFrame([(c,) for c in REPLAYED_COLUMNS], "column_name string")
+    old, new = F.col("stored_value").isNull(), F.col("replayed_value").isNull()
+    kinds = {"filled": old & ~new, "lost": ~old & new, "changed": ~old & ~new}
+    counted = differences.groupBy("column_name").agg(*[F.count_if(test).alias(kind) for kind, test in kinds.items()])
+    count = {kind: F.coalesce(F.col(kind), F.lit(0).cast("bigint")) for kind in kinds}
+    return (columns.join(counted, "column_name", "left")
+            .select("column_name", F.lit(rows).cast("bigint").alias("rows"),
+                    (F.lit(rows).cast("bigint") - sum(count.values(), F.lit(0))).alias("same"),
+                    *[count[kind].alias(kind) for kind in kinds]))
+
+
+def peak_concurrency(metrics: DataFrame) -> DataFrame:
+    """Per vendor, model and UTC hour: requests in flight, the most at one instant, and when that was first reached.
+
+    A request is in flight from ``time`` less its duration until just before ``time``. Arrivals and
+    departures are summed per instant, then accumulated minute by minute, so a busy model's hour is
+    spread over sixty tasks; only the minutes' totals meet in one.
+    """
+    end = F.unix_micros("time")
+    start = end - F.col("end_to_end_ms").cast("bigint") * 1000
+    hour_of = [F.floor(at / F.lit(MICROS_PER_HOUR)).cast("bigint") for at in (F.col("start"), F.col("end") - 1)]
+    group = ["vendor", "model", "hour"]
+    opens = F.col("hour") * MICROS_PER_HOUR
+    arrival = F.struct(F.greatest("start", opens).alias("at"), F.lit(1).alias("change"))
+    departure = F.when(F.col("end") < opens + MICROS_PER_HOUR, F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))
+    instants = (metrics.filter(F.col("end_to_end_ms") > 0)
+                .select("vendor", "model", start.alias("start"), end.alias("end"))
+                .withColumn("hour", F.explode(F.sequence(*hour_of)))
+                .select(*group, F.inline(F.array_compact(F.array(arrival, departure))))
+                .groupBy(*group, "at").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
+                .withColumn("minute", F.floor(F.col("at") / F.lit(60_000_000))))
+    within = Window.partitionBy(*group, "minute").orderBy("at")
+    # The greatest (level, -instant) is the highest level at its earliest instant.
+    minutes = (instants.withColumn("level", F.sum("change").over(within))
+               .groupBy(*group, "minute")
+               .agg(F.max(F.struct("level", (-F.col("at")).alias("back"))).alias("top"),
+                    F.sum("change").alias("change"), F.sum("begun").alias("begun")))
+    earlier = Window.partitionBy(*group).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return (minutes.withColumn("top", F.struct((F.col("top.level") + carried).alias("level"), "top.back"))
+            .groupBy(*group).agg(F.sum("begun").alias("requests"), F.max("top").alias("top"))
+            .select("vendor", "model", F.timestamp_micros(opens).alias("hour"), "requests",
+                    F.col("top.level").alias("peak"), F.timestamp_micros(-F.col("top.back")).alias("peak_at")))

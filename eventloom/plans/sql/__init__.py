@@ -68,6 +68,8 @@ QUERIES: dict[str, tuple[str, tuple[str, ...]]] = {
     "response_id_reuse": ("response_id_reuse", ("metrics",)),
     "response_field_coverage": ("response_field_coverage", ("metrics",)),
     "cache_cost_audit": ("cache_cost_audit", ("metrics",)),
+    "peak_concurrency": ("peak_concurrency", ("metrics",)),
+    "tool_name_map": ("tool_name_map", ("sightings_loaded",)),
     "tool_call_hourly": ("", ("tool_call_hourly",)),
     "rollup_refresh": ("rollup_refresh", ("tool_call_hourly",)),
     "observer_coverage": ("observer_coverage", ("tool_calls",)),

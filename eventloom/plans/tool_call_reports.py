@@ -279,3 +279,27 @@ def tool_round_trip_overhead(calls: DataFrame) -> DataFrame:
                  F.avg("round_trip_ms").alias("mean_round_trip_ms"),
                  F.avg(overhead).alias("mean_overhead_ms"),
                  F.max(overhead).alias("max_overhead_ms")))
+
+
+def tool_name_map(sightings: DataFrame) -> DataFrame:
+    """Which server and tool each gateway tool name stands for, with the calls that show it and their share.
+
+    Evidence is a call id that exactly one proxy event and one gateway event carry; ids that clients
+    reuse are left out. ``sightings`` is read several times, so it should be a stored table.
+    """
+    call = ["tenant_id", "tool_call_id"]
+    named = sightings.filter(F.col("tool_call_id").isNotNull())
+    # Smallest and greatest event id tell one event from several without gathering the ids of a reused call.
+    proxy, gateway = (F.when(_is("observed_by", o), F.col("event_id")) for o in ("proxy", "gateway"))
+    seen_by_both = (named.groupBy(*call)
+                    .agg((F.min(proxy) == F.max(proxy)).alias("one_proxy"), (F.min(gateway) == F.max(gateway)).alias("one_gateway"))
+                    .filter(F.col("one_proxy") & F.col("one_gateway")).select(*call))
+
+    def names(observer: str, *columns: Column | str) -> DataFrame:
+        return named.filter(F.col("observed_by") == observer).select(*call, *columns).distinct()
+    asked = names("gateway", F.col("tool_name").alias("gateway_tool_name")).join(seen_by_both, call)
+    totals = asked.groupBy("gateway_tool_name").agg(F.count(F.lit(1)).alias("named"))
+    pairs = (asked.join(names("proxy", "server_id", "tool_name"), call)
+             .groupBy("gateway_tool_name", "server_id", "tool_name").agg(F.count(F.lit(1)).alias("calls")))
+    return (pairs.join(totals, "gateway_tool_name")
+            .select("gateway_tool_name", "server_id", "tool_name", "calls", (F.col("calls") / F.col("named")).alias("share")))
