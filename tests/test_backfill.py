@@ -9,6 +9,8 @@ import pytest
 
 from builders import empty_stored_catalogue, empty_stored_tool_calls, gateway_g1, proxy_p1, record, records_df
 from eventloom.jobs import streams
+from eventloom.plans import backfill
+from eventloom.sinks.targets import tool_call_table
 
 
 @pytest.fixture()
@@ -55,3 +57,14 @@ def test_stream_over_a_folder_table_matches(spark, tables):
     rows = [record(proxy_p1(), at="2026-05-04T10:00:01Z"), record(gateway_g1(), at="2026-05-04T10:00:06Z")]
     write_tables(spark, tables, rows)
     assert observers(streams.ingest_tool_calls_stream(spark, tables)) == [("p1", "both")]
+
+
+def test_copies_of_a_day_are_removed_before_its_merge(spark, tables):
+    day, later = "2026-05-04T10:00:01Z", "2026-05-05T10:00:01Z"
+    rows = [record(proxy_p1(), at=at, offset=n) for n, at in enumerate([day, day, later])]
+    table = tool_call_table(spark, f"{tables}/calls")
+    table.initialize(empty_stored_tool_calls(spark))
+    merged = backfill.tool_calls_by_day(records_df(spark, rows), table, f"{tables}/sightings")
+    assert observers(merged) == [("p1", "proxy")]
+    per_day = spark.read.parquet(f"{tables}/sightings").groupBy("record_date").count().collect()
+    assert sorted(r["count"] for r in per_day) == [1, 1]
