@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from builders import catalogue_event, record, records_df
 from eventloom.jobs.context import Loads
 from eventloom.jobs.warehouse import Warehouse
+from eventloom.operators.keys import first_per_key_by_date
 from eventloom.plans.ingest import catalogue_snapshots, decode_gateway
 from eventloom.sinks.rollups import HourlyRollup
 from eventloom.sinks.tables import KeyedTable
@@ -85,3 +86,12 @@ def test_a_tool_with_a_repeated_key_costs_no_other(spark):
     event = json.dumps(catalogue_event(tools="TOOLS")).replace('"TOOLS"', text)
     got = catalogue_snapshots(decode_gateway(records_df(spark, [record(event)]), "catalogue")).collect()
     assert sorted((r.tool_name, r.schema_bytes) for r in got) == [("a", 1), ("b", 3), ("c", None)]
+
+
+def test_first_load_moves_rows_once(spark):
+    start = dt.datetime(2026, 5, 4, 22, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(start + dt.timedelta(hours=n % 5), f"e{n % 10}", n) for n in range(40)],
+                                 "time timestamp, event_id string, offset bigint")
+    unique = first_per_key_by_date(rows, ["time", "event_id"], "time", ["offset"])
+    assert sorted(r["offset"] for r in unique.collect()) == list(range(10))
+    assert unique._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
