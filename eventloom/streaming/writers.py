@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from eventloom.config import ACTIVITY_TOPIC_PATTERN, MERGE_WINDOW_SECONDS
 from eventloom.operators import activity, catalogue, responses, tool_calls
-from eventloom.operators.keys import first_per_key
+from eventloom.operators.keys import ARRIVAL_ORDER, first_per_key
 from eventloom.operators.merge import merge_batch, time_bounds
 from eventloom.plans import activity_reports, response_reports
 from eventloom.plans.ingest import decode_gateway
+from eventloom.session import Scratch
 from eventloom.sinks.change_log import ChangeLogTable
 from eventloom.sinks.rollups import HourlyRollup, hour_number
 from eventloom.sinks.tables import KeyedTable
@@ -89,25 +90,20 @@ class ToolCallWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.changes_since_base() >= self.compact_every:
             self.table.compact()
-        decoded = decode_gateway(batch, "tool_call").persist()
-        try:
-            _overwrite_batch(tool_calls.rejects(decoded), self.rejects_path, batch_id)
-            incoming = tool_calls.sightings(decoded).persist()
-            try:
-                bounds = time_bounds(incoming)
-                if bounds is None:
-                    empty = incoming.limit(0)
-                    self.table.commit(batch_id, empty, empty)
-                    return
-                window = self.window_seconds * 1_000_000
-                stored = self.table.read(bounds[0] - window, bounds[1] + window, before=batch_id)
-                changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds, hold=DataFrame.persist)
-                self.table.commit(batch_id, changes.deletes, changes.inserts)
-                changes.release()
-            finally:
-                incoming.unpersist()
-        finally:
-            decoded.unpersist()
+        with Scratch(batch.sparkSession, "tool-call-batch") as scratch:
+            rows = scratch.hold(tool_calls.classified(decode_gateway(batch, "tool_call")))
+            _overwrite_batch(tool_calls.rejected(rows), self.rejects_path, batch_id)
+            incoming = scratch.hold(first_per_key(rows.filter("reason is null"), tool_calls.CALL_KEY, ARRIVAL_ORDER)
+                                    .select(*tool_calls.TOOL_CALL_COLUMNS))
+            bounds = time_bounds(incoming)
+            if bounds is None:
+                empty = incoming.limit(0)
+                self.table.commit(batch_id, empty, empty)
+                return
+            window = self.window_seconds * 1_000_000
+            stored = scratch.hold(self.table.read(bounds[0] - window, bounds[1] + window, before=batch_id))
+            changes = merge_batch(incoming, stored, self.window_seconds, bounds=bounds, hold=scratch.hold)
+            self.table.commit(batch_id, changes.deletes, changes.inserts)
 
 
 class CatalogueWriter:

@@ -9,17 +9,19 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from builders import envelope, record, records_df
+from builders import empty_stored_tool_calls, envelope, proxy_p1, record, records_df
+from eventloom.config import RESPONSE_TYPE
 from eventloom.jobs.context import Loads
 from eventloom.plans import activity_reports, response_reports
 from eventloom.sinks.jdbc import JdbcStagedLoad, derby_memory_url
 from eventloom.sinks.rollups import HOUR_PARTITION
-from eventloom.sinks.targets import catalogue_table, events_table, tool_call_table
+from eventloom.sinks.targets import catalogue_table, events_table, metrics_table, tool_call_table
 from eventloom.sources.bus import read_records, records_stream
 from eventloom.streaming import runs
 from eventloom.streaming.writers import (
     ActivityWriter,
     CatalogueWriter,
+    ResponseWriter,
     ToolCallWriter,
     activity_rollup_writer,
     response_rollup_writer,
@@ -148,3 +150,22 @@ def test_jdbc_load_takes_ids_of_any_length(spark):
     got = load.read_target(spark)
     assert sorted(r["event_id"] for r in got.collect()) == ids
     assert got.rdd.getNumPartitions() == 4
+
+
+@pytest.mark.parametrize("target", ["tool_calls"])
+def test_batches_are_held_in_files_not_in_memory(spark, tmp_path, monkeypatch, target):
+    # Made-up envelopes: a task reads a cached partition whole, however large it is.
+    def refuse(*_):
+        raise AssertionError("a batch is cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    make = {"metrics": metrics_table, "tool_calls": tool_call_table, "catalogue": catalogue_table}[target]
+    table, rejects = make(spark, f"{tmp_path}/{target}"), f"{tmp_path}/rejects"
+    if target == "tool_calls":
+        table.initialize(empty_stored_tool_calls(spark))
+    writer = {"metrics": lambda: ResponseWriter(table, rejects), "tool_calls": lambda: ToolCallWriter(table, rejects),
+              "catalogue": lambda: CatalogueWriter(table)}[target]()
+    response = envelope(RESPONSE_TYPE, {"tenant_id": "t1", "response_event_id": "r1",
+                                        "tools_offered": [{"name": "draw", "schema_bytes": 10}]})
+    writer(records_df(spark, [record(response), record(proxy_p1())]), 0)
+    assert table.read().count() == 1
