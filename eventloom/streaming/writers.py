@@ -114,11 +114,9 @@ class CatalogueWriter:
         self.inserted: dict[int, int] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_gateway(batch, "catalogue").persist()
-        try:
-            self.inserted[int(batch_id)] = _append(self.table, catalogue.snapshot_rows(decoded))
-        finally:
-            decoded.unpersist()
+        with Scratch(batch.sparkSession, "catalogue-batch") as scratch:
+            rows = scratch.hold(catalogue.snapshot_rows(decode_gateway(batch, "catalogue")))
+            self.inserted[int(batch_id)] = self.table.append_new(rows)
 
 
 class HourlyRollupWriter:
