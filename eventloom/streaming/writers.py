@@ -31,14 +31,6 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def _append(table: KeyedTable, rows: DataFrame) -> int:
-    rows = rows.persist()
-    try:
-        return table.append_new(rows)
-    finally:
-        rows.unpersist()
-
-
 class ActivityWriter:
     """Activity records into the events table, rejected ones into a quarantine beside it."""
 
@@ -48,13 +40,10 @@ class ActivityWriter:
         self.pattern = pattern
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = activity.with_reason(activity.decode_activity(batch, self.pattern)).persist()
-        try:
-            _overwrite_batch(activity.rejected(decoded), self.rejects_path, batch_id)
-            rows = activity.project(decoded.filter(F.col("reason").isNull()))
-            _append(self.events, first_per_key(rows, activity.EVENT_KEY, ["timestamp", "partition", "offset"]))
-        finally:
-            decoded.unpersist()
+        with Scratch(batch.sparkSession, "activity-batch") as scratch:
+            rows = scratch.hold(activity.classified(batch, self.pattern))
+            _overwrite_batch(activity.rejected(rows), self.rejects_path, batch_id)
+            self.events.append_new(first_per_key(rows.filter("reason is null"), activity.EVENT_KEY, ARRIVAL_ORDER))
 
 
 class ResponseWriter:
@@ -65,12 +54,10 @@ class ResponseWriter:
         self.rejects_path = rejects_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_gateway(batch, "response").persist()
-        try:
-            _overwrite_batch(responses.rejects(decoded), self.rejects_path, batch_id)
-            _append(self.metrics, responses.metrics(decoded))
-        finally:
-            decoded.unpersist()
+        with Scratch(batch.sparkSession, "response-batch") as scratch:
+            rows = scratch.hold(responses.classified(decode_gateway(batch, "response")))
+            _overwrite_batch(responses.rejected(rows), self.rejects_path, batch_id)
+            self.metrics.append_new(first_per_key(rows.filter("reason is null"), responses.METRICS_KEY, ARRIVAL_ORDER))
 
 
 class ToolCallWriter:

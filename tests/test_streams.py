@@ -152,7 +152,7 @@ def test_jdbc_load_takes_ids_of_any_length(spark):
     assert got.rdd.getNumPartitions() == 4
 
 
-@pytest.mark.parametrize("target", ["tool_calls", "catalogue"])
+@pytest.mark.parametrize("target", ["metrics", "tool_calls", "catalogue"])
 def test_batches_are_held_in_files_not_in_memory(spark, tmp_path, monkeypatch, target):
     # Made-up envelopes: a task reads a cached partition whole, however large it is.
     def refuse(*_):
