@@ -141,12 +141,13 @@ class ChangeLogTable:
                 last = n
         if last > upto:
             folded = [self._folder("changes/batch_id", n) for n in self._numbers("changes/batch_id") if upto < n <= last]
-            dates = [r[0] for r in self._rows(folded).select(self.date_column).distinct().collect()]
+            changes = self._rows(folded)
+            dates = [r[0] for r in changes.select(self.date_column).distinct().collect()]
             day = utc_date(F.col(self.time_column))
             # An empty file for every date first: it clears what an interrupted run left, and a date
             # whose rows are all gone is not read from an older base.
             for date in dates:
-                (self._rows(folded).select(*self.columns).limit(0).write.mode("overwrite")
+                (changes.select(*self.columns).limit(0).write.mode("overwrite")
                  .parquet(f"{self._folder('bases/upto', last)}/{self.date_column}={date.isoformat()}"))
             self._write(self.read(before=last + 1).filter(day.isin(dates)), "bases/upto", last, "append")
         return last
