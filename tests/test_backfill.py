@@ -68,3 +68,13 @@ def test_copies_of_a_day_are_removed_before_its_merge(spark, tables):
     assert observers(merged) == [("p1", "proxy")]
     per_day = spark.read.parquet(f"{tables}/sightings").groupBy("record_date").count().collect()
     assert sorted(r["count"] for r in per_day) == [1, 1]
+
+
+def test_fanout_fills_its_three_tables_without_caching(spark, tables, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch is cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    write_tables(spark, tables, [record(proxy_p1()), record(gateway_g1())])
+    counts = {r["target"]: r["rows"] for r in streams.gateway_fanout(spark, tables).collect()}
+    assert counts == {"metrics": 0, "tool_calls": 1, "catalogue": 0}
