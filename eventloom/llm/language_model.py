@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.storage import stored
 from eventloom.llm.texts import Slices, chunks, flat, words
-from eventloom.llm.workers import released
+from eventloom.llm.workers import keep_freed_memory, released
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -38,62 +38,97 @@ class Recurrent:
                  "out": draw.normal(0, 0.1, (width, classes)), "bias": np.zeros(classes)}
         return cls({k: v.astype(np.float32) for k, v in parts.items()})
 
-    def step(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+    def layers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The three layers side by side, so that a step reads one row per lane and takes one product."""
+        return np.concatenate(self.parts["into"], axis=1), np.concatenate(self.parts["state"], axis=1)
+
+    def step(self, before: np.ndarray, h: np.ndarray, layers: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
         """The next state after reading a class per lane, with what the backward pass needs."""
-        x, s = self.parts["into"].take(before, axis=1), h @ self.parts["state"]
-        keep, reset = 1 / (1 + np.exp(-(x[:2] + s[:2])))
-        new = np.tanh(x[2] + reset * s[2])
-        return new + keep * (h - new), keep, reset, new, s[2]
-
-    def scores(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A score per class for each state, small enough for ``exp``, and the states with a constant input for the bias."""
-        h = np.hstack([h, np.ones((len(h), 1), np.float32)])
-        out = np.vstack([self.parts["out"], self.parts["bias"]])
-        scores = h @ out
-        # States lie between -1 and 1, which bounds the scores; the rows' own maxima are needed beyond that only.
-        if np.abs(out).sum(axis=0).max() > 60:
-            scores -= scores.max(axis=1, keepdims=True)
-        return scores, h
-
-    def log_chances(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
-        scores, _ = self.scores(h)
-        own = scores[np.arange(len(target)), target]
-        return own - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+        into, state = layers or self.layers()
+        x, s, width = into.take(before, axis=0), h @ state, h.shape[1]
+        # The logistic function, by way of the faster tanh.
+        gates = x[:, :2 * width] + s[:, :2 * width]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        keep, reset, inner = gates[:, :width], gates[:, width:], s[:, 2 * width:]
+        new = reset * inner
+        new += x[:, 2 * width:]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= keep
+        after += new
+        return after, keep, reset, new, inner
+
+    @property
+    def steep(self) -> bool:
+        """Whether scores need their row's maximum taken off before ``exp``; states lie between -1 and 1, which bounds them."""
+        return np.abs(self.parts["out"]).sum(axis=0).max() + np.abs(self.parts["bias"]).max() > 60
+
+    def log_chances(self, h: np.ndarray, target: np.ndarray, rows: int = 1024) -> np.ndarray:
+        """The log probability of each state's target; ``rows`` at a time, so that their scores stay in cache."""
+        out, steep = np.empty(len(target), np.float32), self.steep
+        ones = np.ones(len(self.parts["bias"]), np.float32)
+        for low in range(0, len(target), rows):
+            part = slice(low, low + rows)
+            scores = h[part] @ self.parts["out"]
+            scores += self.parts["bias"]
+            if steep:
+                scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), target[part]]
+            out[part] = own - np.log(np.exp(scores, out=scores) @ ones)
+        return out
 
     def gradients(self, before: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Mean gradient over one window (steps x lanes), cut off at its start, and the state at its end."""
-        states, kept = [h], []
-        for b in before:
-            h, *rest = self.step(b, h)
-            states.append(h)
-            kept.append(rest)
-        error, top = self.scores(np.concatenate(states[1:]))
-        np.exp(error, out=error)
-        error *= 1 / (len(error) * (error @ np.ones(error.shape[1], np.float32)))[:, None]
-        error[np.arange(len(error)), target.ravel()] -= np.float32(1 / len(error))
-        out, slope = {}, top.T @ error
-        out["out"], out["bias"] = slope[:-1], slope[-1]
-        from_out = (error @ self.parts["out"].T).reshape(len(before), *h.shape)
-        back = np.zeros_like(h)
-        slopes = np.empty((4, *before.shape, h.shape[1]), np.float32)
-        into_state = np.ascontiguousarray(self.parts["state"].transpose(0, 2, 1))
-        for t in range(len(before) - 1, -1, -1):
-            keep, reset, new, inner = kept[t]
-            back = back + from_out[t]
-            d_new = back * (1 - keep) * (1 - new**2)
-            d_keep = back * (states[t] - new) * keep * (1 - keep)
-            d_reset = d_new * inner * reset * (1 - reset)
-            slopes[0, t], slopes[1, t], slopes[2, t], slopes[3, t] = d_keep, d_reset, d_new * reset, d_new
-            back = back * keep + (slopes[:3, t] @ into_state).sum(axis=0)
-        slopes = slopes.reshape(4, -1, h.shape[1])
-        out["state"] = np.concatenate(states[:-1]).T @ slopes[:3]
+        (steps, lanes), (_, classes, width) = before.shape, self.parts["into"].shape
+        layers = self.layers()
+        out, bias, steep = self.parts["out"], self.parts["bias"], self.steep
+        # exp(score + bias) is exp(score) times a weight per class, which the small factors of each product take.
+        weight = np.ones_like(bias) if steep else np.exp(bias)
+        weighted_out = np.ascontiguousarray((out * weight).T)
+        states, keeps, from_out = (np.empty((steps + n, lanes, width), np.float32) for n in (1, 0, 0))
+        # Per state: how a change of it changes the new state, what is kept, what is seen and the new state's view of the old.
+        slopes = np.empty((steps, lanes, 4, width), np.float32)
+        error, d_out, d_bias = np.empty((lanes, classes), np.float32), np.zeros_like(out), np.zeros_like(bias)
+        own, each = np.arange(lanes) * classes + target, np.float32(1 / before.size)
+        states[0] = h
+        for t in range(steps):
+            after, keep, reset, new, inner = self.step(before[t], states[t], layers)
+            states[t + 1], keeps[t] = after, keep
+            d_new = (1 - new * new) * (1 - keep)
+            d_inner = d_new * reset
+            slopes[t, :, 0], slopes[t, :, 3] = d_new, d_inner
+            np.multiply(states[t] - new, keep - keep * keep, out=slopes[t, :, 1])
+            np.multiply(d_inner * inner, 1 - reset, out=slopes[t, :, 2])
+            np.matmul(after, out, out=error)
+            if steep:
+                error += bias
+                error -= error.max(axis=1, keepdims=True)
+            np.exp(error, out=error)
+            total = error @ weight
+            error.ravel()[own[t]] -= total / weight[target[t]]
+            share = each / total
+            np.matmul(error, weighted_out, out=from_out[t])
+            from_out[t] *= share[:, None]
+            d_out += (after * share[:, None]).T @ error
+            d_bias += share @ error
+        back, into_state, flat = np.zeros_like(states[0]), np.ascontiguousarray(layers[1].T), slopes.reshape(steps, lanes, -1)
+        d_state = np.zeros_like(into_state)
+        for t in range(steps - 1, -1, -1):
+            back += from_out[t]
+            slopes[t] *= back[:, None]
+            back *= keeps[t]
+            back += flat[t, :, width:] @ into_state
+            d_state += flat[t, :, width:].T @ states[t]
         # The rows of each class lie together once sorted, so each class takes one sum.
         read = before.ravel().astype(np.uint16)
-        order, ends = np.argsort(read, kind="stable"), np.cumsum(np.bincount(read, minlength=len(self.parts["bias"])))
-        sorted_slopes, ones = np.hstack([slopes[k].take(order, axis=0) for k in (0, 1, 3)]), np.ones(len(read), np.float32)
-        into = np.array([ones[a:b] @ sorted_slopes[a:b] for a, b in zip(np.append(0, ends), ends)])
-        out["into"] = into.reshape(len(into), 3, -1).transpose(1, 0, 2)
-        return out, h
+        ends = np.cumsum(np.bincount(read, minlength=classes))
+        by_class, ones = flat.reshape(-1, 4 * width).take(np.argsort(read, kind="stable"), axis=0), np.ones(len(read), np.float32)
+        d_into = np.array([ones[a:b] @ by_class[a:b] for a, b in zip(np.append(0, ends), ends)]).reshape(classes, 4, width)
+        return {"into": d_into.transpose(1, 0, 2)[[1, 2, 0]], "state": d_state.reshape(3, width, width).transpose(0, 2, 1),
+                "out": d_out * weight, "bias": d_bias * weight}, states[-1]
 
 
 def lanes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,13 +168,13 @@ def class_log10(model: Recurrent, classes: np.ndarray, offsets: np.ndarray, wind
     """Sum of the log10 class probabilities of each row; the state is carried through the whole row."""
     length, out = np.diff(offsets), np.zeros(len(offsets) - 1)
     order, going = lanes(length)
-    base = offsets[:-1][order]
+    base, layers = offsets[:-1][order], model.layers()
     h, before = np.zeros((len(order), model.parts["state"].shape[-1]), np.float32), np.full(len(order), END)
     for at in range(0, len(going), window):
         states, targets, lane = [], [], []
         for t in range(at, min(len(going), at + window)):
             n = going[t]
-            h = model.step(before[:n], h[:n])[0]
+            h = model.step(before[:n], h[:n], layers)[0]
             before = classes[base[:n] + t]
             states.append(h)
             targets.append(before)
@@ -195,12 +230,14 @@ class Vocabulary:
         return 2 + len(self.singles) + len(self.endings)
 
     def class_of(self, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        out = np.full(len(word), self.classes - 1)
-        for table, values, first in ((self.endings, ending, 1 + len(self.singles)), (self.singles, word, 1)):
-            if len(table):
-                at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-                same = table[at] == values
-                out[same] = first + at[same]
+        # An ending is two bytes, so a table over all of them gives its class at once.
+        by_ending = np.full(1 << 16, self.classes - 1)
+        by_ending[self.endings] = 1 + len(self.singles) + np.arange(len(self.endings))
+        out = by_ending[ending]
+        if len(self.singles):
+            at = np.minimum(np.searchsorted(self.singles, word), len(self.singles) - 1)
+            same = self.singles[at] == word
+            out[same] = 1 + at[same]
         return out
 
 
@@ -255,6 +292,7 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, ends: int, width: int = 32, ra
         sent = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
 
         def train(batches: Iterator[pa.RecordBatch], sent=sent, rate=rate) -> Iterator[pa.RecordBatch]:
+            keep_freed_memory()
             known, shared = sent.value
             own = Recurrent({k: v.copy() for k, v in shared.parts.items()})
 
@@ -302,6 +340,7 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
     sent = spark.sparkContext.broadcast((vocabulary, fit(training.select("text"), vocabulary, ends)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         known, model = sent.value
         share = np.log10(known.weight)
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 _remembered: dict[str, object] = {}
@@ -24,6 +25,16 @@ def forget(keep: str) -> None:
         del _remembered[name]
 
 
+def keep_freed_memory() -> None:
+    """From now on freed arrays of up to 31 MB make room for the next ones, instead of going back to the system each time.
+
+    Fresh pages for every array can take a third of the time of a loop over arrays of a few MB. The C library
+    raises its limits, at most to this size, when a block is freed that lies above them.
+    """
+    block = np.empty(31 << 20, np.uint8)
+    del block
+
+
 def released(emit: Emit, keep: str = "") -> Emit:
     """The same function for ``mapInArrow``, which hands freed memory back to the system once its task ends.
 

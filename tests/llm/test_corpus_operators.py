@@ -217,6 +217,17 @@ def test_network_slopes_and_gain_over_word_counts(spark):
     assert len(unseen) > 200 and sum(r.score for r in unseen) > 0.5 * sum(r.base_score for r in unseen)
 
 
+@pytest.mark.parametrize("size", [1, 40])
+def test_network_chances_sum_to_one_in_blocks_of_any_size(size):
+    draw = np.random.default_rng(6)
+    model = language_model.Recurrent({k: size * v for k, v in language_model.Recurrent.fresh(7, 5).parts.items()})
+    model.parts["bias"] += np.arange(7, dtype=np.float32) * size
+    h = draw.uniform(-1, 1, (50, 5)).astype(np.float32)
+    chances = [model.log_chances(h, np.full(50, c), rows=8) for c in range(7)]
+    assert np.exp(chances).sum(axis=0) == pytest.approx(1, abs=1e-4)
+    assert chances[3] == pytest.approx(model.log_chances(h, np.full(50, 3)), abs=1e-4)
+
+
 def test_benchmark_items_are_found_and_clean_texts_are_not(spark, docs):
     item = "which bridge crosses the slow northern water near the old mill the answer is the narrow iron one"
     leaked = spark.createDataFrame([(100, f"Before it {item.upper()} and after", "", ""), (101, item[:40], "", "")], DOCS)
