@@ -19,6 +19,8 @@ _LOWER[65:91] += 32
 END = 0
 #: Held-out documents by the CRC-32 of the id's digits.
 FOLD, HELD_OUT = 7, 2
+#: States that meet the output's weights at once. Up to a million multiplications, a product takes a faster way in OpenBLAS.
+ROWS = 240
 
 
 @dataclass
@@ -38,97 +40,108 @@ class Recurrent:
                  "out": draw.normal(0, 0.1, (width, classes)), "bias": np.zeros(classes)}
         return cls({k: v.astype(np.float32) for k, v in parts.items()})
 
-    def layers(self) -> tuple[np.ndarray, np.ndarray]:
-        """The three layers side by side, so that a step reads one row per lane and takes one product."""
-        return np.concatenate(self.parts["into"], axis=1), np.concatenate(self.parts["state"], axis=1)
-
-    def step(self, before: np.ndarray, h: np.ndarray, layers: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
-        """The next state after reading a class per lane, with what the backward pass needs."""
-        into, state = layers or self.layers()
-        x, s, width = into.take(before, axis=0), h @ state, h.shape[1]
+    def step(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next state after reading a class per lane, the new state in it, and what is kept, seen and the new state's view of the old."""
+        # The layers lie one after another, so that each operation runs over one piece of memory.
+        read, seen = self.parts["into"].take(before, axis=1), h @ self.parts["state"]
         # The logistic function, by way of the faster tanh.
-        gates = x[:, :2 * width] + s[:, :2 * width]
+        gates = seen[:2]
+        gates += read[:2]
         gates *= 0.5
         np.tanh(gates, out=gates)
         gates += 1
         gates *= 0.5
-        keep, reset, inner = gates[:, :width], gates[:, width:], s[:, 2 * width:]
-        new = reset * inner
-        new += x[:, 2 * width:]
+        new = np.multiply(seen[1], seen[2])
+        new += read[2]
         np.tanh(new, out=new)
         after = h - new
-        after *= keep
+        after *= seen[0]
         after += new
-        return after, keep, reset, new, inner
+        return after, new, seen
 
     @property
     def steep(self) -> bool:
         """Whether scores need their row's maximum taken off before ``exp``; states lie between -1 and 1, which bounds them."""
         return np.abs(self.parts["out"]).sum(axis=0).max() + np.abs(self.parts["bias"]).max() > 60
 
-    def log_chances(self, h: np.ndarray, target: np.ndarray, rows: int = 1024) -> np.ndarray:
+    def log_chances(self, h: np.ndarray, target: np.ndarray, rows: int = ROWS) -> np.ndarray:
         """The log probability of each state's target; ``rows`` at a time, so that their scores stay in cache."""
-        out, steep = np.empty(len(target), np.float32), self.steep
-        ones = np.ones(len(self.parts["bias"]), np.float32)
+        out, steep, bias = np.empty(len(target), np.float32), self.steep, self.parts["bias"]
+        weight = np.ones_like(bias) if steep else np.exp(bias)
+        each = np.arange(rows) * len(bias)
         for low in range(0, len(target), rows):
             part = slice(low, low + rows)
             scores = h[part] @ self.parts["out"]
-            scores += self.parts["bias"]
             if steep:
+                scores += bias
                 scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), target[part]]
-            out[part] = own - np.log(np.exp(scores, out=scores) @ ones)
-        return out
+            out[part] = scores.ravel().take(each[:len(scores)] + target[part])
+            out[part] -= np.log(np.exp(scores, out=scores) @ weight)
+        return out if steep else out + bias.take(target)
 
     def gradients(self, before: np.ndarray, target: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Mean gradient over one window (steps x lanes), cut off at its start, and the state at its end."""
         (steps, lanes), (_, classes, width) = before.shape, self.parts["into"].shape
-        layers = self.layers()
+        states, passed = np.empty((steps + 1, lanes, width), np.float32), []
+        states[0] = h
+        for t in range(steps):
+            states[t + 1], *rest = self.step(before[t], states[t])
+            passed.append(rest)
+        d_out, d_bias, from_out = self._output_gradients(states[1:].reshape(-1, width), target.ravel())
+        from_out = from_out.reshape(steps, lanes, width)
+        # Slopes of the new state, what is kept, what is seen and the new state's view of the old.
+        slopes = np.empty((4, steps, lanes, width), np.float32)
+        back, into_state = np.zeros_like(states[0]), np.ascontiguousarray(self.parts["state"].transpose(0, 2, 1))
+        d_state = np.zeros_like(into_state)
+        for t in range(steps - 1, -1, -1):
+            new, (keep, reset, inner) = passed.pop()
+            d_new, d_keep, d_reset, d_inner = slopes[:, t]
+            back += from_out[t]
+            np.subtract(states[t], new, out=d_keep)
+            d_keep *= keep
+            fresh = np.subtract(1, keep)
+            fresh *= back
+            d_keep *= fresh
+            back *= keep
+            new *= new
+            np.subtract(1, new, out=new)
+            np.multiply(new, fresh, out=d_new)
+            np.multiply(d_new, reset, out=d_inner)
+            inner *= d_inner
+            np.subtract(1, reset, out=reset)
+            np.multiply(reset, inner, out=d_reset)
+            for part in slopes[1:, t] @ into_state:
+                back += part
+            d_state += states[t].T @ slopes[1:, t]
+        # The rows of each class lie together once sorted, so each class takes one sum.
+        read = before.ravel().astype(np.uint16)
+        ends = np.cumsum(np.bincount(read, minlength=classes))
+        by_class, ones = slopes[:3].reshape(3, -1, width).take(np.argsort(read, kind="stable"), axis=1), np.ones(len(read), np.float32)
+        d_into = np.array([ones[a:b] @ by_class[:, a:b] for a, b in zip(np.append(0, ends), ends)])
+        return {"into": np.stack([d_into[:, k] for k in (1, 2, 0)]), "state": d_state, "out": d_out, "bias": d_bias}, states[-1]
+
+    def _output_gradients(self, h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Mean gradient of the output's weights and bias, and that of each state."""
         out, bias, steep = self.parts["out"], self.parts["bias"], self.steep
         # exp(score + bias) is exp(score) times a weight per class, which the small factors of each product take.
         weight = np.ones_like(bias) if steep else np.exp(bias)
         weighted_out = np.ascontiguousarray((out * weight).T)
-        states, keeps, from_out = (np.empty((steps + n, lanes, width), np.float32) for n in (1, 0, 0))
-        # Per state: how a change of it changes the new state, what is kept, what is seen and the new state's view of the old.
-        slopes = np.empty((steps, lanes, 4, width), np.float32)
-        error, d_out, d_bias = np.empty((lanes, classes), np.float32), np.zeros_like(out), np.zeros_like(bias)
-        own, each = np.arange(lanes) * classes + target, np.float32(1 / before.size)
-        states[0] = h
-        for t in range(steps):
-            after, keep, reset, new, inner = self.step(before[t], states[t], layers)
-            states[t + 1], keeps[t] = after, keep
-            d_new = (1 - new * new) * (1 - keep)
-            d_inner = d_new * reset
-            slopes[t, :, 0], slopes[t, :, 3] = d_new, d_inner
-            np.multiply(states[t] - new, keep - keep * keep, out=slopes[t, :, 1])
-            np.multiply(d_inner * inner, 1 - reset, out=slopes[t, :, 2])
-            np.matmul(after, out, out=error)
+        d_out, d_bias, from_out = np.zeros_like(out), np.zeros_like(bias), np.empty_like(h)
+        each, ones, mean = np.arange(ROWS) * len(bias), np.ones(ROWS, np.float32), np.float32(1 / len(h))
+        for low in range(0, len(h), ROWS):
+            part = slice(low, low + ROWS)
+            error, own = h[part] @ out, target[part]
             if steep:
                 error += bias
                 error -= error.max(axis=1, keepdims=True)
             np.exp(error, out=error)
             total = error @ weight
-            error.ravel()[own[t]] -= total / weight[target[t]]
-            share = each / total
-            np.matmul(error, weighted_out, out=from_out[t])
-            from_out[t] *= share[:, None]
-            d_out += (after * share[:, None]).T @ error
-            d_bias += share @ error
-        back, into_state, flat = np.zeros_like(states[0]), np.ascontiguousarray(layers[1].T), slopes.reshape(steps, lanes, -1)
-        d_state = np.zeros_like(into_state)
-        for t in range(steps - 1, -1, -1):
-            back += from_out[t]
-            slopes[t] *= back[:, None]
-            back *= keeps[t]
-            back += flat[t, :, width:] @ into_state
-            d_state += flat[t, :, width:].T @ states[t]
-        # The rows of each class lie together once sorted, so each class takes one sum.
-        read = before.ravel().astype(np.uint16)
-        ends = np.cumsum(np.bincount(read, minlength=classes))
-        by_class, ones = flat.reshape(-1, 4 * width).take(np.argsort(read, kind="stable"), axis=0), np.ones(len(read), np.float32)
-        d_into = np.array([ones[a:b] @ by_class[a:b] for a, b in zip(np.append(0, ends), ends)]).reshape(classes, 4, width)
-        return {"into": d_into.transpose(1, 0, 2)[[1, 2, 0]], "state": d_state.reshape(3, width, width).transpose(0, 2, 1),
-                "out": d_out * weight, "bias": d_bias * weight}, states[-1]
+            error.ravel()[each[:len(own)] + own] -= total / weight[own]
+            error *= (mean / total)[:, None]
+            np.matmul(error, weighted_out, out=from_out[part])
+            d_out += h[part].T @ error
+            d_bias += ones[:len(own)] @ error
+        return d_out * weight, d_bias * weight, from_out
 
 
 def lanes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +167,8 @@ def learn(model: Recurrent, blocks: Iterator[np.ndarray], rate: float, window: i
         for low in range(0, length, window):
             slopes, h = model.gradients(before[low:low + window], target[low:low + window], h)
             n += 1
-            norm = np.sqrt(sum(float((g**2).sum()) for g in slopes.values()))
+            # A Python number, as one of NumPy's would turn all that follows from single to double precision.
+            norm = float(np.sqrt(sum(float((g**2).sum()) for g in slopes.values())))
             pace = rate * min(1.0, n / 50)
             for k, g in slopes.items():
                 g = g / max(1.0, norm)
@@ -164,22 +178,30 @@ def learn(model: Recurrent, blocks: Iterator[np.ndarray], rate: float, window: i
     return seen
 
 
-def class_log10(model: Recurrent, classes: np.ndarray, offsets: np.ndarray, window: int = 32) -> np.ndarray:
-    """Sum of the log10 class probabilities of each row; the state is carried through the whole row."""
+def class_log10(model: Recurrent, classes: np.ndarray, offsets: np.ndarray, together: int = 4 * ROWS) -> np.ndarray:
+    """Sum of the log10 class probabilities of each row; the state is carried through the whole row.
+
+    Rows of like length go ``together``, as a step costs about the same for one row as for many.
+    """
     length, out = np.diff(offsets), np.zeros(len(offsets) - 1)
-    order, going = lanes(length)
-    base, layers = offsets[:-1][order], model.layers()
-    h, before = np.zeros((len(order), model.parts["state"].shape[-1]), np.float32), np.full(len(order), END)
-    for at in range(0, len(going), window):
-        states, targets, lane = [], [], []
-        for t in range(at, min(len(going), at + window)):
-            n = going[t]
-            h = model.step(before[:n], h[:n], layers)[0]
+    by_length = np.argsort(-length, kind="stable")
+    for low in range(0, len(by_length), together):
+        group = by_length[low:low + together]
+        order, going = lanes(length[group])
+        base, lane, sums = offsets[group[order]], np.arange(len(group)), np.zeros(len(group))
+        h, before = np.zeros((len(group), model.parts["state"].shape[-1]), np.float32), np.full(len(group), END)
+        steps, held = [], 0
+        for t, n in enumerate(going):
+            h = model.step(before[:n], h[:n])[0]
             before = classes[base[:n] + t]
-            states.append(h)
-            targets.append(before)
-            lane.append(order[:n])
-        out += np.bincount(np.concatenate(lane), model.log_chances(np.concatenate(states), np.concatenate(targets)), len(out))
+            steps.append((h, before, lane[:n]))
+            held += n
+            # Their states are scored while they are still in cache.
+            if held >= together or t == len(going) - 1:
+                states, targets, at = map(np.concatenate, zip(*steps))
+                sums += np.bincount(at, model.log_chances(states, targets), len(group))
+                steps, held = [], 0
+        out[group[order]] = sums
     return out / np.log(10)
 
 
@@ -345,25 +367,33 @@ def score_documents(docs: DataFrame, common: int = 1 << 17, singles: int = 47, e
         share = np.log10(known.weight)
         for batch in batches:
             data, offsets = flat(batch["text"])
-            for a, b in chunks(offsets, 4 << 20):
-                word, ending, at = _tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                row, n = np.repeat(np.arange(b - a), np.diff(at)), b - a
-                coded = known.class_of(word, ending)
-                single = (coded >= 1) & (coded <= len(known.singles))
-                place = np.minimum(np.searchsorted(known.words, word), max(0, len(known.words) - 1))
-                found = known.words[place] == word if len(known.words) else np.zeros(len(word), bool)
-                value = np.zeros(len(word))
-                value[found] = np.log10(known.counts[place[found]] + 1)
-                base = np.bincount(row, value, n)
-                own = np.bincount(row, np.where(single, 0, value - share[coded]), n)
-                full = np.insert(coded, at[1:], END)
-                own += class_log10(model, full, at + np.arange(n + 1))
-                rare, times = _tally(row[~found], word[~found])
-                lists = pa.ListArray.from_arrays(np.searchsorted(rare[0], np.arange(n + 1)).astype(np.int32),
-                                                 pa.StructArray.from_arrays([pa.array(rare[1]), pa.array(times)], ["word", "times"]))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(a, n) for c in ("doc_id", "held_out")), pa.array(np.diff(at) + 1), pa.array(np.bincount(row, found, n).astype(np.int64)),
-                     pa.array(base), pa.array(own), lists], ["doc_id", "held_out", "n_tokens", "common", "base", "own", "rare"])
+            # The network reads more rows at once than the other steps, so that long ones find others of their length.
+            for low, high in chunks(offsets, 32 << 20):
+                parts, read = [], []
+                for a, b in chunks(offsets[low:high + 1], 4 << 20):
+                    a, n = low + a, b - a
+                    word, ending, at = _tokens(data[offsets[a]:offsets[a + n]], offsets[a:a + n + 1] - offsets[a])
+                    row = np.repeat(np.arange(n), np.diff(at))
+                    coded = known.class_of(word, ending)
+                    single = (coded >= 1) & (coded <= len(known.singles))
+                    place = np.minimum(np.searchsorted(known.words, word), max(0, len(known.words) - 1))
+                    found = known.words[place] == word if len(known.words) else np.zeros(len(word), bool)
+                    value = np.zeros(len(word))
+                    value[found] = np.log10(known.counts[place[found]] + 1)
+                    own = np.bincount(row, np.where(single, 0, value - share[coded]), n)
+                    rare, times = _tally(row[~found], word[~found])
+                    lists = pa.ListArray.from_arrays(np.searchsorted(rare[0], np.arange(n + 1)).astype(np.int32),
+                                                     pa.StructArray.from_arrays([pa.array(rare[1]), pa.array(times)], ["word", "times"]))
+                    read.append(np.insert(coded, at[1:], END).astype(np.uint16))
+                    parts.append((a, np.diff(at) + 1, np.bincount(row, found, n).astype(np.int64), np.bincount(row, value, n), own, lists))
+                ends = np.append(0, np.cumsum(np.concatenate([tokens for _, tokens, *_ in parts])))
+                by_class = class_log10(model, np.concatenate(read), ends)
+                for a, tokens, common, base, own, lists in parts:
+                    n = len(tokens)
+                    own += by_class[a - low:a - low + n]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch[c].slice(a, n) for c in ("doc_id", "held_out")), *map(pa.array, (tokens, common, base, own)), lists],
+                        ["doc_id", "held_out", "n_tokens", "common", "base", "own", "rare"])
 
     scored = stored(rows.mapInArrow(released(score), "doc_id long, held_out boolean, n_tokens long, common long, base double, own double, "
                                     "rare array<struct<word: long, times: long>>").withColumn("row", F.monotonically_increasing_id()), "scores")

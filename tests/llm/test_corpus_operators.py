@@ -228,6 +228,36 @@ def test_network_chances_sum_to_one_in_blocks_of_any_size(size):
     assert chances[3] == pytest.approx(model.log_chances(h, np.full(50, 3)), abs=1e-4)
 
 
+@pytest.mark.parametrize("together", [1, 3, 100])
+def test_rows_score_alike_alone_and_together(together):
+    draw = np.random.default_rng(7)
+    model = language_model.Recurrent({k: 5 * v for k, v in language_model.Recurrent.fresh(7, 5).parts.items()})
+    rows = [draw.integers(0, 7, n) for n in (4, 1, 90, 0, 4, 33)]
+    expected = []
+    for row in rows:
+        h, before, total = np.zeros((1, 5), np.float32), np.array([language_model.END]), 0.0
+        for c in row:
+            h, before = model.step(before, h)[0], np.array([c])
+            total += float(model.log_chances(h, before)[0])
+        expected.append(total / math.log(10))
+    got = language_model.class_log10(model, np.concatenate(rows), np.cumsum([0, *map(len, rows)]), together=together)
+    assert got == pytest.approx(expected, abs=1e-4)
+
+
+def test_texts_of_several_megabytes_pass_the_network_together(spark, monkeypatch):
+    passes = spark.sparkContext.accumulator(0)
+    class_log10 = language_model.class_log10
+
+    def counted(*args):
+        passes.add(1)
+        return class_log10(*args)
+
+    monkeypatch.setattr(language_model, "class_log10", counted)
+    texts = spark.range(0, 4, 1, 1).selectExpr("id doc_id", "concat(repeat('a', 4200000), repeat(' river', 20)) text")
+    got = score_documents(texts, common=20, singles=5, endings=6).collect()
+    assert [r.n_tokens for r in got] == [22] * 4 and len({r.score for r in got}) == 1 and passes.value == 1
+
+
 def test_benchmark_items_are_found_and_clean_texts_are_not(spark, docs):
     item = "which bridge crosses the slow northern water near the old mill the answer is the narrow iron one"
     leaked = spark.createDataFrame([(100, f"Before it {item.upper()} and after", "", ""), (101, item[:40], "", "")], DOCS)
